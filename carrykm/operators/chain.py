@@ -171,3 +171,40 @@ def run_chain(
         state_rows = [row for row in state_rows if row[0] not in latest]
         state_rows += [row for rows in latest.values() for row in rows]
     return spark.read.parquet(out_dir).select(*SUMMARY_SCHEMA.fieldNames())
+
+
+def _window_group(rule: str, seed: int):
+    def run(points: pd.DataFrame) -> pd.DataFrame:
+        points = points.sort_values("id", kind="stable")
+        dataset_id = int(points["dataset_id"].iloc[0])
+        window_id = int(points["window_id"].iloc[0])
+        k = int(points["k"].iloc[0])
+        x, w = _stack(points["features"]), points["weight"].to_numpy(dtype=np.float64)
+        rng = _rng(seed, dataset_id, window_id) if rule == RULE_PARALLEL else None
+        empty = np.zeros((0, x.shape[1]))
+        centres, weights, preds = summarize_window_rows(empty, np.zeros(0), x, w, k, rule, rng)
+        return pd.DataFrame(
+            {
+                "dataset_id": [dataset_id] * len(preds),
+                "window_id": [window_id] * len(preds),
+                "prediction": preds.astype(np.int32),
+                "features": [[float(v) for v in c] for c in centres],
+                "weight": weights.astype(np.float64),
+            },
+            columns=[f.name for f in SUMMARY_SCHEMA.fields],
+        )
+
+    return run
+
+
+def summarize_groups(points: DataFrame, keys: list[str], rule: str = RULE_FIRST, seed: int = 42) -> DataFrame:
+    """Summarize bounded groups (one window each) independently, all in parallel.
+
+    ``points``: dataset_id, window_id, id, features, weight, k. Every group
+    holds one window, so its size is bounded by the window size.
+    """
+    return (
+        points.select("dataset_id", "window_id", "id", "features", "weight", "k")
+        .groupBy(*keys)
+        .applyInPandas(_window_group(rule, seed), SUMMARY_SCHEMA)
+    )

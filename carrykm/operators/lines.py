@@ -98,7 +98,7 @@ def number_points(valid_lines: DataFrame, block_rows: int | None = None) -> Data
     """Gapless ids per feed over valid lines in ``(file_path, line_no)`` order,
     and the legacy window of each id."""
     kwargs = {} if block_rows is None else {"block_rows": block_rows}
-    numbered = gapless_ids(valid_lines, ["dataset_id"], ["file_path", "line_no"], **kwargs)
+    numbered = gapless_ids(valid_lines, ["dataset_id"], ["file_path", "line_no"], lead_cols=["file_path"], **kwargs)
     return numbered.withColumn("window_id", legacy_window(F.col("id"), F.col("window_size")))
 
 

@@ -27,20 +27,23 @@ def gapless_ids(
     order_cols: Sequence[str],
     id_col: str = "id",
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    lead_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``id_col``: 0, 1, 2, ... per ``partition_cols`` in ``order_cols`` order.
 
-    ``order_cols`` must be unique within a partition and its last column must
-    be integral; the leading order columns and the last one divided by
-    ``block_rows`` form the blocks.
+    ``order_cols`` must be unique within a partition. It starts with
+    ``lead_cols`` (coarse keys such as a file path) followed by an integral
+    column; blocks are the lead keys plus that column divided by
+    ``block_rows``.
     """
     partition_cols = list(partition_cols)
     order_cols = list(order_cols)
-    lead, last = order_cols[:-1], order_cols[-1]
+    lead = list(lead_cols)
+    bucket = order_cols[len(lead)]
     block_col = "__block"
     block_keys = partition_cols + lead + [block_col]
 
-    blocked = df.withColumn(block_col, F.floor(F.col(last) / F.lit(block_rows)))
+    blocked = df.withColumn(block_col, F.floor(F.col(bucket) / F.lit(block_rows)))
     counts = blocked.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("__n"))
     prefix = Window.partitionBy(*partition_cols).orderBy(*(lead + [block_col])).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -71,7 +71,7 @@ def parse_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_row_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct line of a feed numbered from 0 in file order, valid or not."""
     lines = _distinct(spark, tables_dir)
-    return gapless_ids(lines, ["dataset_id"], ["file_path", "line_no"], id_col="row_id").select(
+    return gapless_ids(lines, ["dataset_id"], ["file_path", "line_no"], id_col="row_id", lead_cols=["file_path"]).select(
         "dataset_id", "file_id", "line_no", "row_id"
     )
 
