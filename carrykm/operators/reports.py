@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrykm.functions.vectors import euclidean, nearest, squared_distance
@@ -55,14 +55,18 @@ def assign(points: DataFrame, sets: DataFrame, keys: Sequence[str], broadcast: b
     )
 
 
-def with_margins(assigned: DataFrame, keys: Sequence[str], k_col: str = "k") -> DataFrame:
+def with_margins(assigned: DataFrame, keys: Sequence[str], k_col: str = "k", broadcast: bool = False) -> DataFrame:
     """Add ``min_dist`` (smallest dist in the row's cluster) and ``margins``.
 
     ``margins[j]`` is 0 for the own centre, the distance to centre j minus the
-    own cluster's ``min_dist`` otherwise, NULL when there is no centre j.
+    own cluster's ``min_dist`` otherwise, NULL when there is no centre j. The
+    cluster minimum is a partially combined aggregate joined back (broadcast
+    when the clusters are bounded by the catalogue), so a large cluster is
+    never gathered in one task.
     """
-    cluster = Window.partitionBy(*keys, "prediction")
-    withmin = assigned.withColumn("min_dist", F.min("dist").over(cluster))
+    keys = list(keys)
+    mins = assigned.groupBy(*keys, "prediction").agg(F.min("dist").alias("min_dist"))
+    withmin = assigned.join(F.broadcast(mins) if broadcast else mins, keys + ["prediction"])
 
     def margin(j):
         cj = F.get(F.filter("centres", lambda c: c["prediction"] == j), 0)
