@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carrykm.functions import tokens as T
 from carrykm.operators import lines as L
 from carrykm.operators.numbering import gapless_ids
+from carrykm.operators.overtaking import overtaken_by
 from carrykm.operators.windows import legacy_window_count
 from carrykm.sinks import writers
 from carrykm.sources import tables
@@ -245,3 +246,18 @@ def point_density_grid(spark: SparkSession, tables_dir: str, cells: int = 100) -
         .agg(F.count(F.lit(1)).alias("points"))
     )
 
+
+
+def late_files(spark: SparkSession, tables_dir: str, block_rows: int = 100_000) -> DataFrame:
+    """Deliveries that landed after some delivery of the same feed with a
+    greater file_path: arrival order differs from file order there.
+
+    ``overtaken_by`` counts those deliveries exactly (re-deliveries included).
+    """
+    files = tables.input_files(spark, tables_dir).select(
+        "file_id", "dataset_id", "file_path", "landed_at", "created_at"
+    )
+    counted = overtaken_by(files, "dataset_id", "file_path", "landed_at", block_rows)
+    return counted.where(F.col("overtaken_by") > 0).select(
+        "file_id", "dataset_id", "file_path", "landed_at", "overtaken_by", "created_at"
+    )

@@ -184,3 +184,10 @@ SELECT p.file_path, p.dataset_id, p.deliveries, p.first_file_id, p.last_file_id,
 FROM paths p LEFT JOIN holders h USING (file_path)
 GROUP BY p.file_path, p.dataset_id, p.deliveries, p.first_file_id, p.last_file_id
 """
+
+LATE_FILES_SQL = """
+SELECT a.file_id, a.dataset_id, a.file_path, a.landed_at, count(*) AS overtaken_by, a.created_at
+FROM input_files a JOIN input_files b
+  ON a.dataset_id = b.dataset_id AND b.file_path > a.file_path AND b.landed_at < a.landed_at
+GROUP BY a.file_id, a.dataset_id, a.file_path, a.landed_at, a.created_at
+"""

@@ -14,6 +14,7 @@ from carrykm.functions.vectors import normalized
 from carrykm.operators import weighted as W
 from carrykm.operators.chain import RULE_FIRST, run_chain, summarize_groups
 from carrykm.operators.kmeans_parallel import parallel_init
+from carrykm.operators.overtaking import overtaken_by
 from carrykm.operators.summarize import (
     assigned_weights,
     first_distinct_seeds,
@@ -262,3 +263,16 @@ def cost_by_k(spark: SparkSession, tables_dir: str, k_values: range = range(2, 1
     for r in results[1:]:
         out = out.unionByName(r)
     return out.select("dataset_id", "k", "points", "total_weight", "cost")
+
+
+def out_of_order_points(spark: SparkSession, tables_dir: str, block_rows: int = 100_000) -> DataFrame:
+    """Weighted records (winning row per point_id, valid or not) that arrived
+    after a record of the same feed with a greater seq, with how many such
+    records overtook them."""
+    records = W.winning_records(tables.weighted_points(spark, tables_dir)).select(
+        "dataset_id", "point_id", "seq", "received_at"
+    )
+    counted = overtaken_by(records, "dataset_id", "seq", "received_at", block_rows)
+    return counted.where(F.col("overtaken_by") > 0).select(
+        "dataset_id", "point_id", "seq", "received_at", "overtaken_by"
+    )

@@ -72,3 +72,10 @@ SELECT dataset_id, list_transform(features, lambda x: x + 0.0) AS features, sum(
   count(*) AS records, min(id) AS first_id
 FROM clean GROUP BY dataset_id, list_transform(features, lambda x: x + 0.0)
 """
+
+OUT_OF_ORDER_POINTS_SQL = CLEAN_PRELUDE + """
+SELECT a.dataset_id, a.point_id, a.seq, a.received_at, count(*) AS overtaken_by
+FROM winners a JOIN winners b
+  ON a.dataset_id = b.dataset_id AND b.seq > a.seq AND b.received_at < a.received_at
+GROUP BY a.dataset_id, a.point_id, a.seq, a.received_at
+"""

@@ -20,10 +20,12 @@ CASES = [
     (lines, lines_sql, "count_windows", ["dataset_id"]),
     (lines, lines_sql, "select_window", ["dataset_id", "id"]),
     (lines, lines_sql, "window_manifest", ["dataset_id", "window_id"]),
+    (lines, lines_sql, "late_files", ["file_id"]),
     (weighted, weighted_sql, "clean_weighted_points", ["point_id"]),
     (weighted, weighted_sql, "weighted_points_validation", ["dataset_id"]),
     (weighted, weighted_sql, "assign_windows", ["point_id"]),
     (weighted, weighted_sql, "collapse_duplicate_points", ["dataset_id", "first_id"]),
+    (weighted, weighted_sql, "out_of_order_points", ["point_id"]),
     (latest, latest_sql, "latest_committed_summary", ["dataset_id", "prediction"]),
     (latest, latest_sql, "upsert_summary_history", ["dataset_id", "window_id", "prediction"]),
     (latest, latest_sql, "snapshot_center_drift", ["run_id", "batch_id", "prediction"]),
@@ -45,3 +47,11 @@ def test_small_tables(spark, small, module, sql, name, key):
 @pytest.mark.parametrize("module,sql,name,key", CASES, ids=[c[2] for c in CASES])
 def test_odd_tables(spark, odd, module, sql, name, key):
     assert_matches(getattr(module, name)(spark, odd), duck(odd), getattr(sql, name.upper() + "_SQL"), key)
+
+
+def test_overtaking_counts_do_not_depend_on_block_size(spark, odd):
+    con = duck(odd)
+    assert_matches(lines.late_files(spark, odd, block_rows=2), con, lines_sql.LATE_FILES_SQL, ["file_id"])
+    assert_matches(
+        weighted.out_of_order_points(spark, odd, block_rows=5), con, weighted_sql.OUT_OF_ORDER_POINTS_SQL, ["point_id"]
+    )
