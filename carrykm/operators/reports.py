@@ -91,8 +91,18 @@ def silhouette(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
     fewer than two clusters count).
     """
     keys = list(keys)
-    pts = assigned.where(F.col("weight") > 0).withColumn(
-        "__sq", squared_distance(F.col("features"), F.array_repeat(F.lit(0.0), F.size("features")))
+    positive = assigned.where(F.col("weight") > 0)
+    # Distances do not change under translation; centring each group on its
+    # mean keeps the squared norms small, so the expansion below loses no
+    # precision on large coordinates.
+    origin = weighted_sums(positive.withColumn("__one", F.lit(1.0)), keys, weight="__one").join(
+        positive.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")), keys
+    ).select(*keys, F.transform("wsum", lambda s: s / F.col("__n")).alias("__origin"))
+    pts = (
+        positive.join(origin, keys)
+        .withColumn("features", F.zip_with("features", "__origin", lambda a, b: a - b))
+        .drop("__origin")
+        .withColumn("__sq", squared_distance(F.col("features"), F.array_repeat(F.lit(0.0), F.size("features"))))
     )
     totals = pts.groupBy(*keys, "prediction").agg(
         F.sum("weight").alias("tw"),
