@@ -56,26 +56,28 @@ def token_number(token: Column) -> Column:
     return F.when(_finite(parsed), parsed)
 
 
-def all_numbers(tokens: Column) -> Column:
-    """True when there is at least one token and every token is a finite decimal."""
-    return (F.size(tokens) > 0) & F.forall(tokens, lambda t: token_number(t).isNotNull())
+def numbers(tokens: Column) -> Column:
+    """Every token read once as a finite double (NULL where it is not a number)."""
+    return F.transform(tokens, token_number)
 
 
-def coordinates(tokens: Column, dim: Column) -> Column:
-    """A ``dim``-element vector: token i as a finite double, NULL when missing or bad.
+def all_numbers(nums: Column) -> Column:
+    """True when there is at least one token and every one is a finite decimal."""
+    return (F.size(nums) > 0) & F.forall(nums, lambda x: x.isNotNull())
 
-    NULL when ``dim`` is unknown.
+
+def coordinates(nums: Column, dim: Column) -> Column:
+    """A ``dim``-element vector: token i's number, NULL when missing or bad.
+
+    NULL when ``dim`` is unknown. Tokens beyond ``dim`` are ignored.
     """
     return F.when(
         dim.isNotNull() & (dim > 0),
-        F.transform(
-            F.sequence(F.lit(0), dim - 1),
-            lambda i: token_number(F.get(tokens, i)),
-        ),
+        F.transform(F.sequence(F.lit(0), dim - 1), lambda i: F.get(nums, i)),
     )
 
 
-def line_reason(n_raw_tokens: Column, tokens: Column, dim: Column) -> Column:
+def line_reason(n_raw_tokens: Column, nums: Column, dim: Column) -> Column:
     """Why a line is not a point, or NULL when it is one.
 
     The first that applies: no tokens at all, a coordinate token that is not a
@@ -83,8 +85,8 @@ def line_reason(n_raw_tokens: Column, tokens: Column, dim: Column) -> Column:
     """
     return (
         F.when(n_raw_tokens == 0, F.lit(REASON_EMPTY))
-        .when(~F.forall(tokens, lambda t: token_number(t).isNotNull()), F.lit(REASON_NOT_NUMERIC))
-        .when(dim.isNull() | (F.size(tokens) != dim), F.lit(REASON_WRONG_COUNT))
+        .when(~F.forall(nums, lambda x: x.isNotNull()), F.lit(REASON_NOT_NUMERIC))
+        .when(dim.isNull() | (F.size(nums) != dim), F.lit(REASON_WRONG_COUNT))
     )
 
 

@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from carrykm.functions.vectors import nearest
-from carrykm.operators import kernels, reports
+from carrykm.operators import kernels
 from carrykm.operators.summarize import first_distinct_seeds
+from carrykm.session import materialize
 
 SEED_SCHEMA = StructType(
     [
@@ -97,6 +98,11 @@ def parallel_init(
 
     ``points``: dataset_id, point_id, features, weight and ``k_col``.
     Returns dataset_id, prediction, features.
+
+    Each point carries its cost (squared distance to the nearest candidate so
+    far) and that candidate in a table written once per round; a round only
+    compares points with the candidates it adds, so the work per round does
+    not grow with the candidates already chosen.
     """
     pos = points.where(F.col("weight") > 0).select(
         "dataset_id", "point_id", "features", "weight", F.col(k_col).alias("k")
@@ -104,31 +110,38 @@ def parallel_init(
     start = pos.groupBy("dataset_id").agg(
         F.min_by("features", _unit_hash(F.lit(seed), F.lit(-1), "point_id")).alias("features")
     )
-    rows = [tuple(r) for r in start.collect()]
-    for step in range(steps):
-        cands = spark.createDataFrame(rows, _CAND_SCHEMA)
-        near = nearest(F.col("features"), F.col("centres"))
-        costed = pos.join(_candidate_sets(cands), "dataset_id").withColumn("cost", near["d2"])
-        totals = costed.groupBy("dataset_id").agg(F.sum(F.col("weight") * F.col("cost")).alias("total"))
-        sampled = (
-            costed.join(totals, "dataset_id")
+    new_rows = [tuple(r) for r in start.collect()]
+    state = pos.withColumn("cost", F.lit(float("inf"))).withColumn("near", F.lit(None).cast("array<double>"))
+    for step in range(steps + 1):
+        sets = _candidate_sets(spark.createDataFrame(new_rows, _CAND_SCHEMA))
+        found = nearest(F.col("features"), F.col("centres"))
+        closer = F.coalesce(found["d2"] < F.col("cost"), F.lit(False))
+        state = materialize(
+            state.join(F.broadcast(sets), "dataset_id", "left")
+            .withColumn("__found", found)
+            .withColumn("near", F.when(closer, F.col("__found.features")).otherwise(F.col("near")))
+            .withColumn("cost", F.when(closer, F.col("__found.d2")).otherwise(F.col("cost")))
+            .drop("centres", "__found"),
+            "kmeans-parallel",
+        )
+        if step == steps:
+            break
+        totals = state.groupBy("dataset_id").agg(F.sum(F.col("weight") * F.col("cost")).alias("total"))
+        new_rows = [
+            tuple(r)
+            for r in state.join(F.broadcast(totals), "dataset_id")
             .where(F.col("total") > 0)
             .where(
                 _unit_hash(F.lit(seed), F.lit(step), "point_id")
                 < F.lit(2.0) * F.col("k") * F.col("weight") * F.col("cost") / F.col("total")
             )
             .select("dataset_id", "features")
-        )
-        rows += [tuple(r) for r in sampled.collect()]
-    cands = spark.createDataFrame(rows, _CAND_SCHEMA).dropDuplicates()
-    sets = reports.centre_sets(
-        cands.withColumn("weight", F.lit(0.0)).withColumn("prediction", F.pmod(F.xxhash64("features"), F.lit(1 << 30)).cast("int")),
-        ["dataset_id"],
-    )
-    weighted = (
-        reports.assign(pos, sets, ["dataset_id"])
-        .groupBy("dataset_id", F.col("center").alias("features"))
-        .agg(F.sum("weight").alias("cweight"), F.first("k").alias("k"))
+            .collect()
+        ]
+        if not new_rows:
+            break
+    weighted = state.groupBy("dataset_id", F.col("near").alias("features")).agg(
+        F.sum("weight").alias("cweight"), F.first("k").alias("k")
     )
     backups = first_distinct_seeds(
         pos.withColumn("__h", F.xxhash64(F.lit(seed), "point_id")), ["dataset_id"], ["__h", "point_id"], "k", k_max,

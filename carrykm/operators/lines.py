@@ -47,33 +47,33 @@ def distinct_lines(point_lines: DataFrame, input_files: DataFrame) -> DataFrame:
 
 
 def tokenized(lines: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Add ``token_count`` (all tokens) and ``tokens`` (coordinate tokens).
+    """Add ``token_count`` (all tokens) and ``nums`` (the coordinate tokens,
+    each read once as a finite double, NULL where it is not a number).
 
     The catalogue is joined by broadcast: it has one row per feed.
     """
     feeds = F.broadcast(datasets.select("dataset_id", "dims", "label_token", "k", "window_size"))
-    raw = T.raw_tokens(F.col("value"))
     return (
         lines.join(feeds, "dataset_id")
-        .withColumn("__raw", raw)
+        .withColumn("__raw", T.raw_tokens(F.col("value")))
         .withColumn("token_count", F.size("__raw"))
-        .withColumn("tokens", T.coordinate_tokens(F.col("__raw"), F.col("label_token")))
+        .withColumn("nums", T.numbers(T.coordinate_tokens(F.col("__raw"), F.col("label_token"))))
         .drop("__raw")
     )
 
 
-def feed_dimensions(tok: DataFrame) -> DataFrame:
+def feed_dimensions(tok: DataFrame, order_cols: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
     """Per feed: the declared dimension, else the coordinate-token count of its
-    first line (in point order) whose tokens are all numbers.
+    first line (in ``order_cols`` order) whose tokens are all numbers.
 
     Columns: dataset_id, dim. A feed with no such line and no declared value
     gets NULL. The aggregate is partially combined, so a hot feed is not
     gathered in one task.
     """
     first_numeric = (
-        tok.where(T.all_numbers(F.col("tokens")))
+        tok.where(T.all_numbers(F.col("nums")))
         .groupBy("dataset_id")
-        .agg(F.min_by(F.size("tokens"), F.struct("file_path", "line_no")).alias("first_dim"))
+        .agg(F.min_by(F.size("nums"), F.struct(*order_cols)).alias("first_dim"))
     )
     declared = tok.select("dataset_id", "dims").distinct()
     return declared.join(first_numeric, "dataset_id", "left").select(
@@ -81,19 +81,22 @@ def feed_dimensions(tok: DataFrame) -> DataFrame:
     )
 
 
-def judged_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Distinct lines with their feed's dimension, the reason they are rejected
-    (NULL when valid), ``valid`` and ``coords``."""
-    tok = tokenized(lines, datasets)
-    dims = F.broadcast(feed_dimensions(tok))
+def judge(tok: DataFrame) -> DataFrame:
+    """Add ``reason`` (NULL when valid), ``valid`` and ``coords`` to tokenized
+    lines that carry their feed's ``dim``."""
     return (
-        tok.join(dims, "dataset_id", "left")
-        .withColumn("reason", T.line_reason(F.col("token_count"), F.col("tokens"), F.col("dim")))
+        tok.withColumn("reason", T.line_reason(F.col("token_count"), F.col("nums"), F.col("dim")))
         .withColumn("valid", F.col("reason").isNull())
-        .withColumn("coords", T.coordinates(F.col("tokens"), F.col("dim")))
+        .withColumn("coords", T.coordinates(F.col("nums"), F.col("dim")))
     )
 
 
+def judged_lines(tok: DataFrame) -> DataFrame:
+    """Tokenized distinct lines with their feed's dimension, reason, ``valid``
+    and ``coords``."""
+    return judge(tok.join(F.broadcast(feed_dimensions(tok)), "dataset_id", "left"))
+
+
 def number_points(valid_lines: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Gapless ids per feed over valid lines in ``(file_path, line_no)`` order,
     and the legacy window of each id."""
@@ -102,13 +105,12 @@ def number_points(valid_lines: DataFrame, block_rows: int | None = None) -> Data
     return numbered.withColumn("window_id", legacy_window(F.col("id"), F.col("window_size")))
 
 
-def points_from_lines(point_lines: DataFrame, input_files: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Valid text points, numbered and windowed, weight 1.
+def valid_points(judged: DataFrame) -> DataFrame:
+    """Valid judged lines, numbered and windowed, weight 1.
 
     Columns: dataset_id, id, window_id, features, weight, file_path, line_no,
     file_id, k, window_size.
     """
-    judged = judged_lines(distinct_lines(point_lines, input_files), datasets)
     valid = judged.where("valid").select(
         "dataset_id", "file_path", "line_no", "file_id", "k", "window_size",
         F.col("coords").alias("features"),

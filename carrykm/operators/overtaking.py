@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carrykm.session import materialize
+
 
 def dense_ranks(df: DataFrame, group_cols: Sequence[str], order_col: str, out_col: str, partitions: int = 64) -> DataFrame:
     """Add ``out_col``: 0, 1, 2, ... over the distinct values of ``order_col``
@@ -132,9 +134,9 @@ def overtaken_by(
     rows = df.withColumn("__row", F.monotonically_increasing_id())
     rows = dense_ranks(rows, [group_col], key_col, "__rx")
     rows = dense_ranks(rows, [group_col], time_col, "__ry")
-    rows = rows.withColumn("__bx", F.floor(F.col("__rx") / block_rows).cast("long")).withColumn(
+    rows = materialize(rows.withColumn("__bx", F.floor(F.col("__rx") / block_rows).cast("long")).withColumn(
         "__by", F.floor(F.col("__ry") / block_rows).cast("long")
-    ).checkpoint()
+    ), "overtaking")
 
     cells = rows.groupBy(group_col, "__bx", "__by").agg(F.count(F.lit(1)).alias("__cells"))
     grid = cells.groupBy(group_col).applyInPandas(

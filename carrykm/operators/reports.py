@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrykm.functions.vectors import euclidean, nearest, squared_distance
-from carrykm.operators.vector_stats import weighted_sums
+from carrykm.operators.vector_stats import weighted_totals
 
 
 def centre_sets(centres: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,23 +95,20 @@ def silhouette(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Distances do not change under translation; centring each group on its
     # mean keeps the squared norms small, so the expansion below loses no
     # precision on large coordinates.
-    origin = weighted_sums(positive.withColumn("__one", F.lit(1.0)), keys, weight="__one").join(
-        positive.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")), keys
-    ).select(*keys, F.transform("wsum", lambda s: s / F.col("__n")).alias("__origin"))
+    origin = weighted_totals(positive.withColumn("__one", F.lit(1.0)), keys, weight="__one").select(
+        *keys, F.transform("wsum", lambda s: s / F.col("tw")).alias("__origin")
+    )
     pts = (
         positive.join(origin, keys)
         .withColumn("features", F.zip_with("features", "__origin", lambda a, b: a - b))
         .drop("__origin")
         .withColumn("__sq", squared_distance(F.col("features"), F.array_repeat(F.lit(0.0), F.size("features"))))
     )
-    totals = pts.groupBy(*keys, "prediction").agg(
-        F.sum("weight").alias("tw"),
-        F.sum(F.col("weight") * F.col("__sq")).alias("tq"),
-        F.count(F.lit(1)).alias("tn"),
-    )
-    sums = weighted_sums(pts, keys + ["prediction"])
+    sums = weighted_totals(pts, keys + ["prediction"])
+    sq = pts.groupBy(*keys, "prediction").agg(F.sum(F.col("weight") * F.col("__sq")).alias("tq"))
     stats = (
-        totals.join(sums, keys + ["prediction"])
+        sums.join(sq, keys + ["prediction"])
+        .withColumnRenamed("n", "tn")
         .groupBy(*keys)
         .agg(
             F.collect_list(F.struct("prediction", "tw", "tq", "tn", "wsum")).alias("stats"),

@@ -18,9 +18,9 @@ from carrykm.operators.chain import RULE_FIRST, RULE_PARALLEL, run_chain
 from carrykm.operators.numbering import gapless_ids
 from carrykm.operators.windows import uniform_window
 from carrykm.plans import lines as line_jobs
-from carrykm.session import checkpoint_dir
 from carrykm.sinks import writers
 from carrykm.sources import tables
+from carrykm.session import materialize
 
 
 def chain_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,10 +29,12 @@ def chain_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     The chain reads them twice (to size its blocks, then to run), and the
     reports read them again, so the parse and numbering run only once.
     """
-    checkpoint_dir(spark)
-    return line_jobs.points(spark, tables_dir).select(
-        "dataset_id", "id", "window_id", "features", "weight", "k", "window_size"
-    ).checkpoint()
+    return materialize(
+        line_jobs.points(spark, tables_dir).select(
+            "dataset_id", "id", "window_id", "features", "weight", "k", "window_size"
+        ),
+        "chain-points",
+    )
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +233,7 @@ def incremental_kmeans_from_lines(
     summaries = run_chain(spark, pts, _feeds(spark, tables_dir), RULE_PARALLEL, seed=seed)
     if output_dir is None:
         return summaries
-    summaries = summaries.checkpoint()
+    summaries = materialize(summaries, "summaries")
     keys = ["dataset_id", "window_id"]
     writers.write_partitioned(merged_inputs(pts, summaries), f"{output_dir}/inputs", keys)
     writers.write_partitioned(summaries, f"{output_dir}/summaries", keys)

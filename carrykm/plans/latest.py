@@ -18,7 +18,7 @@ from carrykm.operators.chain import RULE_FIRST, run_chain
 from carrykm.operators.vector_stats import coordinate_stats
 from carrykm.plans import lines as line_jobs
 from carrykm.plans import weighted as weighted_jobs
-from carrykm.session import checkpoint_dir
+from carrykm.session import materialize
 from carrykm.sinks import writers
 from carrykm.sources import tables
 
@@ -77,11 +77,16 @@ def _latest_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.centre_sets(latest_centres(spark, tables_dir), ["dataset_id"])
 
 
-def assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assignments(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
     """Clean weighted points of feeds with saved centres, each with its
-    nearest latest centre and the distance to it."""
+    nearest latest centre and the distance to it.
+
+    ``reused``: the caller reads the result in several branches, so it is
+    written once to the shared checkpoint folder.
+    """
     pts = weighted_jobs.clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k")
-    return reports.assign(pts, _latest_sets(spark, tables_dir), ["dataset_id"], broadcast=True)
+    out = reports.assign(pts, _latest_sets(spark, tables_dir), ["dataset_id"], broadcast=True)
+    return materialize(out.drop("centres"), "assignments") if reused else out
 
 
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +101,9 @@ def distance_report_latest_centers(
     centre and its weight, distance, the cluster's minimum distance, and the
     margins to every centre. With ``output_dir`` it is written as CSV with
     vectors as text, one folder per feed."""
-    assigned = assignments(spark, tables_dir)
+    assigned = assignments(spark, tables_dir, reused=True).join(
+        F.broadcast(_latest_sets(spark, tables_dir)), "dataset_id"
+    )
     report = reports.with_margins(assigned, ["dataset_id"], "k", broadcast=True).select(
         "dataset_id", "point_id", "features", F.col("weight").alias("input_weight"), "prediction",
         "center", F.col("centre_weight").alias("weight"), "dist", "min_dist", "margins",
@@ -193,7 +200,7 @@ def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: weighted squared-Euclidean silhouette of the clean weighted
     points under their nearest latest centres."""
-    assigned = assignments(spark, tables_dir)
+    assigned = assignments(spark, tables_dir, reused=True)
     feeds = assigned.select("dataset_id").distinct()
     sil = reports.silhouette(assigned, ["dataset_id"])
     return feeds.join(sil, "dataset_id", "left").select(
@@ -204,7 +211,7 @@ def cluster_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per latest centre with points: weighted mean, minimum and maximum of
     each coordinate of its assigned points."""
-    assigned = assignments(spark, tables_dir)
+    assigned = assignments(spark, tables_dir, reused=True)
     keys = ["dataset_id", "prediction"]
     totals = assigned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("points"), F.sum("weight").alias("total_weight")
@@ -256,15 +263,14 @@ def resume_incremental_kmeans(spark: SparkSession, tables_dir: str, output_dir:
     state and continue over the text points of later windows. Feeds without
     state start at window 1. With ``output_dir`` only the new windows'
     summaries are written (dynamic partition overwrite)."""
-    checkpoint_dir(spark)
     state = latest_centres(spark, tables_dir)
     covered = state.groupBy("dataset_id").agg(F.max("window_id").alias("covered"))
-    pts = (
+    pts = materialize(
         line_jobs.points(spark, tables_dir)
         .join(F.broadcast(covered), "dataset_id", "left")
         .where(F.col("window_id") > F.coalesce(F.col("covered"), F.lit(0)))
-        .select("dataset_id", "id", "window_id", "features", "weight")
-        .checkpoint()
+        .select("dataset_id", "id", "window_id", "features", "weight"),
+        "resume-points",
     )
     feeds = tables.datasets(spark, tables_dir).select("dataset_id", "k", "window_size")
     initial = state.select("dataset_id", "window_id", "prediction", "features", "weight")

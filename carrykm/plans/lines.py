@@ -14,6 +14,7 @@ from carrykm.operators import lines as L
 from carrykm.operators.numbering import gapless_ids
 from carrykm.operators.overtaking import overtaken_by
 from carrykm.operators.windows import legacy_window_count
+from carrykm.session import materialize
 from carrykm.sinks import writers
 from carrykm.sources import tables
 
@@ -22,17 +23,23 @@ def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.distinct_lines(tables.point_lines(spark, tables_dir), tables.input_files(spark, tables_dir))
 
 
+def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lines with their tokens read as numbers, materialized once.
+
+    Every later step (the feed's dimension, validity, the block counts and the
+    numbering) reads this copy instead of repeating the deduplicating shuffle
+    and the parse.
+    """
+    return materialize(L.tokenized(_distinct(spark, tables_dir), tables.datasets(spark, tables_dir)))
+
+
 def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.judged_lines(_distinct(spark, tables_dir), tables.datasets(spark, tables_dir))
+    return L.judged_lines(parsed_lines(spark, tables_dir))
 
 
 def points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid text points of every feed, numbered and windowed (weight 1)."""
-    return L.points_from_lines(
-        tables.point_lines(spark, tables_dir),
-        tables.input_files(spark, tables_dir),
-        tables.datasets(spark, tables_dir),
-    )
+    return L.valid_points(_judged(spark, tables_dir))
 
 
 def dedupe_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +50,7 @@ def dedupe_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: declared dimension, the original job's first-line rule, the
     first line's token count and the dimension the ingest uses."""
-    tok = L.tokenized(_distinct(spark, tables_dir), tables.datasets(spark, tables_dir))
+    tok = parsed_lines(spark, tables_dir)
     first = tok.groupBy("dataset_id").agg(
         F.min_by(
             F.struct(
@@ -97,12 +104,8 @@ def validate_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_line = delivered.groupBy("file_id", "dataset_id", "file_path", "line_no").agg(
         F.count(F.lit(1)).alias("rows"), F.first("value").alias("value")
     )
-    dims = F.broadcast(L.feed_dimensions(L.tokenized(_distinct(spark, tables_dir), datasets)))
-    judged = (
-        L.tokenized(per_line, datasets)
-        .join(dims, "dataset_id", "left")
-        .withColumn("reason", T.line_reason(F.col("token_count"), F.col("tokens"), F.col("dim")))
-    )
+    dims = F.broadcast(L.feed_dimensions(parsed_lines(spark, tables_dir)))
+    judged = L.judge(L.tokenized(per_line, datasets).join(dims, "dataset_id", "left"))
 
     def count_reason(r: str):
         return F.sum(F.when(F.col("reason") == r, 1).otherwise(0)).cast("long").alias(r)
@@ -179,13 +182,7 @@ def ingest_point_lines(
     overwriting only the partitions it rewrites, and read back.
     """
     judged = _judged(spark, tables_dir)
-    valid = judged.where("valid").select(
-        "dataset_id", "file_path", "line_no", "file_id", "k", "window_size",
-        F.col("coords").alias("features"),
-    )
-    pts = L.number_points(valid).select(
-        "dataset_id", "id", "window_id", "features", F.lit(1.0).alias("weight")
-    )
+    pts = L.valid_points(judged).select("dataset_id", "id", "window_id", "features", "weight")
     if output_dir is None:
         return pts
     quarantine = judged.where(~F.col("valid")).select("dataset_id", "file_id", "line_no", "value", "reason")

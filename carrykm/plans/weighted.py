@@ -22,9 +22,9 @@ from carrykm.operators.summarize import (
     summarize,
 )
 from carrykm.operators.windows import legacy_window, uniform_window
-from carrykm.session import checkpoint_dir
 from carrykm.sinks import writers
 from carrykm.sources import tables
+from carrykm.session import materialize
 
 
 def max_k(spark: SparkSession, tables_dir: str) -> int:
@@ -100,7 +100,7 @@ def windowed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summarize_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's clean weighted points reduced, as one window, to at most k
     weighted centres by the deterministic rule (distributed over the feed)."""
-    pts = clean(spark, tables_dir)
+    pts = materialize(clean(spark, tables_dir).select("dataset_id", "id", "features", "weight", "k"), "clean-points")
     return summarize(pts, ["dataset_id"], ["id"], "k", max_k(spark, tables_dir), broadcast=True)
 
 
@@ -122,7 +122,8 @@ def collapse_duplicate_points(spark: SparkSession, tables_dir: str) -> DataFrame
 def collapse_then_summarize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deterministic summary of each feed computed on its collapsed points
     (ordered by first_id); equal to summarizing the uncollapsed points."""
-    return summarize(collapse(spark, tables_dir), ["dataset_id"], ["first_id"], "k", max_k(spark, tables_dir), broadcast=True)
+    collapsed = materialize(collapse(spark, tables_dir), "collapsed-points")
+    return summarize(collapsed, ["dataset_id"], ["first_id"], "k", max_k(spark, tables_dir), broadcast=True)
 
 
 def approx_distinct_points(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -149,8 +150,11 @@ def independent_window_summaries(spark: SparkSession, tables_dir: str) -> DataFr
 def merged_window_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All independent window summaries of a feed merged into at most k
     weighted centres (ordered by window, then prediction)."""
-    ind = independent(spark, tables_dir).join(
-        F.broadcast(tables.datasets(spark, tables_dir).select("dataset_id", "k")), "dataset_id"
+    ind = materialize(
+        independent(spark, tables_dir).join(
+            F.broadcast(tables.datasets(spark, tables_dir).select("dataset_id", "k")), "dataset_id"
+        ),
+        "window-summaries",
     )
     return summarize(
         ind, ["dataset_id"], ["window_id", "prediction"], "k", max_k(spark, tables_dir), broadcast=True
@@ -161,10 +165,9 @@ def incremental_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The window chain over clean weighted points in the original job's
     windows: window n's points plus window n-1's centres as weighted points,
     each reduced by the deterministic rule."""
-    checkpoint_dir(spark)
-    pts = windowed_clean(spark, tables_dir).select(
+    pts = materialize(windowed_clean(spark, tables_dir).select(
         "dataset_id", "id", "window_id", "features", "weight"
-    ).checkpoint()
+    ), "clean-points")
     feeds = tables.datasets(spark, tables_dir).select("dataset_id", "k", "window_size")
     return run_chain(spark, pts, feeds, RULE_FIRST)
 
@@ -178,8 +181,7 @@ def converged_weighted_kmeans(
     Each round is one distributed assign-and-move over all feeds still moving;
     only the centres (k per feed) come back to the driver between rounds.
     """
-    checkpoint_dir(spark)
-    pts = clean(spark, tables_dir).select("dataset_id", "id", "features", "weight", "k").checkpoint()
+    pts = materialize(clean(spark, tables_dir).select("dataset_id", "id", "features", "weight", "k"), "clean-points")
     seeds = first_distinct_seeds(pts, ["dataset_id"], ["id"], "k", max_k(spark, tables_dir))
     schema = "dataset_id long, prediction int, features array<double>"
     centres = {(r["dataset_id"], r["prediction"]): list(r["features"]) for r in seeds.collect()}
@@ -213,8 +215,7 @@ def converged_weighted_kmeans(
 
 def kmeans_parallel_init(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """k starting centres per feed by k-means|| with 3 rounds."""
-    checkpoint_dir(spark)
-    pts = clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k").checkpoint()
+    pts = materialize(clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k"), "clean-points")
     return parallel_init(spark, pts, "k", max_k(spark, tables_dir), 3, seed)
 
 
@@ -228,8 +229,7 @@ def _fit(spark: SparkSession, pts: DataFrame, k_col: str, k_max: int, seed: int)
 def fit_weighted_kmeans(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """The original job's fit on each feed's clean weighted points: k-means||
     seeds (3 rounds), one weighted Lloyd step, final reassignment."""
-    checkpoint_dir(spark)
-    pts = clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k").checkpoint()
+    pts = materialize(clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k"), "clean-points")
     return _fit(spark, pts, "k", max_k(spark, tables_dir), seed)
 
 
@@ -238,15 +238,14 @@ def cost_by_k(spark: SparkSession, tables_dir: str, k_values: range = range(2, 1
     the weighted squared-distance cost, to help choose k."""
     from carrykm.functions.vectors import nearest
 
-    checkpoint_dir(spark)
-    pts = clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight").checkpoint()
+    pts = materialize(clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight"), "clean-points")
     results = []
     for k in k_values:
         fitted = _fit(spark, pts.withColumn("k", F.lit(k)), "k", k, seed)
         sets = fitted.groupBy("dataset_id").agg(
             F.collect_list(F.struct("prediction", "features")).alias("centres")
         )
-        cost = (
+        cost = materialize(
             pts.join(F.broadcast(sets), "dataset_id")
             .withColumn("__d2", nearest(F.col("features"), F.col("centres"))["d2"])
             .groupBy("dataset_id")
@@ -255,8 +254,8 @@ def cost_by_k(spark: SparkSession, tables_dir: str, k_values: range = range(2, 1
                 F.sum("weight").alias("total_weight"),
                 F.sum(F.col("weight") * F.col("__d2")).alias("cost"),
             )
-            .withColumn("k", F.lit(k))
-            .checkpoint()
+            .withColumn("k", F.lit(k)),
+            "cost",
         )
         results.append(cost)
     out = results[0]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -25,6 +25,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf_dir
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the shared
+    checkpoint folder and read it back.
+
+    Used where several branches of one job read the same expensive input: the
+    input is computed in one job, later reads get column pruning and filter
+    pushdown, and the job's lineage stops at the written table. A small copy
+    comes back as few files; it is spread over the session's parallelism so
+    the CPU-heavy steps after it do not run in a single task.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
+    parallelism = spark.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < parallelism:
+        out = out.repartition(parallelism)
+    return out
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrykm.operators.numbering import gapless_ids
-from carrykm.session import checkpoint_dir
+from carrykm.session import materialize
 
 
 def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -22,8 +22,7 @@ def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The schema is fixed to one string column, as for any point feed.
     """
-    checkpoint_dir(spark)
-    scanned = (
+    scanned = materialize(
         spark.read.schema("value string")
         .text(path)
         .select(
@@ -31,8 +30,8 @@ def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("scan_id"),
-        )
-        .checkpoint()
+        ),
+        "text-scan",
     )
     numbered = gapless_ids(
         scanned, ["file_path"], ["block_start", "scan_id"], id_col="line_index", lead_cols=["block_start"]

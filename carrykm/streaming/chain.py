@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from carrykm.operators.chain import RULE_FIRST, SUMMARY_SCHEMA, run_chain
 from carrykm.streaming import state as V
+from carrykm.session import materialize
 
 OPEN_POINTS = StructType(
     [
@@ -61,9 +62,9 @@ def advance_chain(
     pending = buffered.unionByName(points.select(*OPEN_POINTS.fieldNames())).join(
         F.broadcast(complete), "dataset_id"
     )
-    ready = pending.where(F.col("window_id") <= F.col("done_upto")).drop("done_upto").checkpoint()
+    ready = materialize(pending.where(F.col("window_id") <= F.col("done_upto")).drop("done_upto"), "ready")
     still_open = pending.where(F.col("window_id") > F.col("done_upto")).drop("done_upto")
-    summaries = run_chain(spark, ready, feeds, RULE_FIRST, initial_state=carried).checkpoint()
+    summaries = materialize(run_chain(spark, ready, feeds, RULE_FIRST, initial_state=carried), "summaries")
     V.write_version(summaries, _path(work_dir, "summaries"), batch_id)
     newest = summaries.groupBy("dataset_id").agg(F.max("window_id").alias("window_id"))
     latest = summaries.join(newest, ["dataset_id", "window_id"])

@@ -36,11 +36,13 @@ from pyspark.sql.types import (
 )
 
 from carrykm.functions import tokens as T
+from carrykm.operators import lines as L
 from carrykm.operators import reports
 from carrykm.operators.numbering import gapless_ids
 from carrykm.operators.windows import legacy_window
 from carrykm.streaming import state as V
 from carrykm.streaming.chain import advance_chain
+from carrykm.session import materialize
 
 FEED_STATE = StructType(
     [StructField("dataset_id", LongType()), StructField("next_id", LongType()), StructField("dim", IntegerType())]
@@ -118,20 +120,12 @@ class LineStreamJob:
             .agg(F.min_by(F.struct("dataset_id", "file_id", "value", "landed_at"), F.struct("landed_at", "file_id")).alias("a"))
             .select("file_path", "line_no", "a.*")
             .join(seen, ["file_path", "line_no"], "left_anti")
-        ).checkpoint()
-
-        feeds = F.broadcast(self.datasets.select("dataset_id", "dims", "label_token", "k", "window_size"))
-        tok = (
-            first.join(feeds, "dataset_id")
-            .withColumn("__raw", T.raw_tokens(F.col("value")))
-            .withColumn("token_count", F.size("__raw"))
-            .withColumn("tokens", T.coordinate_tokens(F.col("__raw"), F.col("label_token")))
-            .drop("__raw")
         )
+        tok = materialize(L.tokenized(first, self.datasets), "arrivals")
         inferred = (
-            tok.where(T.all_numbers(F.col("tokens")))
+            tok.where(T.all_numbers(F.col("nums")))
             .groupBy("dataset_id")
-            .agg(F.min_by(F.size("tokens"), F.struct("landed_at", "file_id", "line_no")).alias("batch_dim"))
+            .agg(F.min_by(F.size("nums"), F.struct("landed_at", "file_id", "line_no")).alias("batch_dim"))
         )
         known = self.datasets.select("dataset_id", "dims").join(feed_state, "dataset_id", "left").join(
             inferred, "dataset_id", "left"
@@ -140,22 +134,18 @@ class LineStreamJob:
             F.coalesce("dims", "dim", "batch_dim").cast("int").alias("dim"),
             F.coalesce("next_id", F.lit(0).cast("long")).alias("next_id"),
         )
-        judged = (
-            tok.join(F.broadcast(known), "dataset_id")
-            .withColumn("reason", T.line_reason(F.col("token_count"), F.col("tokens"), F.col("dim")))
-            .withColumn("coords", T.coordinates(F.col("tokens"), F.col("dim")))
-        )
+        judged = L.judge(tok.join(F.broadcast(known), "dataset_id"))
         valid = judged.where(F.col("reason").isNull())
         numbered = gapless_ids(
             valid, ["dataset_id"], ["landed_at", "file_id", "line_no"], id_col="rank", lead_cols=["landed_at", "file_id"]
         )
-        points = numbered.select(
+        points = materialize(numbered.select(
             "dataset_id",
             (F.col("next_id") + F.col("rank")).alias("id"),
             legacy_window(F.col("next_id") + F.col("rank"), F.col("window_size")).alias("window_id"),
             F.col("coords").alias("features"),
             F.lit(1.0).alias("weight"),
-        ).checkpoint()
+        ), "points")
         quarantine = judged.where(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames())
 
         V.write_version(points, self.path("points"), batch_id)
@@ -170,7 +160,7 @@ class LineStreamJob:
             self._counts(points, prev[-1] if prev else None, batch_id)
         if self.chain:
             advance_chain(spark, self.work_dir, self.datasets, points, new_state, last, batch_id)
-        V.write_version(first.select("file_path", "line_no"), self.path("seen"), batch_id)
+        V.write_version(tok.select("file_path", "line_no"), self.path("seen"), batch_id)
         V.write_version(new_state, self.path("feeds"), batch_id)
 
     def _score(self, points: DataFrame, batch_id: int) -> None:

@@ -21,6 +21,7 @@ from carrykm.functions.vectors import all_finite
 from carrykm.operators import weighted as W
 from carrykm.operators.numbering import gapless_ids
 from carrykm.operators.windows import legacy_window
+from carrykm.session import materialize
 from carrykm.streaming import state as V
 from carrykm.streaming.chain import OPEN_POINTS, advance_chain
 
@@ -49,12 +50,13 @@ class WeightedStreamJob:
         seen = V.read_versions(spark, self.path("seen"), prev, SEEN_IDS)
 
         cols = ["dataset_id", "seq", "features", "weight", "received_at"]
-        first = (
+        first = materialize(
             batch.groupBy("point_id")
             .agg(F.min_by(F.struct(*cols), F.struct("received_at", "seq")).alias("r"))
             .select("point_id", "r.*")
-            .join(seen, "point_id", "left_anti")
-        ).checkpoint()
+            .join(seen, "point_id", "left_anti"),
+            "arrivals",
+        )
         looks_valid = F.col("features").isNotNull() & (F.size("features") > 0) & all_finite(F.col("features"))
         inferred = first.where(looks_valid).groupBy("dataset_id").agg(
             F.min_by(F.size("features"), F.struct("received_at", "point_id")).alias("batch_dim")
@@ -84,12 +86,12 @@ class WeightedStreamJob:
             judged.where(F.col("reason").isNull()), ["dataset_id"], ["received_at", "point_id"],
             id_col="rank", lead_cols=["received_at"],
         )
-        points = numbered.select(
+        points = materialize(numbered.select(
             "dataset_id",
             (F.col("next_id") + F.col("rank")).alias("id"),
             legacy_window(F.col("next_id") + F.col("rank"), F.col("window_size")).alias("window_id"),
             "features", "weight",
-        ).checkpoint()
+        ), "points")
         V.write_version(points, self.path("points"), batch_id)
         V.write_version(
             judged.where(F.col("reason").isNotNull()).select("dataset_id", "point_id", "seq", "reason"),
