@@ -57,47 +57,54 @@ def _candidate_sets(cands: DataFrame) -> DataFrame:
     )
 
 
-def _local_pick(seed: int):
+def _pick(cands: pd.DataFrame, xb: np.ndarray | None, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k distinct seeds from weighted candidates, topped up from the backups."""
+    target = min(k, 0 if xb is None else len(xb))
+    if len(cands):
+        xc = np.stack([np.asarray(v, dtype=float) for v in cands["features"]])
+        wc = cands["cweight"].to_numpy(dtype=float)
+    else:
+        xc, wc = np.zeros((0, xb.shape[1])), np.zeros(0)
+    if len(xc) < target:
+        present = {row.tobytes() for row in (xc + 0.0)}
+        extra = [row for row in (xb + 0.0) if row.tobytes() not in present][: target - len(xc)]
+        xc = np.vstack([xc, np.asarray(extra)]) if len(xc) else np.asarray(extra)
+        wc = np.concatenate([wc, np.ones(len(extra))])
+    if len(xc) > target:
+        xc = kernels._weighted_plus_plus(xc, wc, target, rng)
+    return xc
+
+
+def _local_pick(seed: int, k_values: tuple[int, ...] | None = None):
+    """Grouped step: seeds for the feed's own k, or for each of ``k_values``."""
+
     def run(cands: pd.DataFrame, backups: pd.DataFrame) -> pd.DataFrame:
+        cols = ["dataset_id", "prediction", "features"] if k_values is None else ["dataset_id", "k", "prediction", "features"]
         if len(cands) == 0 and len(backups) == 0:
-            return pd.DataFrame(columns=["dataset_id", "prediction", "features"])
+            return pd.DataFrame(columns=cols)
         src = cands if len(cands) else backups
         dataset_id = int(src["dataset_id"].iloc[0])
-        k = int(src["k"].iloc[0])
         backups = backups.sort_values("prediction")
         xb = np.stack([np.asarray(v, dtype=float) for v in backups["features"]]) if len(backups) else None
-        target = min(k, len(backups))
-        if len(cands):
-            xc = np.stack([np.asarray(v, dtype=float) for v in cands["features"]])
-            wc = cands["cweight"].to_numpy(dtype=float)
-        else:
-            xc, wc = np.zeros((0, xb.shape[1])), np.zeros(0)
-        if len(xc) < target:
-            present = {row.tobytes() for row in (xc + 0.0)}
-            extra = [row for row in (xb + 0.0) if row.tobytes() not in present][: target - len(xc)]
-            xc = np.vstack([xc, np.asarray(extra)]) if len(xc) else np.asarray(extra)
-            wc = np.concatenate([wc, np.ones(len(extra))])
-        if len(xc) > target:
-            rng = np.random.default_rng(seed + dataset_id % 1_000_003)
-            xc = kernels._weighted_plus_plus(xc, wc, target, rng)
-        return pd.DataFrame(
-            {
-                "dataset_id": [dataset_id] * len(xc),
-                "prediction": list(range(len(xc))),
-                "features": [list(map(float, r)) for r in xc],
-            }
-        )
+        out = []
+        for k in (int(src["k"].iloc[0]),) if k_values is None else k_values:
+            rng = np.random.default_rng([seed, dataset_id % 1_000_003, k])
+            for p, row in enumerate(_pick(cands, xb, k, rng)):
+                key = (dataset_id, p) if k_values is None else (dataset_id, k, p)
+                out.append((*key, [float(v) for v in row]))
+        return pd.DataFrame(out, columns=cols)
 
     return run
 
 
-def parallel_init(
+def parallel_candidates(
     spark: SparkSession, points: DataFrame, k_col: str = "k", k_max: int = 50, steps: int = 3, seed: int = 42
-) -> DataFrame:
-    """k seeds per feed by k-means||.
+) -> tuple[DataFrame, DataFrame]:
+    """Weighted k-means|| candidates per feed, and backup seeds.
 
     ``points``: dataset_id, point_id, features, weight and ``k_col``.
-    Returns dataset_id, prediction, features.
+    Returns (candidates: dataset_id, features, cweight, k; backups: the first
+    distinct positive-weight vectors in seeded-hash order, numbered).
 
     Each point carries its cost (squared distance to the nearest candidate so
     far) and that candidate in a table written once per round; a round only
@@ -148,8 +155,41 @@ def parallel_init(
         keep_k=True,
     )
     backups = backups.select(*[F.col(c).alias(c) for c in backups.columns])
+    return weighted, backups
+
+
+def parallel_init(
+    spark: SparkSession, points: DataFrame, k_col: str = "k", k_max: int = 50, steps: int = 3, seed: int = 42
+) -> DataFrame:
+    """k seeds per feed by k-means||.
+
+    ``points``: dataset_id, point_id, features, weight and ``k_col``.
+    Returns dataset_id, prediction, features.
+    """
+    weighted, backups = parallel_candidates(spark, points, k_col, k_max, steps, seed)
     return (
         weighted.groupBy("dataset_id")
         .cogroup(backups.groupBy("dataset_id"))
         .applyInPandas(_local_pick(seed), SEED_SCHEMA)
     )
+
+
+def parallel_init_each_k(
+    spark: SparkSession, points: DataFrame, k_values: tuple[int, ...], steps: int = 3, seed: int = 42
+) -> DataFrame:
+    """Seeds per feed for every k in ``k_values`` from one k-means|| run.
+
+    Candidates are drawn once with the largest k, whose oversampling (2k per
+    round) covers every smaller k; weighted k-means++ then picks each k's
+    seeds from them. Returns dataset_id, k, prediction, features.
+    """
+    k_top = max(k_values)
+    weighted, backups = parallel_candidates(
+        spark, points.withColumn("__k", F.lit(k_top)), "__k", k_top, steps, seed
+    )
+    schema = "dataset_id long, k int, prediction int, features array<double>"
+    return (
+        weighted.groupBy("dataset_id")
+        .cogroup(backups.groupBy("dataset_id"))
+        .applyInPandas(_local_pick(seed, tuple(k_values)), schema)
+    )

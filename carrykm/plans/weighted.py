@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrykm.functions.vectors import normalized
+from carrykm.functions.vectors import nearest, normalized
 from carrykm.operators import weighted as W
 from carrykm.operators.chain import RULE_FIRST, run_chain, summarize_groups
-from carrykm.operators.kmeans_parallel import parallel_init
+from carrykm.operators.kmeans_parallel import parallel_init, parallel_init_each_k
 from carrykm.operators.overtaking import overtaken_by
 from carrykm.operators.summarize import (
     assigned_weights,
@@ -22,9 +22,9 @@ from carrykm.operators.summarize import (
     summarize,
 )
 from carrykm.operators.windows import legacy_window, uniform_window
+from carrykm.session import materialize
 from carrykm.sinks import writers
 from carrykm.sources import tables
-from carrykm.session import materialize
 
 
 def max_k(spark: SparkSession, tables_dir: str) -> int:
@@ -233,35 +233,36 @@ def fit_weighted_kmeans(spark: SparkSession, tables_dir: str, seed: int = 42) ->
     return _fit(spark, pts, "k", max_k(spark, tables_dir), seed)
 
 
-def cost_by_k(spark: SparkSession, tables_dir: str, k_values: range = range(2, 11), seed: int = 42) -> DataFrame:
-    """For k from 2 to 10, fit each feed as the original job does and report
-    the weighted squared-distance cost, to help choose k."""
-    from carrykm.functions.vectors import nearest
+def cost_by_k(spark: SparkSession, tables_dir: str, k_values: tuple[int, ...] = tuple(range(2, 11)), seed: int = 42) -> DataFrame:
+    """For every k in ``k_values`` (2 to 10), fit each feed as the original job
+    does (k-means|| seeds, one weighted Lloyd step) and report the weighted
+    squared-distance cost of the fit, to help choose k.
 
+    One k-means|| run supplies the candidates for every k. The Lloyd step and
+    the cost run for all k in the same passes: each point is paired with the
+    handful of k values (a fixed parameter list) and the centre sets, at most
+    k per feed and k, are broadcast.
+    """
     pts = materialize(clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight"), "clean-points")
-    results = []
-    for k in k_values:
-        fitted = _fit(spark, pts.withColumn("k", F.lit(k)), "k", k, seed)
-        sets = fitted.groupBy("dataset_id").agg(
-            F.collect_list(F.struct("prediction", "features")).alias("centres")
-        )
-        cost = materialize(
-            pts.join(F.broadcast(sets), "dataset_id")
-            .withColumn("__d2", nearest(F.col("features"), F.col("centres"))["d2"])
-            .groupBy("dataset_id")
-            .agg(
-                F.count(F.lit(1)).alias("points"),
-                F.sum("weight").alias("total_weight"),
-                F.sum(F.col("weight") * F.col("__d2")).alias("cost"),
-            )
-            .withColumn("k", F.lit(k)),
-            "cost",
+    seeds = parallel_init_each_k(spark, pts, tuple(k_values), 3, seed)
+    keys = ["dataset_id", "k"]
+    per_k = pts.select(
+        "dataset_id", "features", "weight",
+        F.explode(F.array(*[F.lit(k) for k in k_values])).alias("k"),
+    )
+    moved = materialize(move_centres(per_k, seeds, keys, True), "fits")
+    sets = moved.groupBy(*keys).agg(F.collect_list(F.struct("prediction", "features")).alias("centres"))
+    return (
+        per_k.join(F.broadcast(sets), keys)
+        .withColumn("__d2", nearest(F.col("features"), F.col("centres"))["d2"])
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("points"),
+            F.sum("weight").alias("total_weight"),
+            F.sum(F.col("weight") * F.col("__d2")).alias("cost"),
         )
-        results.append(cost)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("dataset_id", "k", "points", "total_weight", "cost")
+        .select("dataset_id", F.col("k").cast("int").alias("k"), "points", "total_weight", "cost")
+    )
 
 
 def out_of_order_points(spark: SparkSession, tables_dir: str, block_rows: int = 100_000) -> DataFrame:

@@ -116,3 +116,20 @@ def test_fit_laws(spark, small):
     assert check.where(F.col("s") != F.least("k", "count")).count() == 0
     members = seeds.join(clean.where("weight > 0").select("dataset_id", "features"), ["dataset_id", "features"], "left_semi")
     assert members.count() == seeds.count()
+
+
+def test_cost_by_k_covers_every_k(spark, small):
+    from pyspark.sql import functions as F
+
+    out = weighted.cost_by_k(spark, small)
+    clean = weighted.clean(spark, small).groupBy("dataset_id").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("w")
+    )
+    rows = out.join(clean, "dataset_id").collect()
+    per_feed = {}
+    for r in rows:
+        per_feed.setdefault(r.dataset_id, set()).add(r.k)
+        assert r.points == r.n
+        assert abs(r.total_weight - r.w) <= 1e-6 * max(1.0, r.w)
+        assert r.cost >= 0
+    assert per_feed and all(ks == set(range(2, 11)) for ks in per_feed.values())
