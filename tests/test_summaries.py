@@ -133,3 +133,20 @@ def test_cost_by_k_covers_every_k(spark, small):
         assert abs(r.total_weight - r.w) <= 1e-6 * max(1.0, r.w)
         assert r.cost >= 0
     assert per_feed and all(ks == set(range(2, 11)) for ks in per_feed.values())
+
+
+def test_original_job_chain_laws(spark, small, tmp_path):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    out = chain.incremental_kmeans_from_lines(spark, small, output_dir=str(tmp_path / "job"))
+    sums = out.groupBy("dataset_id", "window_id").agg(F.sum("weight").alias("w"), F.count("*").alias("n"))
+    counts = chain.chain_points(spark, small).groupBy("dataset_id", "window_id").agg(F.count("*").alias("c"))
+    cum = counts.withColumn("upto", F.sum("c").over(Window.partitionBy("dataset_id").orderBy("window_id")))
+    joined = sums.join(cum, ["dataset_id", "window_id"], "full")
+    assert joined.where(F.col("w").isNull() | F.col("upto").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("w") - F.col("upto")) > 1e-6).count() == 0
+    k = spark.read.parquet(f"{small}/datasets.parquet").select("dataset_id", "k")
+    assert sums.join(k, "dataset_id").where(F.col("n") > F.col("k")).count() == 0
+    for part in ("inputs", "summaries", "reports", "plots"):
+        assert (tmp_path / "job" / part).exists()
