@@ -17,6 +17,7 @@ from carrykm.session import scratch_path
 from carrykm.sources import tables
 from carrykm.streaming import chain as stream_chain
 from carrykm.streaming import state as V
+from carrykm.streaming.first_arrival import first_arrivals
 from carrykm.streaming.lines import COUNTS, POINTS, QUARANTINE, SCORES, LineStreamJob, run_stream
 from carrykm.streaming.weighted import WeightedStreamJob
 
@@ -56,7 +57,8 @@ def run_lines(
         chain=chain,
         counts=counts,
     )
-    run_stream(line_stream(spark, landing_dir, files_per_trigger), job, f"{work_dir}/_checkpoint")
+    arrivals = first_arrivals(line_stream(spark, landing_dir, files_per_trigger), job.input_files)
+    run_stream(arrivals, job, f"{work_dir}/_checkpoint")
     return job
 
 
@@ -118,7 +120,8 @@ def stream_incremental_kmeans_weighted(
     work_dir = work_dir or scratch_path(spark, "record-stream")
     datasets = tables.datasets(spark, tables_dir)
     job = WeightedStreamJob(spark, datasets, work_dir)
-    run_stream(record_stream(spark, landing_dir, files_per_trigger), job, f"{work_dir}/_checkpoint")
+    records = record_stream(spark, landing_dir, files_per_trigger).dropDuplicates(["point_id"])
+    run_stream(records, job, f"{work_dir}/_checkpoint")
     if flush:
         return stream_chain.flush(spark, work_dir, datasets)
     return stream_chain.all_summaries(spark, work_dir)

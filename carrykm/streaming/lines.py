@@ -1,18 +1,17 @@
 """Streaming ingest of text lines, with optional chain, scores and window counts.
 
 The stream delivers ``point_lines`` rows (``file_id, line_no, value``) as
-files land; each micro-batch is joined to the file catalogue for its feed,
-path and landing time. Per micro-batch (``foreachBatch``):
+files land. Before this handler, ``carrykm.streaming.first_arrival`` joins
+each row to its delivery and keeps every ``(file_path, line_no)`` once, at its
+first arrival, in Spark's state store. Per micro-batch (``foreachBatch``):
 
-1. within the batch, a ``(file_path, line_no)`` keeps its earliest arrival
-   (landed_at, then file_id); keys seen by earlier batches are dropped;
-2. lines are judged with the batch rules (tokens, dimension, reason); a feed
+1. lines are judged with the batch rules (tokens, dimension, reason); a feed
    without a declared dimension takes it from its first all-numeric line in
    arrival order, and keeps it;
-3. valid points get the next gapless ids of their feed in arrival order
+2. valid points get the next gapless ids of their feed in arrival order
    (landed_at, file_id, line_no) and their count-based windows;
-4. outputs of the batch are written as version ``b``: points, quarantined
-   lines, seen keys and the per-feed state (next id, dimension); optionally
+3. outputs of the batch are written as version ``b``: points, quarantined
+   lines and the per-feed state (next id, dimension); optionally
    window counts, scores against fixed centres, and the window chain (carried
    summary plus the open window's points).
 
@@ -47,7 +46,6 @@ from carrykm.session import materialize
 FEED_STATE = StructType(
     [StructField("dataset_id", LongType()), StructField("next_id", LongType()), StructField("dim", IntegerType())]
 )
-SEEN = StructType([StructField("file_path", StringType()), StructField("line_no", LongType())])
 POINTS = StructType(
     [
         StructField("dataset_id", LongType()),
@@ -111,16 +109,8 @@ class LineStreamJob:
         prev = V.committed_versions(spark, self.path("feeds"), before=batch_id)
         last = prev[-1] if prev else None
         feed_state = V.read_version(spark, self.path("feeds"), last, FEED_STATE)
-        seen = V.read_versions(spark, self.path("seen"), prev, SEEN)
-
-        files = self.input_files.select("file_id", "dataset_id", "file_path", "landed_at")
-        arrivals = batch.select("file_id", "line_no", "value").join(files, "file_id")
-        first = (
-            arrivals.groupBy("file_path", "line_no")
-            .agg(F.min_by(F.struct("dataset_id", "file_id", "value", "landed_at"), F.struct("landed_at", "file_id")).alias("a"))
-            .select("file_path", "line_no", "a.*")
-            .join(seen, ["file_path", "line_no"], "left_anti")
-        )
+
+        first = batch.select("dataset_id", "file_path", "line_no", "file_id", "value", "landed_at")
         tok = materialize(L.tokenized(first, self.datasets), "arrivals")
         inferred = (
             tok.where(T.all_numbers(F.col("nums")))
@@ -160,7 +150,6 @@ class LineStreamJob:
             self._counts(points, prev[-1] if prev else None, batch_id)
         if self.chain:
             advance_chain(spark, self.work_dir, self.datasets, points, new_state, last, batch_id)
-        V.write_version(tok.select("file_path", "line_no"), self.path("seen"), batch_id)
         V.write_version(new_state, self.path("feeds"), batch_id)
 
     def _score(self, points: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,9 @@
 """The window chain over the structured weighted feed read as a stream.
 
-Records arrive in ``received_at`` order. Per micro-batch: a ``point_id``
-counts once, on its first arriving row (earlier batches' ids are remembered
-as seen keys); records are validated with the batch rules, a feed without a
+Records arrive in ``received_at`` order. A ``point_id`` counts once, on its
+first arriving row: rows sharing a point_id are exact copies, so Spark's
+stateful ``dropDuplicates`` on the stream keeps one (see
+``carrykm.plans.streams``). Per micro-batch: records are validated with the batch rules, a feed without a
 declared dimension takes it from its first qualifying record in arrival
 order; valid records get the next gapless ids of their feed in arrival order
 (received_at, point_id), their legacy windows, and advance the window chain.
@@ -28,7 +29,6 @@ from carrykm.streaming.chain import OPEN_POINTS, advance_chain
 FEED_STATE = StructType(
     [StructField("dataset_id", LongType()), StructField("next_id", LongType()), StructField("dim", IntegerType())]
 )
-SEEN_IDS = StructType([StructField("point_id", LongType())])
 
 
 @dataclass
@@ -47,15 +47,9 @@ class WeightedStreamJob:
         prev = V.committed_versions(spark, self.path("feeds"), before=batch_id)
         last = prev[-1] if prev else None
         feed_state = V.read_version(spark, self.path("feeds"), last, FEED_STATE)
-        seen = V.read_versions(spark, self.path("seen"), prev, SEEN_IDS)
 
-        cols = ["dataset_id", "seq", "features", "weight", "received_at"]
         first = materialize(
-            batch.groupBy("point_id")
-            .agg(F.min_by(F.struct(*cols), F.struct("received_at", "seq")).alias("r"))
-            .select("point_id", "r.*")
-            .join(seen, "point_id", "left_anti"),
-            "arrivals",
+            batch.select("point_id", "dataset_id", "seq", "features", "weight", "received_at"), "arrivals"
         )
         looks_valid = F.col("features").isNotNull() & (F.size("features") > 0) & all_finite(F.col("features"))
         inferred = first.where(looks_valid).groupBy("dataset_id").agg(
@@ -102,7 +96,6 @@ class WeightedStreamJob:
             "dataset_id", (F.col("next_id") + F.coalesce("added", F.lit(0))).alias("next_id"), "dim"
         )
         advance_chain(spark, self.work_dir, self.datasets, points, new_state, last, batch_id)
-        V.write_version(first.select("point_id"), self.path("seen"), batch_id)
         V.write_version(new_state, self.path("feeds"), batch_id)
 
     def points(self) -> DataFrame:

@@ -124,3 +124,15 @@ def test_stream_chain_equals_batch_chain(spark, feed):
     assert got.keys() == exp.keys()
     for k in got:
         assert np.allclose(got[k][0], exp[k][0]) and abs(got[k][1] - exp[k][1]) < 1e-9
+
+
+def test_seen_line_intervals():
+    from carrykm.streaming.first_arrival import _contained, merge_intervals
+
+    lo, hi = merge_intervals(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.array([5, 1, 2, 3, 9, 10]))
+    assert lo.tolist() == [1, 5, 9] and hi.tolist() == [3, 5, 10]
+    lo, hi = merge_intervals(lo, hi, np.array([4, 6, 8]))
+    assert lo.tolist() == [1, 8] and hi.tolist() == [6, 10]
+    assert _contained(np.array([1, 7]), np.array([3, 9]), np.array([0, 1, 3, 4, 7, 10])).tolist() == [
+        False, True, True, False, True, False,
+    ]
