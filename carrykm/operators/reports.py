@@ -67,16 +67,21 @@ def with_margins(assigned: DataFrame, keys: Sequence[str], k_col: str = "k", bro
     keys = list(keys)
     mins = assigned.groupBy(*keys, "prediction").agg(F.min("dist").alias("min_dist"))
     withmin = assigned.join(F.broadcast(mins) if broadcast else mins, keys + ["prediction"])
-
-    def margin(j):
-        cj = F.get(F.filter("centres", lambda c: c["prediction"] == j), 0)
-        return (
-            F.when(j == F.col("prediction"), F.lit(0.0))
-            .when(cj.isNull(), F.lit(None).cast("double"))
-            .otherwise(euclidean(F.col("features"), cj["features"]) - F.col("min_dist"))
+    # Each row's distance to every centre is computed once, keyed by centre
+    # number, and laid over the k slots (in slot order) by a hash-based map
+    # merge, so a row costs O(k * dim) rather than a search per slot.
+    slots = F.sequence(F.lit(0), F.col(k_col) - 1)
+    empty = F.map_from_arrays(slots, F.array_repeat(F.lit(None).cast("double"), F.col(k_col)))
+    by_centre = F.map_from_arrays(
+        F.transform("centres", lambda c: c["prediction"]),
+        F.transform("centres", lambda c: euclidean(F.col("features"), c["features"]) - F.col("min_dist")),
+    )
+    margins = F.map_values(
+        F.map_zip_with(
+            empty, by_centre, lambda j, _, m: F.when(j == F.col("prediction"), F.lit(0.0)).otherwise(m)
         )
-
-    return withmin.withColumn("margins", F.transform(F.sequence(F.lit(0), F.col(k_col) - 1), margin))
+    )
+    return withmin.withColumn("margins", margins)
 
 
 def silhouette(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from carrykm.operators.windows import uniform_window
 from carrykm.plans import lines as line_jobs
 from carrykm.sinks import writers
 from carrykm.sources import tables
-from carrykm.session import materialize
+from carrykm.session import materialize, scratch_path
 
 
 def chain_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,8 +42,16 @@ def _feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deterministic_chain(spark: SparkSession, tables_dir: str, pts: DataFrame | None = None) -> DataFrame:
+    """All window summaries of the deterministic chain, written once.
+
+    The reports read the summaries in several branches (carried rows, centre
+    sets, cluster minima); writing them (at most k rows per window) under
+    the checkpoint folder runs the chain once instead of once per branch.
+    """
     pts = pts if pts is not None else chain_points(spark, tables_dir)
-    return run_chain(spark, pts, _feeds(spark, tables_dir), RULE_FIRST)
+    return run_chain(
+        spark, pts, _feeds(spark, tables_dir), RULE_FIRST, output_dir=scratch_path(spark, "chain-summaries")
+    )
 
 
 def incremental_kmeans_per_dataset(
@@ -230,10 +238,12 @@ def incremental_kmeans_from_lines(
     (CSV, vectors as text) and the plot layers.
     """
     pts = chain_points(spark, tables_dir)
-    summaries = run_chain(spark, pts, _feeds(spark, tables_dir), RULE_PARALLEL, seed=seed)
     if output_dir is None:
-        return summaries
-    summaries = materialize(summaries, "summaries")
+        return run_chain(spark, pts, _feeds(spark, tables_dir), RULE_PARALLEL, seed=seed)
+    summaries = run_chain(
+        spark, pts, _feeds(spark, tables_dir), RULE_PARALLEL, seed=seed,
+        output_dir=scratch_path(spark, "chain-summaries"),
+    )
     keys = ["dataset_id", "window_id"]
     writers.write_partitioned(merged_inputs(pts, summaries), f"{output_dir}/inputs", keys)
     writers.write_partitioned(summaries, f"{output_dir}/summaries", keys)

@@ -161,3 +161,24 @@ def test_chain_reports_run(spark, small, name):
     df = getattr(chain, name)(spark, small)
     assert df.count() >= 0
     pd.DataFrame(df.collect())
+
+
+def test_window_report_margins(spark, small):
+    rep = chain.window_distance_reports(spark, small).toPandas()
+    sums = chain.incremental_kmeans_per_dataset(spark, small).toPandas()
+    ks = spark.read.parquet(f"{small}/datasets.parquet").toPandas().set_index("dataset_id").k
+    centres = {(r.dataset_id, r.window_id, r.prediction): np.asarray(r.features) for r in sums.itertuples()}
+    mins = rep.groupby(["dataset_id", "window_id", "prediction"]).dist.min()
+    assert len(rep) > 0
+    for r in rep.itertuples():
+        assert math.isclose(r.min_dist, mins[(r.dataset_id, r.window_id, r.prediction)], abs_tol=1e-9)
+        assert len(r.margins) == ks[r.dataset_id]
+        for j, m in enumerate(r.margins):
+            c = centres.get((r.dataset_id, r.window_id, j))
+            if j == r.prediction:
+                assert m == 0
+            elif c is None:
+                assert m is None or (isinstance(m, float) and math.isnan(m))
+            else:
+                want = float(np.sqrt(((np.asarray(r.features) - c) ** 2).sum())) - r.min_dist
+                assert math.isclose(m, want, rel_tol=1e-9, abs_tol=1e-7)
