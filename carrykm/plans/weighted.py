@@ -220,9 +220,9 @@ def kmeans_parallel_init(spark: SparkSession, tables_dir: str, seed: int = 42) -
 
 
 def _fit(spark: SparkSession, pts: DataFrame, k_col: str, k_max: int, seed: int) -> DataFrame:
-    seeds = parallel_init(spark, pts, k_col, k_max, 3, seed)
+    seeds = materialize(parallel_init(spark, pts, k_col, k_max, 3, seed), "seeds")
     plain = pts.select("dataset_id", "features", "weight")
-    moved = move_centres(plain, seeds, ["dataset_id"], True)
+    moved = materialize(move_centres(plain, seeds, ["dataset_id"], True), "moved-centres")
     return assigned_weights(plain, moved, ["dataset_id"], True)
 
 
