@@ -113,6 +113,60 @@ def distance_report_latest_centers(
     return report
 
 
+def attach_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean weighted point with its nearest latest centre and that
+    centre's weight; the point's own weight is ``input_weight``."""
+    return assignments(spark, tables_dir).select(
+        "dataset_id", "point_id", "features", F.col("weight").alias("input_weight"), "prediction",
+        "center", F.col("centre_weight").alias("weight"),
+    )
+
+
+def with_center_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean weighted point with its own centre and the Euclidean
+    distance to it (unsquared, unweighted)."""
+    return assignments(spark, tables_dir).select("dataset_id", "point_id", "features", "prediction", "center", "dist")
+
+
+def _cluster_minima(assigned: DataFrame) -> DataFrame:
+    return assigned.groupBy("dataset_id", "prediction").agg(F.min("dist").alias("min_dist"))
+
+
+def cluster_min_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per latest centre with points: the smallest member-to-centre distance."""
+    return _cluster_minima(assignments(spark, tables_dir))
+
+
+def attach_min_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean weighted point with its distance and its cluster's smallest
+    distance. The minima (at most k per feed) are broadcast back."""
+    assigned = assignments(spark, tables_dir, reused=True)
+    return assigned.join(F.broadcast(_cluster_minima(assigned)), ["dataset_id", "prediction"]).select(
+        "dataset_id", "point_id", "prediction", "dist", "min_dist"
+    )
+
+
+def center_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean weighted point's margins to the k centres of its feed: 0 for
+    its own centre, else the distance to centre j minus its own cluster's
+    smallest distance; NULL where the feed has no centre j."""
+    assigned = assignments(spark, tables_dir, reused=True).join(
+        F.broadcast(_latest_sets(spark, tables_dir)), "dataset_id"
+    )
+    return reports.with_margins(assigned, ["dataset_id"], "k", broadcast=True).select(
+        "dataset_id", "point_id", "prediction", "margins"
+    )
+
+
+def distinct_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, the latest centres that have at least one point, one row per
+    centre number (the centre list a wide report is built from)."""
+    used = assignments(spark, tables_dir).select("dataset_id", "prediction").distinct()
+    return latest_centres(spark, tables_dir).join(used, ["dataset_id", "prediction"], "left_semi").select(
+        "dataset_id", "prediction", F.col("features").alias("center")
+    )
+
+
 def _per_centre(spark: SparkSession, tables_dir: str, stats: DataFrame, fill: dict) -> DataFrame:
     centres = latest_centres(spark, tables_dir).select("dataset_id", "prediction")
     return centres.join(stats, ["dataset_id", "prediction"], "left").fillna(fill)

@@ -106,3 +106,33 @@ SELECT c.run_id, c.dataset_id, c.batch_id, c.prediction,
 FROM snaps c JOIN pairs p USING (run_id, batch_id)
 JOIN snaps o ON o.run_id = c.run_id AND o.batch_id = p.prev AND o.prediction = c.prediction
 """
+
+# Report steps: centres attached to points, distances, cluster minima.
+ATTACH_CENTERS_SQL = LATEST_PRELUDE + """
+SELECT a.dataset_id, a.point_id, p.features, a.weight AS input_weight, a.prediction,
+  l.features AS center, l.weight
+FROM assigned a JOIN clean p USING (dataset_id, point_id) JOIN latest l USING (dataset_id, prediction)
+"""
+
+WITH_CENTER_DISTANCE_SQL = LATEST_PRELUDE + """
+SELECT a.dataset_id, a.point_id, p.features, a.prediction, l.features AS center, a.dist
+FROM assigned a JOIN clean p USING (dataset_id, point_id) JOIN latest l USING (dataset_id, prediction)
+"""
+
+CLUSTER_MIN_DISTANCE_SQL = LATEST_PRELUDE + """
+SELECT dataset_id, prediction, min(dist) AS min_dist FROM assigned GROUP BY dataset_id, prediction
+"""
+
+ATTACH_MIN_DISTANCE_SQL = LATEST_PRELUDE + """
+SELECT a.dataset_id, a.point_id, a.prediction, a.dist, m.min_dist
+FROM assigned a
+JOIN (SELECT dataset_id, prediction, min(dist) AS min_dist FROM assigned GROUP BY dataset_id, prediction) m
+  USING (dataset_id, prediction)
+"""
+
+DISTINCT_CENTERS_SQL = LATEST_PRELUDE + """
+SELECT l.dataset_id, l.prediction, l.features AS center
+FROM latest l WHERE EXISTS (
+  SELECT 1 FROM assigned a WHERE a.dataset_id = l.dataset_id AND a.prediction = l.prediction
+)
+"""

@@ -3,6 +3,11 @@
 Tables are Parquet laid out by feed (and window where it helps pruning), with
 dynamic partition overwrite: a rerun replaces only the partitions it writes.
 Text exports are CSV with vectors rendered as JSON arrays, which CSV can hold.
+
+Rows are clustered by the partition columns with a ``rebalance`` hint rather
+than ``repartition``: adaptive execution then splits a partition that holds a
+hot feed over several tasks (several files) and merges small ones, so no
+feed, however large, is written by a single task.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
     """Write ``df`` under ``path`` partitioned by ``partition_cols``, replacing
     only the partitions present in ``df``."""
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -42,7 +47,7 @@ def write_csv_report(df: DataFrame, path: str, partition_cols: Sequence[str]) ->
     """Write a report as CSV with a header, vectors as ``[x,y,...]`` text."""
     (
         text_safe(df)
-        .repartition(*partition_cols)
+        .hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)

@@ -6,6 +6,9 @@ start of its block from ``_metadata``, plus a scan-order id; lines are then
 numbered 1, 2, 3, ... per file by block offsets (see
 ``carrykm.operators.numbering``). The scan-order id is not stable across
 recomputation, so the scan is materialized before numbering.
+
+Lines end at ``\n`` only: a carriage return before it stays in the value,
+byte for byte, as a point line keeps it (the tokenizer strips it).
 """
 
 from __future__ import annotations
@@ -17,13 +20,15 @@ from carrykm.operators.numbering import gapless_ids
 from carrykm.session import materialize
 
 
-def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_point_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """Lines of every text file under ``path``: file_path, line_no (from 1), value.
 
     The schema is fixed to one string column, as for any point feed.
     """
     scanned = materialize(
         spark.read.schema("value string")
+        .option("lineSep", line_sep)
+        .option("recursiveFileLookup", "true")
         .text(path)
         .select(
             "value",

@@ -36,6 +36,11 @@ CASES = [
     (latest, latest_sql, "point_center_distances", ["point_id", "prediction"]),
     (latest, latest_sql, "farthest_points_per_cluster", ["dataset_id", "prediction", "rank"]),
     (latest, latest_sql, "cluster_cost", ["dataset_id"]),
+    (latest, latest_sql, "attach_centers", ["point_id"]),
+    (latest, latest_sql, "with_center_distance", ["point_id"]),
+    (latest, latest_sql, "cluster_min_distance", ["dataset_id", "prediction"]),
+    (latest, latest_sql, "attach_min_distance", ["point_id"]),
+    (latest, latest_sql, "distinct_centers", ["dataset_id", "prediction"]),
 ]
 
 

@@ -77,6 +77,20 @@ def test_distance_report_margins(spark, odd):
                 assert math.isclose(m, want, rel_tol=1e-9, abs_tol=1e-7) and m >= -1e-9
 
 
+def test_center_margins_equal_report_margins(spark, odd):
+    got = latest.center_margins(spark, odd).toPandas().set_index("point_id")
+    rep = latest.distance_report_latest_centers(spark, odd).toPandas().set_index("point_id")
+    assert sorted(got.index) == sorted(rep.index)
+    for pid, r in rep.iterrows():
+        g = got.loc[pid]
+        assert g.prediction == r.prediction and len(g.margins) == len(r.margins)
+        for a, b in zip(g.margins, r.margins):
+            if b is None or (isinstance(b, float) and math.isnan(b)):
+                assert a is None or (isinstance(a, float) and math.isnan(a))
+            else:
+                assert math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+
+
 def test_feature_stats_and_quantiles(spark, small):
     asg = latest.assignments(spark, small).select("dataset_id", "prediction", "features", "weight", "dist").toPandas()
     stats = {(r.dataset_id, r.prediction): r for r in latest.cluster_feature_stats(spark, small).collect()}
