@@ -9,10 +9,10 @@ feeds at once and from keeping each unit of work bounded:
   Pandas UDF over (feed, block) cogrouped with the feed's carried summary;
 * inside a group the windows are summarized in order, carrying the summary
   from window to window; only the last summary of the block leaves the job;
-* the carried state between jobs is at most k rows per feed, kept on the
-  driver and handed to the next job as a small DataFrame. Block outputs are
-  written to a folder under the shared checkpoint folder, so the lineage of
-  a long chain never grows.
+* the carried state between jobs is at most k rows per feed, written after
+  each block as a small table under the shared checkpoint folder and read by
+  the next job; it never passes through the driver. Block outputs are
+  written there too, so the lineage of a long chain never grows.
 
 When every feed fits in one block (the usual case) there is exactly one job.
 """
@@ -157,19 +157,19 @@ def run_chain(
     staged_points = scratch_path(spark, "chain-points")
     blocked.write.partitionBy("block").parquet(staged_points)
     out_dir = output_dir or scratch_path(spark, "chain-summaries")
-    state_rows = [tuple(r) for r in state.collect()]
+    state_dir = scratch_path(spark, "chain-state")
+    state.write.parquet(f"{state_dir}/0")
     for b in range(last_block + 1):
         block_points = spark.read.parquet(staged_points).where(F.col("block") == b).drop("block")
-        carried = spark.createDataFrame(state_rows, SUMMARY_SCHEMA)
+        carried = spark.read.parquet(f"{state_dir}/{b}")
         block_dir = f"{out_dir}/block={b}"
         one_block(block_points, carried).write.mode("overwrite").parquet(block_dir)
         written = spark.read.parquet(block_dir)
         last = written.groupBy("dataset_id").agg(F.max("window_id").alias("window_id"))
-        latest: dict[int, list[tuple]] = {}
-        for r in written.join(last, ["dataset_id", "window_id"]).collect():
-            latest.setdefault(r["dataset_id"], []).append(tuple(r[c] for c in SUMMARY_SCHEMA.fieldNames()))
-        state_rows = [row for row in state_rows if row[0] not in latest]
-        state_rows += [row for rows in latest.values() for row in rows]
+        latest = written.join(last, ["dataset_id", "window_id"]).select(*SUMMARY_SCHEMA.fieldNames())
+        # Feeds that ran in this block carry their last window; the others keep their state.
+        kept = carried.join(latest.select("dataset_id").distinct(), "dataset_id", "left_anti")
+        kept.unionByName(latest).write.parquet(f"{state_dir}/{b + 1}")
     return spark.read.parquet(out_dir).select(*SUMMARY_SCHEMA.fieldNames())
 
 

@@ -16,6 +16,7 @@ from carrykm.functions.vectors import all_finite, nearest
 from carrykm.operators import reports
 from carrykm.operators.chain import RULE_FIRST, RULE_PARALLEL, run_chain
 from carrykm.operators.numbering import gapless_ids
+from carrykm.operators.vector_stats import feature_summary
 from carrykm.operators.windows import uniform_window
 from carrykm.plans import lines as line_jobs
 from carrykm.sinks import writers
@@ -165,6 +166,22 @@ def window_silhouette_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def window_feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window and centre of the deterministic chain: rows, total weight and
+    the weighted mean, minimum and maximum of each coordinate of the window's
+    merged input (its points and the carried centres) assigned to that centre.
+
+    Windows hold at most ``window_size`` points, so no group is larger than a
+    window; the per-coordinate sums are partially combined before the shuffle.
+    """
+    keys = ["dataset_id", "window_id"]
+    pts = chain_points(spark, tables_dir)
+    summaries = deterministic_chain(spark, tables_dir, pts)
+    merged = merged_inputs(pts, summaries).withColumnRenamed("input_weight", "weight")
+    assigned = reports.assign(merged, reports.centre_sets(summaries, keys), keys)
+    return feature_summary(assigned, keys + ["prediction"])
+
+
 def center_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per centre of window n >= 2: the nearest centre of window n-1, how far
     apart they are and how the weight changed."""

@@ -15,7 +15,7 @@ from carrykm.functions.vectors import euclidean
 from carrykm.operators import reports
 from carrykm.operators import snapshots as S
 from carrykm.operators.chain import RULE_FIRST, run_chain
-from carrykm.operators.vector_stats import coordinate_stats
+from carrykm.operators.vector_stats import feature_summary
 from carrykm.plans import lines as line_jobs
 from carrykm.plans import weighted as weighted_jobs
 from carrykm.session import materialize
@@ -265,20 +265,7 @@ def cluster_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per latest centre with points: weighted mean, minimum and maximum of
     each coordinate of its assigned points."""
-    assigned = assignments(spark, tables_dir, reused=True)
-    keys = ["dataset_id", "prediction"]
-    totals = assigned.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("points"), F.sum("weight").alias("total_weight")
-    )
-    coords = coordinate_stats(assigned, keys)
-    return totals.join(coords, keys).select(
-        *keys, "points", "total_weight",
-        F.transform(
-            "wsum", lambda s: F.when(F.col("total_weight") > 0, s / F.col("total_weight"))
-        ).alias("mean_coords"),
-        F.col("cmin").alias("min_coords"),
-        F.col("cmax").alias("max_coords"),
-    )
+    return feature_summary(assignments(spark, tables_dir, reused=True), ["dataset_id", "prediction"])
 
 
 def approx_dist_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

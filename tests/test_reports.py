@@ -196,3 +196,29 @@ def test_window_report_margins(spark, small):
             else:
                 want = float(np.sqrt(((np.asarray(r.features) - c) ** 2).sum())) - r.min_dist
                 assert math.isclose(m, want, rel_tol=1e-9, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_window_feature_stats_match_report_rows(spark, which, request):
+    d = request.getfixturevalue(which)
+    rep = chain.window_distance_reports(spark, d).select(
+        "dataset_id", "window_id", "prediction", "features", "input_weight"
+    ).toPandas()
+    got = {
+        (r.dataset_id, r.window_id, r.prediction): r
+        for r in chain.window_feature_stats(spark, d).collect()
+    }
+    groups = rep.groupby(["dataset_id", "window_id", "prediction"])
+    assert set(got) == set(groups.groups)
+    for key, g in groups:
+        r = got[key]
+        x = np.stack(g.features.to_numpy())
+        w = g.input_weight.to_numpy()
+        assert r.points == len(g) and math.isclose(r.total_weight, w.sum(), rel_tol=1e-12)
+        assert np.array_equal(r.min_coords, x.min(axis=0)) and np.array_equal(r.max_coords, x.max(axis=0))
+        if w.sum() > 0:
+            mean = (x * w[:, None]).sum(axis=0) / w.sum()
+            assert np.allclose(r.mean_coords, mean, rtol=1e-9, atol=1e-9)
+            assert all(lo - 1e-9 <= m <= hi + 1e-9 for lo, m, hi in zip(r.min_coords, r.mean_coords, r.max_coords))
+        else:
+            assert all(m is None for m in r.mean_coords)

@@ -150,3 +150,21 @@ def test_original_job_chain_laws(spark, small, tmp_path):
     assert sums.join(k, "dataset_id").where(F.col("n") > F.col("k")).count() == 0
     for part in ("inputs", "summaries", "reports", "plots"):
         assert (tmp_path / "job" / part).exists()
+
+
+def test_chain_in_many_blocks_equals_one_block(spark, odd):
+    """Cutting feeds into blocks of a few windows, with the carried state
+    passed between block jobs, gives the same summaries as one job."""
+    from carrykm.operators.chain import RULE_FIRST, run_chain
+    from carrykm.sources import tables
+
+    pts = chain.chain_points(spark, odd)
+    feeds = tables.datasets(spark, odd).select("dataset_id", "k", "window_size")
+    key = ["dataset_id", "window_id", "prediction"]
+    one = run_chain(spark, pts, feeds, RULE_FIRST).toPandas().sort_values(key).reset_index(drop=True)
+    many = run_chain(spark, pts, feeds, RULE_FIRST, max_block_points=2_000).toPandas()
+    many = many.sort_values(key).reset_index(drop=True)
+    assert len(one) == len(many) > 0
+    assert (one[key].to_numpy() == many[key].to_numpy()).all()
+    assert all(list(a) == list(b) for a, b in zip(one.features, many.features))
+    assert (one.weight.to_numpy() == many.weight.to_numpy()).all()
