@@ -10,9 +10,10 @@ Distributed part (DataFrame operations over all points):
 * candidates are weighted by the total weight of the points nearest to them.
 
 Local part (one small group per feed, in a grouped Pandas UDF): weighted
-k-means++ picks k of the weighted candidates. The candidates of a round are
-a few times k rows per feed; they are collected between rounds so the plan
-does not grow with the rounds.
+k-means++ picks k of the weighted candidates. The candidates a round adds
+(about 2k rows per feed) are written as a small table and broadcast to the
+next round, so the plan does not grow with the rounds and no candidate
+passes through the driver.
 
 When sampling gives fewer than ``min(k, distinct positive-weight vectors)``
 candidates, the first distinct vectors in seeded-hash order fill the gap, so
@@ -40,9 +41,6 @@ SEED_SCHEMA = StructType(
     ]
 )
 
-_CAND_SCHEMA = "dataset_id long, features array<double>"
-
-
 def _unit_hash(*cols) -> F.Column:
     """A seeded hash mapped to [0, 1)."""
     h = F.xxhash64(*cols)
@@ -50,9 +48,11 @@ def _unit_hash(*cols) -> F.Column:
 
 
 def _candidate_sets(cands: DataFrame) -> DataFrame:
+    """One array of candidates per feed, sorted so that a point equally near
+    two candidates picks the same one however the rows arrived."""
     return cands.groupBy("dataset_id").agg(
-        F.collect_list(
-            F.struct(F.lit(0).alias("prediction"), F.col("features").alias("features"))
+        F.array_sort(
+            F.collect_list(F.struct(F.lit(0).alias("prediction"), F.col("features").alias("features")))
         ).alias("centres")
     )
 
@@ -84,6 +84,9 @@ def _local_pick(seed: int, k_values: tuple[int, ...] | None = None):
             return pd.DataFrame(columns=cols)
         src = cands if len(cands) else backups
         dataset_id = int(src["dataset_id"].iloc[0])
+        # Candidates arrive in shuffle order; sort them so the seeded picks do not depend on it.
+        order = sorted(range(len(cands)), key=lambda i: tuple(cands["features"].iloc[i]))
+        cands = cands.iloc[order]
         backups = backups.sort_values("prediction")
         xb = np.stack([np.asarray(v, dtype=float) for v in backups["features"]]) if len(backups) else None
         out = []
@@ -117,10 +120,10 @@ def parallel_candidates(
     start = pos.groupBy("dataset_id").agg(
         F.min_by("features", _unit_hash(F.lit(seed), F.lit(-1), "point_id")).alias("features")
     )
-    new_rows = [tuple(r) for r in start.collect()]
+    added = materialize(start, "kmeans-parallel-candidates")
     state = pos.withColumn("cost", F.lit(float("inf"))).withColumn("near", F.lit(None).cast("array<double>"))
     for step in range(steps + 1):
-        sets = _candidate_sets(spark.createDataFrame(new_rows, _CAND_SCHEMA))
+        sets = _candidate_sets(added)
         found = nearest(F.col("features"), F.col("centres"))
         closer = F.coalesce(found["d2"] < F.col("cost"), F.lit(False))
         state = materialize(
@@ -134,18 +137,17 @@ def parallel_candidates(
         if step == steps:
             break
         totals = state.groupBy("dataset_id").agg(F.sum(F.col("weight") * F.col("cost")).alias("total"))
-        new_rows = [
-            tuple(r)
-            for r in state.join(F.broadcast(totals), "dataset_id")
+        added = materialize(
+            state.join(F.broadcast(totals), "dataset_id")
             .where(F.col("total") > 0)
             .where(
                 _unit_hash(F.lit(seed), F.lit(step), "point_id")
                 < F.lit(2.0) * F.col("k") * F.col("weight") * F.col("cost") / F.col("total")
             )
-            .select("dataset_id", "features")
-            .collect()
-        ]
-        if not new_rows:
+            .select("dataset_id", "features"),
+            "kmeans-parallel-candidates",
+        )
+        if added.isEmpty():
             break
     weighted = state.groupBy("dataset_id", F.col("near").alias("features")).agg(
         F.sum("weight").alias("cweight"), F.first("k").alias("k")

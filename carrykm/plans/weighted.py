@@ -7,10 +7,10 @@ summary rule; per-window work uses bounded groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carrykm.functions.vectors import nearest, normalized
+from carrykm.functions.vectors import euclidean, nearest, normalized
 from carrykm.operators import weighted as W
 from carrykm.operators.chain import RULE_FIRST, run_chain, summarize_groups
 from carrykm.operators.kmeans_parallel import parallel_init, parallel_init_each_k
@@ -178,38 +178,43 @@ def converged_weighted_kmeans(
     """Weighted Lloyd rounds from the first k distinct vectors until no centre
     moves more than ``tol`` (or ``max_rounds``), then a final assignment.
 
-    Each round is one distributed assign-and-move over all feeds still moving;
-    only the centres (k per feed) come back to the driver between rounds.
+    Each round is one distributed assign-and-move over the feeds still moving.
+    The centres (k per feed), each feed's round count and whether it still
+    moves are a small table written under the checkpoint folder after every
+    round; the driver only asks whether any feed still moves.
     """
     pts = materialize(clean(spark, tables_dir).select("dataset_id", "id", "features", "weight", "k"), "clean-points")
+    plain = pts.select("dataset_id", "features", "weight")
     seeds = first_distinct_seeds(pts, ["dataset_id"], ["id"], "k", max_k(spark, tables_dir))
-    schema = "dataset_id long, prediction int, features array<double>"
-    centres = {(r["dataset_id"], r["prediction"]): list(r["features"]) for r in seeds.collect()}
-    active = {d for d, _ in centres}
-    rounds: dict[int, int] = {d: 0 for d in active}
+    state = materialize(
+        seeds.select(
+            "dataset_id", "prediction", "features", F.lit(0).alias("rounds"), F.lit(True).alias("moving")
+        ),
+        "converging-centres",
+    )
     for _ in range(max_rounds):
-        if not active:
+        live = state.where("moving")
+        if live.isEmpty():
             break
-        current = spark.createDataFrame(
-            [(d, p, f) for (d, p), f in centres.items() if d in active], schema
+        feeds = live.select("dataset_id").distinct()
+        moved = move_centres(
+            plain.join(F.broadcast(feeds), "dataset_id"),
+            live.select("dataset_id", "prediction", "features"),
+            ["dataset_id"],
+            True,
+        ).withColumnRenamed("features", "__new")
+        stepped = live.join(moved, ["dataset_id", "prediction"]).withColumn(
+            "__shift", euclidean(F.col("features"), F.col("__new"))
+        )
+        still = F.max("__shift").over(Window.partitionBy("dataset_id")) > F.lit(tol)
+        stepped = stepped.select(
+            "dataset_id", "prediction", F.col("__new").alias("features"),
+            (F.col("rounds") + 1).alias("rounds"), still.alias("moving"),
         )
-        live = pts.join(F.broadcast(spark.createDataFrame([(d,) for d in active], "dataset_id long")), "dataset_id")
-        moved = move_centres(live.select("dataset_id", "features", "weight"), current, ["dataset_id"], True)
-        shifts: dict[int, float] = {}
-        for r in moved.collect():
-            key = (r["dataset_id"], r["prediction"])
-            old = centres[key]
-            new = list(r["features"])
-            shift = sum((a - b) ** 2 for a, b in zip(old, new)) ** 0.5
-            shifts[r["dataset_id"]] = max(shifts.get(r["dataset_id"], 0.0), shift)
-            centres[key] = new
-        for d in list(active):
-            rounds[d] += 1
-            if shifts.get(d, 0.0) <= tol:
-                active.discard(d)
-    final = spark.createDataFrame([(d, p, f) for (d, p), f in centres.items()], schema)
-    out = assigned_weights(pts.select("dataset_id", "features", "weight"), final, ["dataset_id"], True)
-    done = spark.createDataFrame([(d, n) for d, n in rounds.items()], "dataset_id long, rounds int")
+        state = materialize(state.where(~F.col("moving")).unionByName(stepped), "converging-centres")
+    final = state.select("dataset_id", "prediction", "features")
+    out = assigned_weights(plain, final, ["dataset_id"], True)
+    done = state.groupBy("dataset_id").agg(F.max("rounds").alias("rounds"))
     return out.join(F.broadcast(done), "dataset_id")
 
 

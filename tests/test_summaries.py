@@ -168,3 +168,37 @@ def test_chain_in_many_blocks_equals_one_block(spark, odd):
     assert (one[key].to_numpy() == many[key].to_numpy()).all()
     assert all(list(a) == list(b) for a, b in zip(one.features, many.features))
     assert (one.weight.to_numpy() == many.weight.to_numpy()).all()
+
+
+def test_converged_kmeans_matches_numpy(spark, odd, clean_pd):
+    want, want_rounds = {}, {}
+    for f, g in clean_pd.groupby("dataset_id"):
+        g = g.sort_values("id")
+        x = np.stack(g.features.map(np.asarray))
+        w = g.weight.to_numpy()
+        seeds = x[kernels.first_distinct(x, int(g.k.iloc[0]))]
+        centres, rounds = kernels.lloyd_until_stable(x, w, seeds, 1e-4, 20)
+        c, wt, p = kernels._kept(centres, kernels.final_weights(x, w, centres))
+        for cc, ww, pp in zip(c, wt, p):
+            want[(f, int(pp))] = (cc, ww)
+        want_rounds[f] = rounds
+    out = weighted.converged_weighted_kmeans(spark, odd)
+    _same(_by_key(out, ["dataset_id", "prediction"]), want)
+    got_rounds = {r.dataset_id: r.rounds for r in out.select("dataset_id", "rounds").distinct().collect()}
+    assert got_rounds == want_rounds
+
+
+def test_parallel_seeds_do_not_depend_on_partitioning(spark, odd):
+    def seeds():
+        return sorted(
+            (r.dataset_id, r.prediction, tuple(r.features)) for r in weighted.kmeans_parallel_init(spark, odd).collect()
+        )
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    first = seeds()
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        second = seeds()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(first) > 0 and first == second
