@@ -202,3 +202,27 @@ def test_parallel_seeds_do_not_depend_on_partitioning(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(first) > 0 and first == second
+
+
+def _legacy_windows(pd_):
+    out = pd_.copy()
+    out["window_id"] = np.where(out.id <= out.window_size, 1, np.ceil(out.id / out.window_size)).astype(int)
+    return out
+
+
+def test_independent_and_merged_window_summaries_match_numpy(spark, odd, clean_pd):
+    windows = _legacy_windows(clean_pd)
+    ind = _summaries(windows.groupby(["dataset_id", "window_id"]))
+    _same(_by_key(weighted.independent_window_summaries(spark, odd), ["dataset_id", "window_id", "prediction"]), ind)
+
+    merged = {}
+    k_of = clean_pd.groupby("dataset_id").k.first()
+    for f in sorted({key[0] for key in ind}):
+        rows = sorted((key[1], key[2], c, w) for key, (c, w) in ind.items() if key[0] == f)
+        x = np.stack([r[2] for r in rows])
+        w = np.array([r[3] for r in rows])
+        c, wt, p = kernels.summarize_first(x, w, int(k_of[f]))
+        for cc, ww, pp in zip(c, wt, p):
+            merged[(f, int(pp))] = (cc, ww)
+        assert abs(wt.sum() - windows[windows.dataset_id == f].weight.sum()) < 1e-6
+    _same(_by_key(weighted.merged_window_summaries(spark, odd), ["dataset_id", "prediction"]), merged)
