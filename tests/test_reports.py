@@ -222,3 +222,40 @@ def test_window_feature_stats_match_report_rows(spark, which, request):
             assert all(lo - 1e-9 <= m <= hi + 1e-9 for lo, m, hi in zip(r.min_coords, r.mean_coords, r.max_coords))
         else:
             assert all(m is None for m in r.mean_coords)
+
+
+def test_window_silhouette_trend_matches_brute_force(spark, small):
+    rep = chain.window_distance_reports(spark, small).toPandas()
+    got = {(r.dataset_id, r.window_id): r for r in chain.window_silhouette_trend(spark, small).collect()}
+    groups = rep.groupby(["dataset_id", "window_id"])
+    assert set(got) == set(groups.groups)
+    for key, g in groups:
+        n, want = brute_silhouette(
+            np.stack(g.features.map(np.asarray)), g.input_weight.to_numpy(), g.prediction.to_numpy()
+        )
+        assert got[key].clusters == n
+        if want is None:
+            assert got[key].silhouette is None
+        else:
+            assert math.isclose(got[key].silhouette, want, rel_tol=1e-7, abs_tol=1e-9)
+
+
+def test_center_drift_matches_brute_force(spark, small):
+    summ = chain.incremental_kmeans_per_dataset(spark, small).toPandas()
+    got = {(r.dataset_id, r.window_id, r.prediction): r for r in chain.center_drift(spark, small).collect()}
+    want = {}
+    for (f, n), g in summ.groupby(["dataset_id", "window_id"]):
+        prev = summ[(summ.dataset_id == f) & (summ.window_id == n - 1)].sort_values("prediction")
+        if n < 2 or prev.empty:
+            continue
+        pc = np.stack(prev.features.map(np.asarray))
+        for r in g.itertuples():
+            d = np.sqrt(((pc - np.asarray(r.features)) ** 2).sum(axis=1))
+            j = int(np.argmin(d))
+            want[(f, n, r.prediction)] = (int(prev.prediction.iloc[j]), d[j], r.weight - prev.weight.iloc[j])
+    assert set(got) == set(want) and len(want) > 0
+    for key, (m, shift, dw) in want.items():
+        r = got[key]
+        assert r.matched_prediction == m
+        assert math.isclose(r.shift, shift, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r.weight_change, dw, rel_tol=1e-9, abs_tol=1e-9)
