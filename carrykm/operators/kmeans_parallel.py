@@ -120,7 +120,7 @@ def parallel_candidates(
     start = pos.groupBy("dataset_id").agg(
         F.min_by("features", _unit_hash(F.lit(seed), F.lit(-1), "point_id")).alias("features")
     )
-    added = materialize(start, "kmeans-parallel-candidates")
+    added = materialize(start, "kmeans-parallel-candidates", spread=False)
     state = pos.withColumn("cost", F.lit(float("inf"))).withColumn("near", F.lit(None).cast("array<double>"))
     for step in range(steps + 1):
         sets = _candidate_sets(added)
@@ -146,6 +146,7 @@ def parallel_candidates(
             )
             .select("dataset_id", "features"),
             "kmeans-parallel-candidates",
+            spread=False,
         )
         if added.isEmpty():
             break

@@ -191,6 +191,7 @@ def converged_weighted_kmeans(
             "dataset_id", "prediction", "features", F.lit(0).alias("rounds"), F.lit(True).alias("moving")
         ),
         "converging-centres",
+        spread=False,
     )
     for _ in range(max_rounds):
         live = state.where("moving")
@@ -211,7 +212,7 @@ def converged_weighted_kmeans(
             "dataset_id", "prediction", F.col("__new").alias("features"),
             (F.col("rounds") + 1).alias("rounds"), still.alias("moving"),
         )
-        state = materialize(state.where(~F.col("moving")).unionByName(stepped), "converging-centres")
+        state = materialize(state.where(~F.col("moving")).unionByName(stepped), "converging-centres", spread=False)
     final = state.select("dataset_id", "prediction", "features")
     out = assigned_weights(plain, final, ["dataset_id"], True)
     done = state.groupBy("dataset_id").agg(F.max("rounds").alias("rounds"))
@@ -225,9 +226,9 @@ def kmeans_parallel_init(spark: SparkSession, tables_dir: str, seed: int = 42) -
 
 
 def _fit(spark: SparkSession, pts: DataFrame, k_col: str, k_max: int, seed: int) -> DataFrame:
-    seeds = materialize(parallel_init(spark, pts, k_col, k_max, 3, seed), "seeds")
+    seeds = materialize(parallel_init(spark, pts, k_col, k_max, 3, seed), "seeds", spread=False)
     plain = pts.select("dataset_id", "features", "weight")
-    moved = materialize(move_centres(plain, seeds, ["dataset_id"], True), "moved-centres")
+    moved = materialize(move_centres(plain, seeds, ["dataset_id"], True), "moved-centres", spread=False)
     return assigned_weights(plain, moved, ["dataset_id"], True)
 
 
@@ -255,7 +256,7 @@ def cost_by_k(spark: SparkSession, tables_dir: str, k_values: tuple[int, ...] =
         "dataset_id", "features", "weight",
         F.explode(F.array(*[F.lit(k) for k in k_values])).alias("k"),
     )
-    moved = materialize(move_centres(per_k, seeds, keys, True), "fits")
+    moved = materialize(move_centres(per_k, seeds, keys, True), "fits", spread=False)
     sets = moved.groupBy(*keys).agg(F.collect_list(F.struct("prediction", "features")).alias("centres"))
     return (
         per_k.join(F.broadcast(sets), keys)

@@ -25,20 +25,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf_dir
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", spread: bool = True) -> DataFrame:
     """Write ``df`` once as Parquet in a fresh folder under the shared
     checkpoint folder and read it back.
 
     Used where several branches of one job read the same expensive input: the
     input is computed in one job, later reads get column pruning and filter
-    pushdown, and the job's lineage stops at the written table. A small copy
-    comes back as few files; it is spread over the session's parallelism so
-    the CPU-heavy steps after it do not run in a single task.
+    pushdown, and the job's lineage stops at the written table. A copy of
+    points comes back as few files when it is small; with ``spread`` it is
+    spread over the session's parallelism so the CPU-heavy steps after it do
+    not run in a single task. Tables of centres or candidates (a few rows per
+    feed) pass ``spread=False``: they are broadcast or joined, never scanned
+    by many tasks.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
     out = spark.read.parquet(path)
+    if not spread:
+        return out
     parallelism = spark.sparkContext.defaultParallelism
     if out.rdd.getNumPartitions() < parallelism:
         out = out.repartition(parallelism)
