@@ -59,3 +59,19 @@ def nearest(features: Column, centres: Column) -> Column:
 def weighted_array_mean(exploded_sum: Column, weight_sum: Column) -> Column:
     """Weighted mean of one coordinate given its weighted sum and total weight."""
     return exploded_sum / weight_sum
+
+
+def coordinate_columns(features: str, width: int, prefix: str = "f_") -> list[Column]:
+    """Coordinates ``0 .. width-1`` of a vector as columns ``f_0, f_1, ...``;
+    NULL past the end of a shorter vector."""
+    return [F.get(F.col(features), i).alias(f"{prefix}{i}") for i in range(width)]
+
+
+def assembled(columns: list[str]) -> Column:
+    """Coordinate columns packed, in the given order, into one vector."""
+    return F.array(*[F.col(c).cast("double") for c in columns])
+
+
+def point_weight(weight_col: str | None = None) -> Column:
+    """A point's weight: the caller's column, or 1 for every new point."""
+    return (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("weight")

@@ -54,3 +54,18 @@ def write_csv_report(df: DataFrame, path: str, partition_cols: Sequence[str]) ->
         .partitionBy(*partition_cols)
         .csv(path)
     )
+
+
+def write_csv(df: DataFrame, path: str, partition_cols: Sequence[str]) -> DataFrame:
+    """Write ``df`` (scalar columns only) as CSV with a header, partitioned by
+    ``partition_cols``, and read it back with the same schema and column order."""
+    (
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("header", True)
+        .partitionBy(*partition_cols)
+        .csv(path)
+    )
+    back = df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    return back.select(*df.columns)
