@@ -122,7 +122,7 @@ def distance_reports(spark: SparkSession, tables_dir: str, pts: DataFrame, summa
     sets = reports.centre_sets(summaries, keys)
     k = F.broadcast(_feeds(spark, tables_dir).select("dataset_id", "k"))
     assigned = reports.assign(merged, sets, keys).join(k, "dataset_id")
-    return reports.with_margins(assigned, keys).select(
+    return reports.with_margins(assigned, keys, bounded=True).select(
         "dataset_id", "window_id", "id", "features", "input_weight", "prediction", "center",
         F.col("centre_weight").alias("weight"), "dist", "min_dist", "margins",
     )
