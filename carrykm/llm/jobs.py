@@ -9,12 +9,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrykm.llm.byte_repeats import remove_repeated_bytes
 from carrykm.llm.bpe import decode_documents, encode_documents
 from carrykm.llm.language_id import identify_languages
 from carrykm.llm.packing import pack_documents
 from carrykm.llm.quality_rules import COUNTS, judge_documents
+from carrykm.llm.repeats import text_key
 from carrykm.llm.secret_scan import BASE_RULES, find_secrets
 from carrykm.llm.simhash import group_near_copies
+from carrykm.llm.word_repeats import remove_repeated_words
 from carrykm.sources.tables import read_table
 
 #: The byte-level vocabulary in the folder that TOKENIZER_DIR names.
@@ -72,3 +75,21 @@ def group_corpus_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each text's fingerprint and the group of near copies that it belongs to."""
     found = group_near_copies(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def digest_of_kept(docs: DataFrame, cut: DataFrame, *counts: tuple[str, str]) -> DataFrame:
+    """Each row's counts and a digest of what its text keeps."""
+    digests = cut.select("key", *(F.col(name).alias(alias) for name, alias in counts), F.sha2("kept", 256).alias("kept_sha256"))
+    return docs.select("doc_id", text_key().alias("key")).join(digests, "key").drop("key")
+
+
+def remove_corpus_word_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text keeps when sequences of 35 words that occur twice go."""
+    docs = read_table(spark, tables_dir, "documents")
+    return digest_of_kept(docs, remove_repeated_words(docs), ("n_units", "n_words"), ("n_removed", "n_removed"))
+
+
+def remove_corpus_byte_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text keeps when strings of 400 bytes that occur twice go."""
+    docs = read_table(spark, tables_dir, "documents")
+    return digest_of_kept(docs, remove_repeated_bytes(docs), ("n_units", "n_bytes"), ("n_removed", "n_removed"), ("n_spans", "n_spans"))
