@@ -26,22 +26,47 @@ def split_bytes(data: np.ndarray, offsets: np.ndarray, seed: int) -> tuple[np.nd
     return data.astype(np.uint64) + np.uint64(1 + 256 * seed), offsets, places[:-1], places[1:]
 
 
-def suffix_ranks(symbols: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
+def first_bytes(data: np.ndarray, ends: np.ndarray, count: int = 7) -> np.ndarray:
+    """The ``count`` bytes from each place on as one number; 0 after an end."""
+    places, found = np.arange(len(data)), np.zeros(len(data), np.int64)
+    symbols = np.append(data.astype(np.int64) + 1, np.zeros(count, np.int64))
+    for k in range(count):
+        found = (found << 9) | np.where(places + k < ends, symbols[k:k + len(data)], 0)
+    return found
+
+
+def suffix_ranks(symbols: np.ndarray, ends: np.ndarray, depth: int, size: int = 1) -> np.ndarray:
     """Ranks of the suffixes of many strings that lie end to end, by their first
-    ``depth`` symbols at least. ``ends`` gives for each place where its string
-    ends; an end sorts before any symbol. Each round doubles the length compared."""
-    _, ranks = np.unique(symbols, return_inverse=True)
-    size, places = 1, np.arange(len(symbols))
-    while size < depth:
-        further = places + size
-        after = np.where(further < ends, ranks[np.minimum(further, len(ranks) - 1)] + 1, 0)
-        distinct, ranks = np.unique(ranks * (len(ranks) + 1) + after, return_inverse=True)
-        size *= 2
-        if len(distinct) == len(ranks):
+    ``depth`` places at least. ``ends`` gives for each place where its string
+    ends; an end sorts before any symbol. A symbol stands for ``size`` places.
+    Each round compares twice the length, among suffixes that are still equal."""
+    order = np.argsort(symbols)
+    ranks = np.empty_like(order)
+    ranks[order], alone = group_starts(np.diff(symbols[order]) != 0)
+    tied = order[~alone]
+    while size < depth and len(tied):
+        further = tied + size
+        after = np.where(further < ends[tied], ranks[np.minimum(further, len(ranks) - 1)] + 1, 0)
+        sort = np.argsort(ranks[tied] * (len(ranks) + 1) + after)
+        tied, after = tied[sort], after[sort]
+        own = ranks[tied]
+        start, _ = group_starts(np.diff(own) != 0)
+        finer, alone = group_starts((np.diff(own) != 0) | (np.diff(after) != 0))
+        if np.array_equal(start, finer):
             break
+        ranks[tied] = own + finer - start
+        tied = tied[~alone]
+        size *= 2
     return ranks
 
 
+def group_starts(changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted values that change where told: the place of the first equal
+    one, and whether there is no other."""
+    new = np.concatenate([[True], changes, [True]])
+    return np.maximum.accumulate(np.where(new[:-1], np.arange(len(new) - 1), 0)), new[:-1] & new[1:]
+
+
 def common_lengths(data: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
     """How many bytes the strings at ``a`` and ``b`` share, up to ``most``."""
     found = np.zeros(len(a), np.int64)
@@ -56,6 +81,14 @@ def common_lengths(data: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndar
     return found
 
 
+def string_hashes(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Two hashes of 64 bits for the string of ``length`` bytes at each place."""
+    weights = np.random.default_rng(length).integers(0, 1 << 64, (length, 2), np.uint64) | np.uint64(1)
+    views = np.lib.stride_tricks.sliding_window_view(data, length)
+    blocks = (places[start:start + (1 << 14)] for start in range(0, len(places), 1 << 14))
+    return np.concatenate([views[block].astype(np.uint64) @ weights for block in blocks])
+
+
 class RangeMinimum:
     """Smallest value between two places, from minima over powers of two."""
 
@@ -101,7 +134,8 @@ def repeated_in_bucket(packed: pa.Array, counts: np.ndarray, window: int) -> np.
     parse = np.array([number[word] for word in parse], np.int64)
     sizes = np.array([len(word) for word in words])
     word_ends = np.cumsum(sizes)
-    tails = suffix_ranks(np.frombuffer(b"".join(words), np.uint8), np.repeat(word_ends, sizes), window)
+    ends = np.repeat(word_ends, sizes)
+    tails = suffix_ranks(first_bytes(np.frombuffer(b"".join(words), np.uint8), ends), ends, window, 7)
 
     # Parse: the order of the text from each phrase on, and what neighbours share.
     last_phrase = np.searchsorted(first, piece_end)
@@ -127,7 +161,7 @@ def repeated_in_bucket(packed: pa.Array, counts: np.ndarray, window: int) -> np.
     # Windows in which no phrase ends for certain: text without triggers.
     at = np.flatnonzero(~inside)
     if len(at):
-        one, two = (span_hashes(data.astype(np.uint64) + np.uint64(1 + 256 * seed), window, seed)[places[at]] for seed in (0, 1))
+        one, two = string_hashes(data, places[at], window).T
         sort = np.argsort(one)
         same = np.flatnonzero((one[sort][1:] == one[sort][:-1]) & (two[sort][1:] == two[sort][:-1]))
         seen[at[sort[same]]] = True

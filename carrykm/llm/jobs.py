@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carrykm.llm.byte_repeats import remove_repeated_bytes
 from carrykm.llm.bpe import decode_documents, encode_documents
 from carrykm.llm.language_id import identify_languages
+from carrykm.llm.merkle import compare_with_edits, fingerprint, first_difference, likeness
 from carrykm.llm.packing import pack_documents
 from carrykm.llm.quality_rules import COUNTS, judge_documents
 from carrykm.llm.repeats import text_key
@@ -93,3 +94,15 @@ def remove_corpus_byte_repeats(spark: SparkSession, tables_dir: str) -> DataFram
     """What each text keeps when strings of 400 bytes that occur twice go."""
     docs = read_table(spark, tables_dir, "documents")
     return digest_of_kept(docs, remove_repeated_bytes(docs), ("n_units", "n_bytes"), ("n_removed", "n_removed"), ("n_spans", "n_spans"))
+
+
+def fingerprint_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each text and of an edited form, how alike they are, and
+    in which paragraph the edit starts."""
+    tree, edited, following = F.col("tree"), F.col("edited_tree"), F.col("next_tree")
+    return compare_with_edits(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint(tree).alias("fingerprint"), fingerprint(edited).alias("edited_fingerprint"),
+        likeness(tree, edited).alias("near_edited"), likeness(tree, following).alias("near_next"),
+        first_difference(tree, edited).alias("edited_paragraph"),
+    )

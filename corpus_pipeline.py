@@ -1,11 +1,74 @@
-"""Cleans the documents table and packs it into training windows."""
+"""Cleans the documents table and packs it into training windows.
+
+Each stage takes the session, the documents left by the one before it and the
+tables' folder. All but the last return the columns of ``documents``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carrykm.llm.byte_repeats import remove_repeated_bytes
+from carrykm.llm.jobs import rank_file
+from carrykm.llm.packing import pack_documents
+from carrykm.llm.quality_rules import keep_good_documents
+from carrykm.llm.repeats import text_key
+from carrykm.llm.secret_scan import redact_secrets
+from carrykm.llm.simhash import keep_one_of_near_copies
+from carrykm.session import scratch_path
+from carrykm.sources.tables import read_table
+
+
+def with_text(docs: DataFrame, text) -> DataFrame:
+    """``docs`` with another text, and n_chars to match."""
+    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that fail the word rules or their language's perplexity band go."""
+    return keep_good_documents(docs)
+
+
+def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near copies stays."""
+    return keep_one_of_near_copies(docs)
+
+
+def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Strings of 400 bytes that occur more than once are cut out of the texts.
+    A character that is cut through goes as a whole. Every document stays."""
+    kept = remove_repeated_bytes(docs).select("key", F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), F.col("kept").cast("string").alias("kept"))
+    joined = docs.withColumn("key", text_key()).join(kept, "key")
+    text = F.when(F.col("text").isNotNull(), F.coalesce("whole", F.regexp_replace(F.make_valid_utf8("kept"), "�", "")))
+    return with_text(joined, text).select(*docs.columns)
+
+
+def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Credentials are replaced by their kind in brackets."""
+    return with_text(redact_secrets(docs), F.col("text"))
+
+
+def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Texts become token ids in training windows."""
+    return pack_documents(docs, rank_file())
+
 
-STAGES = []
+STAGES = [
+    ("quality rules", quality_rules),
+    ("near copies", near_copies),
+    ("repeated passages", repeated_passages),
+    ("secrets", secrets),
+    ("packing", packing),
+]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Apply the stages to the documents table. Each one's result is written to
+    the shared folder and read again."""
+    docs = read_table(spark, tables_dir, "documents")
+    for name, stage in STAGES:
+        path = scratch_path(spark, name.replace(" ", "-"))
+        stage(spark, docs, tables_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
