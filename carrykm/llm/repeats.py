@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from carrykm.llm.texts import flat_text, slices
 
+#: Bytes of text that a task works on at a time.
+BLOCK = 2 << 20
 MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -101,7 +103,7 @@ def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 20_000
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 << 20):
+        for batch in slices(batches, BLOCK):
             units, bounds, _, _ = kind.split(*flat_text(batch.column("text")), 0)
             text, start, n, least, twice = window_runs(units, bounds, kind.window, kind.gram)
             yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(start), pa.array(n), pa.array(least), pa.array(1 + twice)], names=["key", "start", "n", "least", "places"])
@@ -112,7 +114,7 @@ def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 20_000
     whole = texts.join(wanted, "key")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 << 20):
+        for batch in slices(batches, BLOCK):
             data, offsets = flat_text(batch.column("text"))
             _, bounds, begins, ends = kind.split(data, offsets, 0)
             text, start, n, least, hot = run_columns(batch)
@@ -129,7 +131,7 @@ def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 20_000
         for batch in batches:
             waiting.append(batch)
             size += batch.column("packed").nbytes
-            if size >= 8 << 20:
+            if size >= BLOCK:
                 table = pa.Table.from_batches(waiting).combine_chunks()
                 least = table.column("least").to_numpy()
                 end = int(np.searchsorted(least, least[-1]))  # the last bucket may go on
@@ -152,7 +154,7 @@ def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 20_000
         return pa.RecordBatch.from_arrays([table.column("key").combine_chunks().take(pa.array(chosen)), pa.array(table.column("start").to_numpy()[chosen] + place[hits[first]]), pa.array(np.diff(np.append(first, len(hits))))], names=["key", "start", "n"])
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 << 20):
+        for batch in slices(batches, BLOCK):
             text, start, n, _, hot = run_columns(batch)
             if not hot.any():
                 continue
@@ -196,7 +198,7 @@ def cut_repeats(docs: DataFrame, kind: Units, joined: Callable[[bytes, list[tupl
     spans = repeated_windows(texts, kind, largest_bucket)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 << 20):
+        for batch in slices(batches, BLOCK):
             data, offsets = flat_text(batch.column("text"))
             _, bounds, begins, ends = kind.split(data, offsets, 0)
             data = data.tobytes()
