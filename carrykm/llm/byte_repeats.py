@@ -173,7 +173,7 @@ def join_bytes(data: bytes, kept: list[tuple[int, int]], begins: np.ndarray, end
     return b"".join(data[a:b] for a, b in kept)
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 400, largest_bucket: int = 20_000) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = 400, largest_bucket: int = 2_000) -> DataFrame:
     """Each distinct text without the bytes covered by a string of ``window``
     bytes that also starts anywhere else, in the same text or another.
 

@@ -90,7 +90,7 @@ def window_runs(units: np.ndarray, bounds: np.ndarray, window: int, gram: int) -
     return owner[first], places[first] - bounds[owner[first]], counts, key[first].view(np.int64), np.add.reduceat(moved, first, dtype=np.int64) > 0
 
 
-def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 20_000) -> DataFrame:
+def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 2_000) -> DataFrame:
     """Where windows start that also start elsewhere in ``texts``.
 
     ``texts`` has columns ``key`` (unique), ``text`` and ``copies``. Columns of
@@ -188,7 +188,7 @@ def text_key() -> F.Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
-def cut_repeats(docs: DataFrame, kind: Units, joined: Callable[[bytes, list[tuple[int, int]], np.ndarray, np.ndarray], bytes], largest_bucket: int = 20_000) -> DataFrame:
+def cut_repeats(docs: DataFrame, kind: Units, joined: Callable[[bytes, list[tuple[int, int]], np.ndarray, np.ndarray], bytes], largest_bucket: int = 2_000) -> DataFrame:
     """Each distinct text without the units covered by repeated windows.
 
     A text that several rows have is repeated as a whole, so all of it goes if

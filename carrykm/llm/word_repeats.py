@@ -57,7 +57,7 @@ def join_words(data: bytes, kept: list[tuple[int, int]], begins: np.ndarray, end
     return b" ".join(b" ".join(data[begins[a]:ends[b - 1]].split()) for a, b in kept)
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 35, largest_bucket: int = 20_000) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = 35, largest_bucket: int = 2_000) -> DataFrame:
     """Each distinct text without the words covered by a run of ``window`` words
     that also starts anywhere else, in the same text or another.
 
