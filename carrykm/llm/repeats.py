@@ -22,7 +22,7 @@ from carrykm.llm.texts import flat_text, slices
 
 #: Bytes of text that a task works on at a time.
 BLOCK = 2 << 20
-MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
+MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -31,19 +31,22 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(units: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
-    """A hash of each run of ``length`` numbers, put together from hashes of
-    runs whose lengths are powers of two."""
+    """A polynomial hash of each run of ``length`` numbers, put together from
+    those of runs whose lengths are powers of two."""
     count = len(units) - length + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    found, at, size, part = np.zeros(count, np.uint64), 0, 1, units
-    while size <= length:
+    found, at, size, part, power = np.zeros(count, np.uint64), 0, 1, units, MULTIPLIERS[seed:seed + 1]
+    while True:
         if length & size:
-            found = mixed(found * MULTIPLIERS[seed] + part[at:at + count])
+            found *= power
+            found += part[at:at + count]
             at += size
-        part = mixed(part[:-size] * MULTIPLIERS[seed] + part[size:])
-        size *= 2
-    return found
+        if at == length:
+            return mixed(found)
+        part, after = part[:-size] * power, part[size:]
+        part += after
+        size, power = 2 * size, power * power
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -77,17 +80,18 @@ def window_runs(units: np.ndarray, bounds: np.ndarray, window: int, gram: int) -
         return none, none, none, none, np.zeros(0, bool)
     hashes = span_hashes(units, gram)
     keys = sliding_minimum(hashes, window - gram + 1)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(keys)]
-    places = np.flatnonzero(np.arange(len(keys)) + window <= bounds[text + 1])
-    if not len(places):
-        return none, none, none, none, np.zeros(0, bool)
-    key, owner = keys[places], text[places]
-    new = np.ones(len(places), bool)
-    new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
+    stops = np.maximum(bounds[1:] - window + 1, bounds[:-1])  # one past each text's last window
+    same = keys[1:] == keys[:-1]
+    new = np.append(True, ~same)
+    new[bounds[:-1][bounds[:-1] < len(keys)]] = True
     first = np.flatnonzero(new)
-    moved = ~new & (hashes[np.maximum(places - 1, 0)] == key)  # the gram left the window, and there is another
-    counts = np.diff(np.append(first, len(places)))
-    return owner[first], places[first] - bounds[owner[first]], counts, key[first].view(np.int64), np.add.reduceat(moved, first, dtype=np.int64) > 0
+    owner = np.searchsorted(bounds, first, "right") - 1
+    counts = np.minimum(np.append(first[1:], len(keys)), stops[owner]) - first
+    moved = np.append(False, same & (hashes[:len(same)] == keys[1:]))  # the gram left the window, and there is another
+    twice = np.add.reduceat(moved, first, dtype=np.int64) > 0
+    full = counts > 0
+    first, owner = first[full], owner[full]
+    return owner, first - bounds[owner], counts[full], keys[first].view(np.int64), twice[full]
 
 
 def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 2_000) -> DataFrame:
@@ -128,7 +132,7 @@ def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 2_000)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         size = 0
-        for batch in batches:
+        for batch in slices(batches, BLOCK // 2, "packed"):
             waiting.append(batch)
             size += batch.column("packed").nbytes
             if size >= BLOCK:

@@ -10,11 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches where their ``text`` column passes each ``size``
-    bytes, so a task's memory follows ``size`` and the longest single text."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = 8 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut record batches where a column of texts passes each ``size`` bytes, so
+    a task's memory follows ``size`` and the longest single text."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         block = np.cumsum(lengths, dtype=np.int64) // size
         edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
         for start, end in pairwise(edges):

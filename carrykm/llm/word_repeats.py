@@ -27,7 +27,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, seed: int) -> tuple[np.nd
     if not len(begins):
         return np.zeros(0, np.uint64), bounds, begins, ends
     lengths = ends - begins
-    powers = np.cumprod(np.full(int(lengths.max()), MULTIPLIERS[seed]), dtype=np.uint64)
+    powers = np.cumprod(np.full(int(lengths.max()), MULTIPLIERS[seed]))
     place = np.arange(len(data)) - np.repeat(begins, np.diff(np.append(begins, len(data)))) if begins[0] == 0 else np.arange(len(data)) - np.repeat(np.append(0, begins), np.diff(np.concatenate([[0], begins, [len(data)]])))
     values = mixed(data.astype(np.uint64) + np.uint64(1 + 256 * seed))
     values *= powers[np.minimum(place, len(powers) - 1)]
