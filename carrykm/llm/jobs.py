@@ -104,5 +104,5 @@ def fingerprint_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(tree).alias("fingerprint"), fingerprint(edited).alias("edited_fingerprint"),
         likeness(tree, edited).alias("near_edited"), likeness(tree, following).alias("near_next"),
-        first_difference(tree, edited).alias("edited_paragraph"),
+        first_difference(tree, edited).alias("edited_paragraph"), "next_id",
     )

@@ -81,7 +81,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text``; other columns are ignored and a null text is
     empty. Rows that share a doc_id are ordered by a hash of their text; exact
     copies of a row have the same next document. Columns: doc_id, n_chars,
-    edited, tree, edited_tree, next_tree.
+    next_id, edited, tree, edited_tree, next_tree.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.unhex(F.md5(F.concat_ws(":", "doc_id", text))).alias("key"), text.alias("text"))
@@ -89,10 +89,10 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     half = F.floor(F.col("n_chars") / 2).cast("int")
     starts = (
         rows.join(following.select(F.col("key").alias("owner"), "n_chars", F.col("next_key").alias("key")), "key")
-        .select("owner", F.substring("text", F.lit(1), half).alias("start"), hash_tree(F.col("text")).alias("next_tree"))
+        .select("owner", F.col("doc_id").alias("next_id"), F.substring("text", F.lit(1), half).alias("start"), hash_tree(F.col("text")).alias("next_tree"))
         .dropDuplicates(["owner"])
     )
     own = rows.join(starts, F.col("key") == F.col("owner")).withColumn("n_chars", F.length("text"))
     edited = own.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), "start"))
-    trees = edited.select("doc_id", "n_chars", "edited", hash_tree(F.col("text")).alias("tree"), hash_tree(F.col("edited")).alias("edited_tree"), "next_tree")
-    return trees.select("doc_id", "n_chars", "edited", *(with_sections(F.col(name)).alias(name) for name in ("tree", "edited_tree", "next_tree")))
+    trees = edited.select("doc_id", "n_chars", "next_id", "edited", hash_tree(F.col("text")).alias("tree"), hash_tree(F.col("edited")).alias("edited_tree"), "next_tree")
+    return trees.select("doc_id", "n_chars", "next_id", "edited", *(with_sections(F.col(name)).alias(name) for name in ("tree", "edited_tree", "next_tree")))
