@@ -61,11 +61,11 @@ def thread_positions(parents: DataFrame) -> DataFrame:
     """The first message above each reply and how many there are. Each round
     doubles the number of steps taken, and is written to the shared folder.
     Columns: conv_id, turn, reply_to, thread, position."""
-    state = materialize(parents.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).cast("long").alias("position")), "threads", spread=False)
-    while True:
+    state = parents.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).cast("long").alias("position"), F.lit(True).alias("moved"))
+    state = materialize(state, "threads", spread=False)
+    while not state.filter("moved").isEmpty():
         above = state.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("position").alias("steps"))
-        joined = state.join(above, ["conv_id", "thread"], "left")
-        state = materialize(joined.select("conv_id", "turn", "reply_to", F.coalesce("higher", "thread").alias("thread"), (F.col("position") + F.coalesce("steps", F.lit(0))).alias("position"), F.col("higher").isNotNull().alias("moved")), "threads", spread=False)
-        if state.filter("moved").isEmpty():
-            return state.drop("moved")
-        state = state.drop("moved")
+        joined = state.filter("moved").join(above, ["conv_id", "thread"], "left")
+        further = joined.select("conv_id", "turn", "reply_to", F.coalesce("higher", "thread").alias("thread"), (F.col("position") + F.coalesce("steps", F.lit(0))).alias("position"), F.col("higher").isNotNull().alias("moved"))
+        state = materialize(state.filter("NOT moved").union(further), "threads", spread=False)
+    return state.drop("moved")
