@@ -20,9 +20,9 @@ from carrykm.session import scratch_path
 from carrykm.sources.tables import read_table
 
 
-def with_text(docs: DataFrame, text) -> DataFrame:
-    """``docs`` with another text, and n_chars to match."""
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+def counted(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """``changed`` with n_chars to match its texts, and the columns of ``docs``."""
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,15 +38,17 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Strings of 400 bytes that occur more than once are cut out of the texts.
     A character that is cut through goes as a whole. Every document stays."""
-    kept = remove_repeated_bytes(docs).select("key", F.try_validate_utf8(F.col("kept").cast("string")).alias("whole"), F.col("kept").cast("string").alias("kept"))
-    joined = docs.withColumn("key", text_key()).join(kept, "key")
-    text = F.when(F.col("text").isNotNull(), F.coalesce("whole", F.regexp_replace(F.make_valid_utf8("kept"), "�", "")))
-    return with_text(joined, text).select(*docs.columns)
+    cut = F.col("kept").cast("string")
+    whole = F.when(F.is_valid_utf8(cut), cut).otherwise(F.regexp_replace(F.make_valid_utf8(cut), "\ufffd", ""))
+    kept = remove_repeated_bytes(docs).select("key", whole.alias("kept"))
+    others = docs.select(text_key().alias("key"), F.col("text").isNotNull().alias("has_text"), F.struct(*(name for name in docs.columns if name != "text")).alias("row"))
+    joined = others.join(kept, "key").select("row.*", F.when(F.col("has_text"), F.col("kept")).alias("text"))
+    return counted(joined, docs)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Credentials are replaced by their kind in brackets."""
-    return with_text(redact_secrets(docs), F.col("text"))
+    return counted(redact_secrets(docs), docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
