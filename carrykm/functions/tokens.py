@@ -19,12 +19,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing space, tab or carriage return.
-EDGE_WHITESPACE = r"^[ \t\r]+|[ \t\r]+$"
+EDGE_WHITESPACE = r"^[ \t\r]+|[ \t\r]+\z"
 # Separator between tokens: a run of spaces or tabs.
 TOKEN_SEPARATOR = r"[ \t]+"
 # A decimal number: optional sign, digits with an optional point (or a point
 # and digits), optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Reasons a line is not a point, in the order they are tested.
 REASON_EMPTY = "empty"

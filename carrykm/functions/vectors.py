@@ -56,11 +56,6 @@ def nearest(features: Column, centres: Column) -> Column:
     )
 
 
-def weighted_array_mean(exploded_sum: Column, weight_sum: Column) -> Column:
-    """Weighted mean of one coordinate given its weighted sum and total weight."""
-    return exploded_sum / weight_sum
-
-
 def coordinate_columns(features: str, width: int, prefix: str = "f_") -> list[Column]:
     """Coordinates ``0 .. width-1`` of a vector as columns ``f_0, f_1, ...``;
     NULL past the end of a shorter vector."""

@@ -101,7 +101,7 @@ def _local_pick(seed: int, k_values: tuple[int, ...] | None = None):
 
 
 def parallel_candidates(
-    spark: SparkSession, points: DataFrame, k_col: str = "k", k_max: int = 50, steps: int = 3, seed: int = 42
+    spark: SparkSession, points: DataFrame, k_col: str, k_max: int, steps: int = 3, seed: int = 42
 ) -> tuple[DataFrame, DataFrame]:
     """Weighted k-means|| candidates per feed, and backup seeds.
 
@@ -148,8 +148,6 @@ def parallel_candidates(
             "kmeans-parallel-candidates",
             spread=False,
         )
-        if added.isEmpty():
-            break
     weighted = state.groupBy("dataset_id", F.col("near").alias("features")).agg(
         F.sum("weight").alias("cweight"), F.first("k").alias("k")
     )
@@ -162,7 +160,7 @@ def parallel_candidates(
 
 
 def parallel_init(
-    spark: SparkSession, points: DataFrame, k_col: str = "k", k_max: int = 50, steps: int = 3, seed: int = 42
+    spark: SparkSession, points: DataFrame, k_col: str, k_max: int, steps: int = 3, seed: int = 42
 ) -> DataFrame:
     """k seeds per feed by k-means||.
 

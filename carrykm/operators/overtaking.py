@@ -34,14 +34,16 @@ def dense_ranks(df: DataFrame, group_cols: Sequence[str], order_col: str, out_co
     """Add ``out_col``: 0, 1, 2, ... over the distinct values of ``order_col``
     within each group, equal values sharing a rank.
 
-    The distinct values are range-partitioned and sorted; each partition
+    The distinct values are range-partitioned and written once with their
+    partition's number, since ranges are sampled anew on each evaluation; each partition
     numbers its slice, and partition offsets (one row per partition and
     group) make the numbers global.
     """
     group_cols = list(group_cols)
     values = df.select(*group_cols, order_col).distinct()
-    ranged = values.repartitionByRange(partitions, *group_cols, order_col).withColumn(
-        "__pid", F.spark_partition_id()
+    ranged = materialize(
+        values.repartitionByRange(partitions, *group_cols, order_col).withColumn("__pid", F.spark_partition_id()),
+        "ranges",
     )
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__pid", *group_cols).orderBy(order_col))

@@ -25,10 +25,3 @@ def legacy_window_count(points: Column, window_size: Column) -> Column:
     return F.when(points <= 0, F.lit(0).cast("long")).otherwise(
         F.greatest(F.lit(1).cast("long"), _ceil_div(points - F.lit(1), window_size))
     )
-
-
-def legacy_window_bounds(window_id: Column, window_size: Column) -> tuple[Column, Column]:
-    """First and last id of a legacy window."""
-    first = F.when(window_id == 1, F.lit(0).cast("long")).otherwise((window_id - 1) * window_size + 1)
-    last = window_id * window_size
-    return first, last

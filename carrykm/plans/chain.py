@@ -64,16 +64,12 @@ def incremental_kmeans_per_dataset(
     window n-1's centres as weighted points. Seeds are the first k distinct
     vectors (carried centres by prediction, then points by id); one weighted
     assign-and-move step; a final reassignment gives the weights. Only the
-    carried summary passes between windows. With ``output_dir`` the
-    summaries are written partitioned by feed and window.
+    carried summary passes between windows. The summaries are written
+    partitioned by feed and window under ``output_dir`` (by default a fresh
+    folder).
     """
     summaries = deterministic_chain(spark, tables_dir)
-    if output_dir is None:
-        return summaries
-    writers.write_partitioned(summaries, output_dir, ["dataset_id", "window_id"])
-    return spark.read.parquet(output_dir).select(
-        F.col("dataset_id").cast("long"), F.col("window_id").cast("long"), "prediction", "features", "weight"
-    )
+    return writers.written(summaries, output_dir or scratch_path(spark, "summaries"), ["dataset_id", "window_id"])
 
 
 def embedding_points(spark: SparkSession, tables_dir: str, window_size: int = 100) -> DataFrame:
@@ -131,12 +127,12 @@ def distance_reports(spark: SparkSession, tables_dir: str, pts: DataFrame, summa
 def window_distance_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per window of the deterministic chain: every merged-input row's nearest
     centre, distance, its cluster's minimum distance and margins to all
-    centres. With ``output_dir`` each window's report is written as CSV with
-    vectors as text."""
+    centres. Each window's report is written as CSV with vectors as text under
+    ``output_dir`` (by default a fresh folder)."""
     pts = chain_points(spark, tables_dir)
     report = distance_reports(spark, tables_dir, pts, deterministic_chain(spark, tables_dir, pts))
-    if output_dir is not None:
-        writers.write_csv_report(report, output_dir, ["dataset_id", "window_id"])
+    report = materialize(report, "reports", spread=False)
+    writers.write_csv_report(report, output_dir or scratch_path(spark, "reports-text"), ["dataset_id", "window_id"])
     return report
 
 
@@ -232,14 +228,13 @@ def window_plot_layers(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 
 def summary_coordinates_long(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every window summary unpacked to one row per coordinate."""
+    """Every window summary unpacked to one row per coordinate, written by feed
+    and window under ``output_dir`` (by default a fresh folder)."""
     out = deterministic_chain(spark, tables_dir).select(
         "dataset_id", "window_id", "prediction",
         F.posexplode("features").alias("dim", "coordinate"), "weight",
     ).withColumn("dim", F.col("dim").cast("int"))
-    if output_dir is not None:
-        writers.write_partitioned(out, output_dir, ["dataset_id", "window_id"])
-    return out
+    return writers.written(out, output_dir or scratch_path(spark, "coordinates"), ["dataset_id", "window_id"])
 
 
 def incremental_kmeans_from_lines(
@@ -250,22 +245,19 @@ def incremental_kmeans_from_lines(
     k-means|| (3 rounds) and one weighted Lloyd step, then every input row is
     reassigned to its nearest fitted centre for the carried weights.
 
-    With ``output_dir`` it writes, per feed and window: window 1's input
-    points, later windows' merged inputs, the summary, the distance report
-    (CSV, vectors as text) and the plot layers.
+    It writes, per feed and window: window 1's input points, later windows'
+    merged inputs, the summary, the distance report (CSV, vectors as text) and
+    the plot layers, under ``output_dir`` (by default a fresh folder).
     """
     pts = chain_points(spark, tables_dir)
-    if output_dir is None:
-        return run_chain(spark, pts, _feeds(spark, tables_dir), RULE_PARALLEL, seed=seed)
+    output_dir = output_dir or scratch_path(spark, "job")
     summaries = run_chain(
         spark, pts, _feeds(spark, tables_dir), RULE_PARALLEL, seed=seed,
         output_dir=scratch_path(spark, "chain-summaries"),
     )
     keys = ["dataset_id", "window_id"]
     writers.write_partitioned(merged_inputs(pts, summaries), f"{output_dir}/inputs", keys)
-    writers.write_partitioned(summaries, f"{output_dir}/summaries", keys)
+    kept = writers.written(summaries, f"{output_dir}/summaries", keys)
     writers.write_csv_report(distance_reports(spark, tables_dir, pts, summaries), f"{output_dir}/reports", keys)
     writers.write_partitioned(plot_layers(pts, summaries), f"{output_dir}/plots", keys)
-    return spark.read.parquet(f"{output_dir}/summaries").select(
-        F.col("dataset_id").cast("long"), F.col("window_id").cast("long"), "prediction", "features", "weight"
-    )
+    return kept

@@ -18,7 +18,7 @@ from carrykm.operators.chain import RULE_FIRST, run_chain
 from carrykm.operators.vector_stats import feature_summary
 from carrykm.plans import lines as line_jobs
 from carrykm.plans import weighted as weighted_jobs
-from carrykm.session import materialize
+from carrykm.session import materialize, scratch_path
 from carrykm.sinks import writers
 from carrykm.sources import tables
 
@@ -44,9 +44,7 @@ def upsert_summary_history(
     overwrites what it reads and re-running it leaves the content unchanged.
     """
     updates = S.history_updates(tables.summary_snapshots(spark, tables_dir))
-    if history_dir is None:
-        return S.merge_history(None, updates)
-    return merge_into_history(spark, updates, history_dir)
+    return merge_into_history(spark, updates, history_dir or scratch_path(spark, "history"))
 
 
 def merge_into_history(spark: SparkSession, updates: DataFrame, history_dir: str) -> DataFrame:
@@ -99,8 +97,8 @@ def distance_report_latest_centers(
 ) -> DataFrame:
     """The per-point distance report against the latest saved centres: own
     centre and its weight, distance, the cluster's minimum distance, and the
-    margins to every centre. With ``output_dir`` it is written as CSV with
-    vectors as text, one folder per feed."""
+    margins to every centre. It is written as CSV with vectors as text, one
+    folder per feed, under ``output_dir`` (by default a fresh folder)."""
     assigned = assignments(spark, tables_dir, reused=True).join(
         F.broadcast(_latest_sets(spark, tables_dir)), "dataset_id"
     )
@@ -108,8 +106,8 @@ def distance_report_latest_centers(
         "dataset_id", "point_id", "features", F.col("weight").alias("input_weight"), "prediction",
         "center", F.col("centre_weight").alias("weight"), "dist", "min_dist", "margins",
     )
-    if output_dir is not None:
-        writers.write_csv_report(report, output_dir, ["dataset_id"])
+    report = materialize(report, "reports", spread=False)
+    writers.write_csv_report(report, output_dir or scratch_path(spark, "reports-text"), ["dataset_id"])
     return report
 
 
@@ -283,8 +281,8 @@ def approx_dist_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 def merge_with_summary(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The next window's clustering input for each feed with saved state: the
     points of window w+1 appended to the latest centres (covering windows up
-    to w), matched by column name. With ``output_dir`` it is written per feed
-    and window."""
+    to w), matched by column name. It is written per feed and window under
+    ``output_dir`` (by default a fresh folder)."""
     state = latest_centres(spark, tables_dir)
     next_window = state.groupBy("dataset_id").agg((F.max("window_id") + 1).alias("window_id"))
     pts = line_jobs.points(spark, tables_dir).join(F.broadcast(next_window), ["dataset_id", "window_id"]).select(
@@ -294,16 +292,16 @@ def merge_with_summary(spark: SparkSession, tables_dir: str, output_dir: str | N
         "dataset_id", (F.col("window_id") + 1).alias("window_id"), "prediction", "features", "weight"
     )
     merged = pts.unionByName(centres, allowMissingColumns=True)
-    if output_dir is not None:
-        writers.write_partitioned(merged, output_dir, ["dataset_id", "window_id"])
+    merged = writers.written(merged, output_dir or scratch_path(spark, "merged"), ["dataset_id", "window_id"])
     return merged.select("dataset_id", "id", "prediction", "features", "weight")
 
 
 def resume_incremental_kmeans(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restart each feed's deterministic chain from its latest committed saved
     state and continue over the text points of later windows. Feeds without
-    state start at window 1. With ``output_dir`` only the new windows'
-    summaries are written (dynamic partition overwrite)."""
+    state start at window 1. Only the new windows' summaries are written
+    (dynamic partition overwrite), under ``output_dir`` (by default a fresh
+    folder)."""
     state = latest_centres(spark, tables_dir)
     covered = state.groupBy("dataset_id").agg(F.max("window_id").alias("covered"))
     pts = materialize(
@@ -316,7 +314,5 @@ def resume_incremental_kmeans(spark: SparkSession, tables_dir: str, output_dir:
     feeds = tables.datasets(spark, tables_dir).select("dataset_id", "k", "window_size")
     initial = state.select("dataset_id", "window_id", "prediction", "features", "weight")
     out = run_chain(spark, pts, feeds, RULE_FIRST, initial_state=initial)
-    if output_dir is not None:
-        writers.write_partitioned(out, output_dir, ["dataset_id", "window_id"])
-    return out
+    return writers.written(out, output_dir or scratch_path(spark, "resumed"), ["dataset_id", "window_id"])
 

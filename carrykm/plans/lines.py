@@ -14,7 +14,7 @@ from carrykm.operators import lines as L
 from carrykm.operators.numbering import gapless_ids
 from carrykm.operators.overtaking import overtaken_by
 from carrykm.operators.windows import legacy_window_count
-from carrykm.session import materialize
+from carrykm.session import materialize, scratch_path
 from carrykm.sinks import writers
 from carrykm.sources import tables
 
@@ -177,20 +177,16 @@ def ingest_point_lines(
 ) -> DataFrame:
     """Parse, deduplicate, number and window every feed's text points (weight 1).
 
-    Invalid lines go to a quarantine table beside the point table. With an
-    ``output_dir`` the point table is written partitioned by feed and window,
-    overwriting only the partitions it rewrites, and read back.
+    The point table is written partitioned by feed and window, overwriting only
+    the partitions it rewrites, and read back; invalid lines go to a quarantine
+    table beside it. Both lie under ``output_dir`` (by default a fresh folder).
     """
     judged = _judged(spark, tables_dir)
     pts = L.valid_points(judged).select("dataset_id", "id", "window_id", "features", "weight")
-    if output_dir is None:
-        return pts
+    output_dir = output_dir or scratch_path(spark, "ingested")
     quarantine = judged.where(~F.col("valid")).select("dataset_id", "file_id", "line_no", "value", "reason")
     writers.write_partitioned(quarantine, f"{output_dir}/quarantine", ["dataset_id"])
-    writers.write_partitioned(pts, f"{output_dir}/points", ["dataset_id", "window_id"])
-    return spark.read.parquet(f"{output_dir}/points").select(
-        F.col("dataset_id").cast("long"), "id", F.col("window_id").cast("long"), "features", "weight"
-    )
+    return writers.written(pts, f"{output_dir}/points", ["dataset_id", "window_id"])
 
 
 def count_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

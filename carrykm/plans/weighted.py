@@ -22,7 +22,7 @@ from carrykm.operators.summarize import (
     summarize,
 )
 from carrykm.operators.windows import legacy_window, uniform_window
-from carrykm.session import materialize
+from carrykm.session import materialize, scratch_path
 from carrykm.sinks import writers
 from carrykm.sources import tables
 
@@ -40,12 +40,11 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_weighted_points(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and deduplicate the weighted feed; number valid records per feed
-    from 0 in (seq, point_id) order. With ``output_dir`` the clean table is
-    written partitioned by feed and the rejected records, with their reason,
-    beside it."""
+    from 0 in (seq, point_id) order. The clean table is written partitioned by
+    feed, and the rejected records, with their reason, beside it, under
+    ``output_dir`` (by default a fresh folder)."""
     out = clean(spark, tables_dir).select("dataset_id", "point_id", "seq", "id", "features", "weight")
-    if output_dir is None:
-        return out
+    output_dir = output_dir or scratch_path(spark, "clean-points")
     judged = W.judged_records(
         W.winning_records(tables.weighted_points(spark, tables_dir)), tables.datasets(spark, tables_dir)
     )
@@ -53,10 +52,7 @@ def clean_weighted_points(spark: SparkSession, tables_dir: str, output_dir: str
         judged.where(F.col("reason").isNotNull()).select("dataset_id", "point_id", "seq", "features", "weight", "reason"),
         f"{output_dir}/rejected", ["dataset_id"],
     )
-    writers.write_partitioned(out, f"{output_dir}/clean", ["dataset_id"])
-    return spark.read.parquet(f"{output_dir}/clean").select(
-        F.col("dataset_id").cast("long"), "point_id", "seq", "id", "features", "weight"
-    )
+    return writers.written(out, f"{output_dir}/clean", ["dataset_id"])
 
 
 def weighted_points_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

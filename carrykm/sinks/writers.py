@@ -32,6 +32,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
     )
 
 
+def written(df: DataFrame, path: str, partition_cols: Sequence[str]) -> DataFrame:
+    """Write ``df`` with ``write_partitioned`` and read back what was written."""
+    write_partitioned(df, path, partition_cols)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def text_safe(df: DataFrame) -> DataFrame:
     """Render every array column as a JSON string so the rows fit in CSV."""
     cols = []

@@ -85,14 +85,21 @@ def flush(spark: SparkSession, work_dir: str, datasets: DataFrame, state_table:
     buffered = V.read_version(spark, _path(work_dir, "open"), last, OPEN_POINTS)
     feeds = datasets.select("dataset_id", "k", "window_size")
     flushed = run_chain(spark, buffered, feeds, RULE_FIRST, initial_state=carried)
-    flushed.write.mode("overwrite").parquet(_path(work_dir, "final"))
+    flushed.write.mode("overwrite").parquet(_final(spark, work_dir))
     return all_summaries(spark, work_dir)
 
 
+def _final(spark: SparkSession, work_dir: str) -> str:
+    """The folder of partial last windows that belongs to the newest state, so
+    those of an earlier flush don't count once more input has come."""
+    versions = V.committed_versions(spark, _path(work_dir, "open"))
+    return _path(work_dir, f"final-{versions[-1] if versions else 'empty'}")
+
+
 def all_summaries(spark: SparkSession, work_dir: str) -> DataFrame:
     """Summaries of completed windows plus, after a flush, the partial last ones."""
     done = V.read_all(spark, _path(work_dir, "summaries"), SUMMARY_SCHEMA)
-    final = _path(work_dir, "final")
+    final = _final(spark, work_dir)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(final)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(jpath):
