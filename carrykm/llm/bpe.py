@@ -123,13 +123,13 @@ class MergeReplay:
         return found
 
 
-def encode_documents(docs: DataFrame, rank_file: str, most_words: int = 400_000) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: str, most_words: int = 300_000) -> DataFrame:
     """Token ids of whole texts.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Each match of the
     split pattern is encoded separately and no special tokens are added. A null
     or empty text has no ids. A task replays the merges over the distinct words
-    of about 32 MB of text at a time and remembers up to ``most_words`` of them.
+    of about 16 MB of text at a time and remembers up to ``most_words`` of them.
 
     Columns: doc_id, n_tokens, ids (little-endian unsigned 32-bit).
     """
@@ -138,7 +138,7 @@ def encode_documents(docs: DataFrame, rank_file: str, most_words: int = 400_000)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay, split = MergeReplay(load_ranks(rank_file)), regex.compile(SPLIT_PATTERN).findall
         known: dict[str, bytes] = {}
-        for batch in slices(batches, 32 << 20):
+        for batch in slices(batches, 16 << 20):
             texts = [split(text or "") for text in batch.column("text").to_pylist()]
             if len(known) > most_words:
                 known.clear()
