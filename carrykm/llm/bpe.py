@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -137,13 +139,14 @@ def encode_documents(docs: DataFrame, rank_file: str, most_words: int = 300_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay, split = MergeReplay(load_ranks(rank_file)), regex.compile(SPLIT_PATTERN).findall
-        known: dict[str, bytes] = {}
+        numbers: dict[str, int] = defaultdict(lambda: len(numbers))
+        known: list[bytes] = []  # ids of each numbered word
         for batch in slices(batches, 16 << 20):
-            texts = [split(text or "") for text in batch.column("text").to_pylist()]
             if len(known) > most_words:
+                numbers.clear()
                 known.clear()
-            new = list(set().union(*texts).difference(known))
-            known.update(zip(new, replay.encode([word.encode() for word in new])))
+            texts = [array("i", map(numbers.__getitem__, split(text or ""))) for text in batch.column("text").to_pylist()]
+            known += replay.encode([word.encode() for word in islice(numbers, len(known), None)])
             ids = [b"".join(map(known.__getitem__, words)) for words in texts]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], names=schema.names)
 
