@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from carrykm.functions.vectors import nearest
 from carrykm.operators import kernels
+from carrykm.operators.nearest import with_nearest
 from carrykm.operators.summarize import first_distinct_seeds
 from carrykm.session import materialize
 
@@ -52,7 +52,7 @@ def _candidate_sets(cands: DataFrame) -> DataFrame:
     two candidates picks the same one however the rows arrived."""
     return cands.groupBy("dataset_id").agg(
         F.array_sort(
-            F.collect_list(F.struct(F.lit(0).alias("prediction"), F.col("features").alias("features")))
+            F.collect_list(F.struct(F.lit(0).alias("prediction"), "features", F.lit(0.0).alias("weight")))
         ).alias("centres")
     )
 
@@ -109,10 +109,8 @@ def parallel_candidates(
     Returns (candidates: dataset_id, features, cweight, k; backups: the first
     distinct positive-weight vectors in seeded-hash order, numbered).
 
-    Each point carries its cost (squared distance to the nearest candidate so
-    far) and that candidate in a table written once per round; a round only
-    compares points with the candidates it adds, so the work per round does
-    not grow with the candidates already chosen.
+    Points are read as they are in every round and compared with all candidates
+    so far (a few k per feed), so no round writes them again.
     """
     pos = points.where(F.col("weight") > 0).select(
         "dataset_id", "point_id", "features", "weight", F.col(k_col).alias("k")
@@ -120,42 +118,29 @@ def parallel_candidates(
     start = pos.groupBy("dataset_id").agg(
         F.min_by("features", _unit_hash(F.lit(seed), F.lit(-1), "point_id")).alias("features")
     )
-    added = materialize(start, "kmeans-parallel-candidates", spread=False)
-    state = pos.withColumn("cost", F.lit(float("inf"))).withColumn("near", F.lit(None).cast("array<double>"))
-    for step in range(steps + 1):
-        sets = _candidate_sets(added)
-        found = nearest(F.col("features"), F.col("centres"))
-        closer = F.coalesce(found["d2"] < F.col("cost"), F.lit(False))
-        state = materialize(
-            state.join(F.broadcast(sets), "dataset_id", "left")
-            .withColumn("__found", found)
-            .withColumn("near", F.when(closer, F.col("__found.features")).otherwise(F.col("near")))
-            .withColumn("cost", F.when(closer, F.col("__found.d2")).otherwise(F.col("cost")))
-            .drop("centres", "__found"),
-            "kmeans-parallel",
-        )
-        if step == steps:
-            break
-        totals = state.groupBy("dataset_id").agg(F.sum(F.col("weight") * F.col("cost")).alias("total"))
+    found = materialize(start, "kmeans-parallel-candidates", spread=False)
+    for step in range(steps):
+        near = with_nearest(pos, _candidate_sets(found), ["dataset_id"])
+        totals = near.groupBy("dataset_id").agg(F.sum(F.col("weight") * F.col("d2")).alias("total"))
         added = materialize(
-            state.join(F.broadcast(totals), "dataset_id")
+            near.join(F.broadcast(totals), "dataset_id")
             .where(F.col("total") > 0)
             .where(
                 _unit_hash(F.lit(seed), F.lit(step), "point_id")
-                < F.lit(2.0) * F.col("k") * F.col("weight") * F.col("cost") / F.col("total")
+                < F.lit(2.0) * F.col("k") * F.col("weight") * F.col("d2") / F.col("total")
             )
             .select("dataset_id", "features"),
             "kmeans-parallel-candidates",
             spread=False,
         )
-    weighted = state.groupBy("dataset_id", F.col("near").alias("features")).agg(
-        F.sum("weight").alias("cweight"), F.first("k").alias("k")
-    )
+        found = found.unionByName(added)
+    weighted = with_nearest(pos, _candidate_sets(found), ["dataset_id"]).groupBy(
+        "dataset_id", F.col("center").alias("features")
+    ).agg(F.sum("weight").alias("cweight"), F.first("k").alias("k"))
     backups = first_distinct_seeds(
         pos.withColumn("__h", F.xxhash64(F.lit(seed), "point_id")), ["dataset_id"], ["__h", "point_id"], "k", k_max,
         keep_k=True,
     )
-    backups = backups.select(*[F.col(c).alias(c) for c in backups.columns])
     return weighted, backups
 
 

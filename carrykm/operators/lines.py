@@ -105,17 +105,20 @@ def number_points(valid_lines: DataFrame, block_rows: int | None = None) -> Data
     return numbered.withColumn("window_id", legacy_window(F.col("id"), F.col("window_size")))
 
 
+def valid_lines(judged: DataFrame) -> DataFrame:
+    """Lines that are points, not numbered, with their vector as ``features``."""
+    return judged.where("valid").select(
+        "dataset_id", "file_path", "line_no", "file_id", "k", "window_size", F.col("coords").alias("features")
+    )
+
+
 def valid_points(judged: DataFrame) -> DataFrame:
     """Valid judged lines, numbered and windowed, weight 1.
 
     Columns: dataset_id, id, window_id, features, weight, file_path, line_no,
     file_id, k, window_size.
     """
-    valid = judged.where("valid").select(
-        "dataset_id", "file_path", "line_no", "file_id", "k", "window_size",
-        F.col("coords").alias("features"),
-    )
-    return number_points(valid).select(
+    return number_points(valid_lines(judged)).select(
         "dataset_id", "id", "window_id", "features",
         F.lit(1.0).alias("weight"),
         "file_path", "line_no", "file_id", "k", "window_size",

@@ -1,9 +1,9 @@
 """Assignment, distance reports, cost and silhouette against given centres.
 
-Centres are gathered into one array per group (a feed, or a feed's window),
-at most k entries, and joined to the points of the group; the nearest centre
-is found with higher-order functions, so no point-by-centre pairs are ever
-materialized as rows.
+Centres are gathered into one array per group (a feed, or a feed's window), at
+most k entries. Sets of feeds are sent to the points; sets of windows, whose
+number grows with the data, are joined to them. No point-by-centre pairs are
+ever materialized as rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrykm.functions.vectors import euclidean, nearest, squared_distance
-from carrykm.operators.vector_stats import weighted_totals
+from carrykm.operators.nearest import with_nearest
+from carrykm.operators.vector_stats import vector_totals
 
 
 def centre_sets(centres: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,13 +37,16 @@ def assign(points: DataFrame, sets: DataFrame, keys: Sequence[str], broadcast: b
     """Add prediction, center, centre_weight, dist (Euclidean) to each point.
 
     ``broadcast`` is for centre sets bounded by the catalogue (k per feed);
-    sets that grow with the data (one per window) are shuffle-joined.
+    sets that grow with the data (one per window) are shuffle-joined, and their
+    array stays in the result as ``centres``. Points without centres are left out.
     """
     keys = list(keys)
-    right = F.broadcast(sets) if broadcast else sets
+    if broadcast:
+        near = with_nearest(points, sets, keys).where(F.col("prediction").isNotNull())
+        return near.withColumn("dist", F.sqrt("d2")).drop("d2")
     near = nearest(F.col("features"), F.col("centres"))
     return (
-        points.join(right, keys)
+        points.join(sets, keys)
         .withColumn("__near", near)
         .withColumn("prediction", F.col("__near.prediction"))
         .withColumn("center", F.col("__near.features"))
@@ -94,8 +98,9 @@ def with_margins(
     return withmin.withColumn("margins", margins)
 
 
-def silhouette(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Weighted squared-Euclidean silhouette per group.
+def silhouette(assigned: DataFrame, keys: Sequence[str], broadcast: bool = False) -> DataFrame:
+    """Weighted squared-Euclidean silhouette per group. ``broadcast`` is for
+    groups bounded by the catalogue (feeds): points are then not shuffled.
 
     For point i in cluster A, a(i) is the weight-averaged squared distance to
     the points of A (itself included) and b(i) the smallest such average over
@@ -106,20 +111,21 @@ def silhouette(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
     fewer than two clusters count).
     """
     keys = list(keys)
+    small = F.broadcast if broadcast else lambda totals: totals
     positive = assigned.where(F.col("weight") > 0)
     # Distances do not change under translation; centring each group on its
     # mean keeps the squared norms small, so the expansion below loses no
     # precision on large coordinates.
-    origin = weighted_totals(positive.withColumn("__one", F.lit(1.0)), keys, weight="__one").select(
+    origin = vector_totals(positive.withColumn("__one", F.lit(1.0)), keys, weight="__one").select(
         *keys, F.transform("wsum", lambda s: s / F.col("tw")).alias("__origin")
     )
     pts = (
-        positive.join(origin, keys)
+        positive.join(small(origin), keys)
         .withColumn("features", F.zip_with("features", "__origin", lambda a, b: a - b))
         .drop("__origin")
         .withColumn("__sq", squared_distance(F.col("features"), F.array_repeat(F.lit(0.0), F.size("features"))))
     )
-    sums = weighted_totals(pts, keys + ["prediction"])
+    sums = vector_totals(pts, keys + ["prediction"])
     sq = pts.groupBy(*keys, "prediction").agg(F.sum(F.col("weight") * F.col("__sq")).alias("tq"))
     stats = (
         sums.join(sq, keys + ["prediction"])
@@ -138,7 +144,7 @@ def silhouette(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.col("__sq") - F.lit(2.0) * dot / c["tw"] + c["tq"] / c["tw"]
 
     scored = (
-        pts.join(stats, keys)
+        pts.join(small(stats), keys)
         .withColumn("__own", F.get(F.filter("stats", lambda c: c["prediction"] == F.col("prediction")), 0))
         .withColumn("__a", F.greatest(avg_sq(F.col("__own")), F.lit(0.0)))
         .withColumn(

@@ -53,15 +53,21 @@ def judged_records(records: DataFrame, datasets: DataFrame) -> DataFrame:
     return records.join(feeds, "dataset_id", "left").withColumn("reason", reason)
 
 
+def valid_records(weighted_points: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Valid records, not numbered.
+
+    Columns: dataset_id, point_id, seq, features, weight, k, window_size.
+    """
+    return judged_records(winning_records(weighted_points), datasets).where(F.col("reason").isNull()).select(
+        "dataset_id", "point_id", "seq", "features", "weight", "k", "window_size"
+    )
+
+
 def clean_points(weighted_points: DataFrame, datasets: DataFrame) -> DataFrame:
     """Valid records numbered 0, 1, 2, ... per feed by (seq, point_id).
 
     Columns: dataset_id, point_id, seq, id, features, weight, k, window_size.
     """
-    judged = judged_records(winning_records(weighted_points), datasets)
-    valid = judged.where(F.col("reason").isNull()).select(
-        "dataset_id", "point_id", "seq", "features", "weight", "k", "window_size"
-    )
-    return gapless_ids(valid, ["dataset_id"], ["seq", "point_id"]).select(
+    return gapless_ids(valid_records(weighted_points, datasets), ["dataset_id"], ["seq", "point_id"]).select(
         "dataset_id", "point_id", "seq", "id", "features", "weight", "k", "window_size"
     )

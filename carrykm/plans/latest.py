@@ -82,9 +82,9 @@ def assignments(spark: SparkSession, tables_dir: str, reused: bool = False) -> D
     ``reused``: the caller reads the result in several branches, so it is
     written once to the shared checkpoint folder.
     """
-    pts = weighted_jobs.clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k")
+    pts = weighted_jobs.valid(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k")
     out = reports.assign(pts, _latest_sets(spark, tables_dir), ["dataset_id"], broadcast=True)
-    return materialize(out.drop("centres"), "assignments") if reused else out
+    return materialize(out, "assignments") if reused else out
 
 
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ def cluster_distance_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def point_center_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean weighted point against every latest centre of its feed,
     ranked from the nearest (equal distances by lower prediction)."""
-    pts = weighted_jobs.clean(spark, tables_dir).select("dataset_id", "point_id", "features")
+    pts = weighted_jobs.valid(spark, tables_dir).select("dataset_id", "point_id", "features")
     ranked = F.array_sort(
         F.transform(
             "centres",
@@ -254,7 +254,7 @@ def cluster_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     points under their nearest latest centres."""
     assigned = assignments(spark, tables_dir, reused=True)
     feeds = assigned.select("dataset_id").distinct()
-    sil = reports.silhouette(assigned, ["dataset_id"])
+    sil = reports.silhouette(assigned, ["dataset_id"], broadcast=True)
     return feeds.join(sil, "dataset_id", "left").select(
         "dataset_id", F.coalesce("clusters", F.lit(0)).alias("clusters"), "silhouette"
     )
@@ -263,7 +263,7 @@ def cluster_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per latest centre with points: weighted mean, minimum and maximum of
     each coordinate of its assigned points."""
-    return feature_summary(assignments(spark, tables_dir, reused=True), ["dataset_id", "prediction"])
+    return feature_summary(assignments(spark, tables_dir), ["dataset_id", "prediction"])
 
 
 def approx_dist_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -191,7 +191,7 @@ def ingest_point_lines(
 
 def count_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: valid points, the windows they fill and the last window's size."""
-    per_feed = points(spark, tables_dir).groupBy("dataset_id", "window_size").agg(
+    per_feed = L.valid_lines(_judged(spark, tables_dir)).groupBy("dataset_id", "window_size").agg(
         F.count(F.lit(1)).alias("points")
     )
     windows = legacy_window_count(F.col("points"), F.col("window_size"))
@@ -222,7 +222,7 @@ def window_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def point_density_grid(spark: SparkSession, tables_dir: str, cells: int = 100) -> DataFrame:
     """Per feed, counts of text points on a cells-by-cells grid over the first two coordinates."""
-    pts = points(spark, tables_dir).where(F.size("features") >= 2).select(
+    pts = L.valid_lines(_judged(spark, tables_dir)).where(F.size("features") >= 2).select(
         "dataset_id", F.col("features")[0].alias("x"), F.col("features")[1].alias("y")
     )
     bounds = pts.groupBy("dataset_id").agg(

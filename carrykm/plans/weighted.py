@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carrykm.functions.vectors import euclidean, nearest, normalized
+from carrykm.functions.vectors import euclidean, normalized
 from carrykm.operators import weighted as W
 from carrykm.operators.chain import RULE_FIRST, run_chain, summarize_groups
 from carrykm.operators.kmeans_parallel import parallel_init, parallel_init_each_k
+from carrykm.operators.nearest import with_nearest
 from carrykm.operators.overtaking import overtaken_by
+from carrykm.operators.reports import centre_sets
 from carrykm.operators.summarize import (
     assigned_weights,
     first_distinct_seeds,
@@ -38,6 +40,11 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.clean_points(tables.weighted_points(spark, tables_dir), tables.datasets(spark, tables_dir))
 
 
+def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean weighted points without ids, for jobs that need no numbering."""
+    return W.valid_records(tables.weighted_points(spark, tables_dir), tables.datasets(spark, tables_dir))
+
+
 def clean_weighted_points(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and deduplicate the weighted feed; number valid records per feed
     from 0 in (seq, point_id) order. The clean table is written partitioned by
@@ -96,8 +103,8 @@ def windowed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summarize_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's clean weighted points reduced, as one window, to at most k
     weighted centres by the deterministic rule (distributed over the feed)."""
-    pts = materialize(clean(spark, tables_dir).select("dataset_id", "id", "features", "weight", "k"), "clean-points")
-    return summarize(pts, ["dataset_id"], ["id"], "k", max_k(spark, tables_dir), broadcast=True)
+    pts = materialize(valid(spark, tables_dir).select("dataset_id", "seq", "point_id", "features", "weight", "k"), "clean-points")
+    return summarize(pts, ["dataset_id"], ["seq", "point_id"], "k", max_k(spark, tables_dir), broadcast=True)
 
 
 def collapse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +132,7 @@ def collapse_then_summarize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_points(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per feed: exact clean record count and a HyperLogLog++ estimate of its
     distinct vectors (never above the record count)."""
-    pts = clean(spark, tables_dir)
+    pts = valid(spark, tables_dir)
     return pts.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct(F.xxhash64(normalized(F.col("features"))), rsd).alias("approx"),
@@ -179,9 +186,9 @@ def converged_weighted_kmeans(
     moves are a small table written under the checkpoint folder after every
     round; the driver only asks whether any feed still moves.
     """
-    pts = materialize(clean(spark, tables_dir).select("dataset_id", "id", "features", "weight", "k"), "clean-points")
+    pts = materialize(valid(spark, tables_dir).select("dataset_id", "seq", "point_id", "features", "weight", "k"), "clean-points")
     plain = pts.select("dataset_id", "features", "weight")
-    seeds = first_distinct_seeds(pts, ["dataset_id"], ["id"], "k", max_k(spark, tables_dir))
+    seeds = first_distinct_seeds(pts, ["dataset_id"], ["seq", "point_id"], "k", max_k(spark, tables_dir))
     state = materialize(
         seeds.select(
             "dataset_id", "prediction", "features", F.lit(0).alias("rounds"), F.lit(True).alias("moving")
@@ -217,7 +224,7 @@ def converged_weighted_kmeans(
 
 def kmeans_parallel_init(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """k starting centres per feed by k-means|| with 3 rounds."""
-    pts = materialize(clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k"), "clean-points")
+    pts = materialize(valid(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k"), "clean-points")
     return parallel_init(spark, pts, "k", max_k(spark, tables_dir), 3, seed)
 
 
@@ -231,7 +238,7 @@ def _fit(spark: SparkSession, pts: DataFrame, k_col: str, k_max: int, seed: int)
 def fit_weighted_kmeans(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """The original job's fit on each feed's clean weighted points: k-means||
     seeds (3 rounds), one weighted Lloyd step, final reassignment."""
-    pts = materialize(clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k"), "clean-points")
+    pts = materialize(valid(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k"), "clean-points")
     return _fit(spark, pts, "k", max_k(spark, tables_dir), seed)
 
 
@@ -245,23 +252,22 @@ def cost_by_k(spark: SparkSession, tables_dir: str, k_values: tuple[int, ...] =
     handful of k values (a fixed parameter list) and the centre sets, at most
     k per feed and k, are broadcast.
     """
-    pts = materialize(clean(spark, tables_dir).select("dataset_id", "point_id", "features", "weight"), "clean-points")
-    seeds = parallel_init_each_k(spark, pts, tuple(k_values), 3, seed)
+    pts = materialize(valid(spark, tables_dir).select("dataset_id", "point_id", "features", "weight"), "clean-points")
+    seeds = materialize(parallel_init_each_k(spark, pts, tuple(k_values), 3, seed), "seeds", spread=False)
     keys = ["dataset_id", "k"]
     per_k = pts.select(
         "dataset_id", "features", "weight",
         F.explode(F.array(*[F.lit(k) for k in k_values])).alias("k"),
     )
     moved = materialize(move_centres(per_k, seeds, keys, True), "fits", spread=False)
-    sets = moved.groupBy(*keys).agg(F.collect_list(F.struct("prediction", "features")).alias("centres"))
+    sets = centre_sets(moved.withColumn("weight", F.lit(0.0)), keys)
     return (
-        per_k.join(F.broadcast(sets), keys)
-        .withColumn("__d2", nearest(F.col("features"), F.col("centres"))["d2"])
+        with_nearest(per_k, sets, keys)
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("points"),
             F.sum("weight").alias("total_weight"),
-            F.sum(F.col("weight") * F.col("__d2")).alias("cost"),
+            F.sum(F.col("weight") * F.col("d2")).alias("cost"),
         )
         .select("dataset_id", F.col("k").cast("int").alias("k"), "points", "total_weight", "cost")
     )
