@@ -14,7 +14,7 @@ feeds at once and from keeping each unit of work bounded:
   the next job; it never passes through the driver. Block outputs are
   written there too, so the lineage of a long chain never grows.
 
-When every feed fits in one block (the usual case) there is exactly one job.
+When every feed fits in one block (the usual case) there is exactly one block job.
 """
 
 from __future__ import annotations
@@ -52,6 +52,11 @@ DEFAULT_MAX_BLOCK_POINTS = 2_000_000
 RULE_FIRST = "first"
 RULE_PARALLEL = "parallel"
 
+#: What a centre weighs as a row of the next window's input.
+CARRY_SUM = "sum"  # the total weight of the rows assigned to it
+CARRY_COUNT = "count"  # their number, a carried row counting once
+CARRY_UNIT = "unit"  # 1
+
 
 def _rng(seed: int, dataset_id: int, window_id: int) -> np.random.Generator:
     digest = hashlib.blake2b(f"{seed}:{dataset_id}:{window_id}".encode(), digest_size=8).digest()
@@ -76,7 +81,17 @@ def summarize_window_rows(
     return kernels.summarize_first(x, w, k)
 
 
-def _chain_group(rule: str, seed: int):
+def carried_weights(x: np.ndarray, w: np.ndarray, centres: np.ndarray, weights: np.ndarray, carry: str) -> np.ndarray:
+    """The centres' weights in the next window, from the input ``x``, ``w`` and
+    the weight assigned to each centre."""
+    if carry == CARRY_SUM:
+        return weights
+    if carry == CARRY_UNIT:
+        return np.ones(len(centres))
+    return kernels.final_weights(x, np.ones(len(x)), centres) if len(centres) else weights
+
+
+def _chain_group(rule: str, seed: int, carry: str = CARRY_SUM):
     def run(points: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
         if len(points) == 0:
             return pd.DataFrame(columns=[f.name for f in SUMMARY_SCHEMA.fields])
@@ -90,6 +105,8 @@ def _chain_group(rule: str, seed: int):
             xp, wp = _stack(grp["features"]), grp["weight"].to_numpy(dtype=np.float64)
             rng = _rng(seed, dataset_id, int(window_id)) if rule == RULE_PARALLEL else None
             centres, weights, preds = summarize_window_rows(xc, wc, xp, wp, k, rule, rng)
+            if carry != CARRY_SUM:
+                weights = carried_weights(np.vstack([a for a in (xc, xp) if len(a)]), np.append(wc, wp), centres, weights, carry)
             for c, wt, p in zip(centres, weights, preds):
                 out.append((dataset_id, int(window_id), int(p), [float(v) for v in c], float(wt)))
             xc, wc = centres, weights
@@ -111,6 +128,7 @@ def run_chain(
     seed: int = 42,
     max_block_points: int = DEFAULT_MAX_BLOCK_POINTS,
     output_dir: str | None = None,
+    carry: str = CARRY_SUM,
 ) -> DataFrame:
     """Run the window chain for every feed and return all window summaries.
 
@@ -118,8 +136,11 @@ def run_chain(
     feed are consecutive). ``feeds``: dataset_id, k, window_size.
     ``initial_state``: summary rows carried into each feed's first window
     present in ``points`` (for a resumed run). Returns dataset_id, window_id,
-    prediction, features, weight.
+    prediction, features, weight: what the centre weighs in the next window, by
+    the ``carry`` rule (by default the total weight assigned to it).
     """
+    if carry not in (CARRY_SUM, CARRY_COUNT, CARRY_UNIT):
+        raise ValueError(f"unknown carry rule: {carry}")
     feed_cols = F.broadcast(feeds.select("dataset_id", "k", "window_size"))
     per_block = F.greatest(
         F.lit(1).cast("long"),
@@ -138,7 +159,7 @@ def run_chain(
     bounds = blocked.agg(F.max("block").alias("last")).collect()[0]
     last_block = -1 if bounds["last"] is None else int(bounds["last"])
     state = initial_state.select(*SUMMARY_SCHEMA.fieldNames()) if initial_state is not None else _empty_state(spark)
-    fn = _chain_group(rule, seed)
+    fn = _chain_group(rule, seed, carry)
 
     def one_block(block_points: DataFrame, carried: DataFrame) -> DataFrame:
         return (
@@ -147,13 +168,8 @@ def run_chain(
             .applyInPandas(fn, SUMMARY_SCHEMA)
         )
 
-    if last_block <= 0:
-        result = one_block(blocked.where(F.col("block") == 0), state)
-        if output_dir is not None:
-            result.write.mode("overwrite").parquet(output_dir)
-            return spark.read.parquet(output_dir)
-        return result
-
+    if last_block < 0:
+        return _empty_state(spark)
     staged_points = scratch_path(spark, "chain-points")
     blocked.write.partitionBy("block").parquet(staged_points)
     out_dir = output_dir or scratch_path(spark, "chain-summaries")

@@ -132,7 +132,7 @@ def window_distance_reports(spark: SparkSession, tables_dir: str, output_dir: st
     pts = chain_points(spark, tables_dir)
     report = distance_reports(spark, tables_dir, pts, deterministic_chain(spark, tables_dir, pts))
     report = materialize(report, "reports", spread=False)
-    writers.write_csv_report(report, output_dir or scratch_path(spark, "reports-text"), ["dataset_id", "window_id"])
+    writers.write_csv_report(writers.with_window_range(report), output_dir or scratch_path(spark, "reports-text"), writers.WINDOW_RANGES)
     return report
 
 
@@ -223,7 +223,7 @@ def window_plot_layers(spark: SparkSession, tables_dir: str, output_dir: str | N
     pts = chain_points(spark, tables_dir)
     layers = plot_layers(pts, deterministic_chain(spark, tables_dir, pts))
     if output_dir is not None:
-        writers.write_partitioned(layers, output_dir, ["dataset_id", "window_id"])
+        writers.write_partitioned(writers.with_window_range(layers), output_dir, writers.WINDOW_RANGES)
     return layers
 
 
@@ -245,9 +245,9 @@ def incremental_kmeans_from_lines(
     k-means|| (3 rounds) and one weighted Lloyd step, then every input row is
     reassigned to its nearest fitted centre for the carried weights.
 
-    It writes, per feed and window: window 1's input points, later windows'
-    merged inputs, the summary, the distance report (CSV, vectors as text) and
-    the plot layers, under ``output_dir`` (by default a fresh folder).
+    It writes every window's input (from window 2 on with the carried centres),
+    summary, distance report (CSV, vectors as text) and plot layers, by feed and
+    range of windows, under ``output_dir`` (by default a fresh folder).
     """
     pts = chain_points(spark, tables_dir)
     output_dir = output_dir or scratch_path(spark, "job")
@@ -255,9 +255,9 @@ def incremental_kmeans_from_lines(
         spark, pts, _feeds(spark, tables_dir), RULE_PARALLEL, seed=seed,
         output_dir=scratch_path(spark, "chain-summaries"),
     )
-    keys = ["dataset_id", "window_id"]
-    writers.write_partitioned(merged_inputs(pts, summaries), f"{output_dir}/inputs", keys)
-    kept = writers.written(summaries, f"{output_dir}/summaries", keys)
-    writers.write_csv_report(distance_reports(spark, tables_dir, pts, summaries), f"{output_dir}/reports", keys)
-    writers.write_partitioned(plot_layers(pts, summaries), f"{output_dir}/plots", keys)
-    return kept
+    ranged, keys = writers.with_window_range, writers.WINDOW_RANGES
+    writers.write_partitioned(ranged(merged_inputs(pts, summaries)), f"{output_dir}/inputs", keys)
+    kept = writers.written(ranged(summaries), f"{output_dir}/summaries", keys)
+    writers.write_csv_report(ranged(distance_reports(spark, tables_dir, pts, summaries)), f"{output_dir}/reports", keys)
+    writers.write_partitioned(ranged(plot_layers(pts, summaries)), f"{output_dir}/plots", keys)
+    return kept.drop("window_range")

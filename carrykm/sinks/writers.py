@@ -18,6 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+#: Layout of tables that hold few rows for each of very many windows.
+WINDOW_RANGES = ["dataset_id", "window_range"]
+
+
+def with_window_range(df: DataFrame, windows: int = 1000) -> DataFrame:
+    """Add ``window_range``: 0 for the first ``windows`` windows, then 1, 2, ...
+
+    A folder for each window would hold a few hundred rows; a folder for a range
+    of windows keeps files large, and ``window_id`` stays a column.
+    """
+    return df.withColumn("window_range", F.floor((F.col("window_id") - 1) / windows))
+
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_cols``, replacing
