@@ -55,6 +55,13 @@ def deterministic_chain(spark: SparkSession, tables_dir: str, pts: DataFrame | N
     )
 
 
+def seeded_chain(spark: SparkSession, tables_dir: str, pts: DataFrame, seed: int) -> DataFrame:
+    """All window summaries with k-means|| seeds, as the original job fits them, written once."""
+    return run_chain(
+        spark, pts, _feeds(spark, tables_dir), RULE_PARALLEL, seed=seed, output_dir=scratch_path(spark, "chain-summaries")
+    )
+
+
 def incremental_kmeans_per_dataset(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -251,10 +258,7 @@ def incremental_kmeans_from_lines(
     """
     pts = chain_points(spark, tables_dir)
     output_dir = output_dir or scratch_path(spark, "job")
-    summaries = run_chain(
-        spark, pts, _feeds(spark, tables_dir), RULE_PARALLEL, seed=seed,
-        output_dir=scratch_path(spark, "chain-summaries"),
-    )
+    summaries = seeded_chain(spark, tables_dir, pts, seed)
     ranged, keys = writers.with_window_range, writers.WINDOW_RANGES
     writers.write_partitioned(ranged(merged_inputs(pts, summaries)), f"{output_dir}/inputs", keys)
     kept = writers.written(ranged(summaries), f"{output_dir}/summaries", keys)

@@ -175,24 +175,20 @@ def incremental_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_chain(spark, pts, feeds, RULE_FIRST)
 
 
-def converged_weighted_kmeans(
-    spark: SparkSession, tables_dir: str, tol: float = 1e-4, max_rounds: int = 20
-) -> DataFrame:
-    """Weighted Lloyd rounds from the first k distinct vectors until no centre
-    moves more than ``tol`` (or ``max_rounds``), then a final assignment.
+def lloyd_rounds(points: DataFrame, seeds: DataFrame, keys: list[str], tol: float, max_rounds: int) -> DataFrame:
+    """Weighted Lloyd rounds until no centre of a group moves more than ``tol``,
+    or ``max_rounds`` have run.
 
-    Each round is one distributed assign-and-move over the feeds still moving.
-    The centres (k per feed), each feed's round count and whether it still
+    ``points``: keys, features, weight; ``seeds``: keys, prediction, features.
+    Returns the seeds' columns with the moved vectors, and ``rounds``.
+
+    Each round is one distributed assign-and-move over the groups still moving.
+    The centres (k per group), each group's round count and whether it still
     moves are a small table written under the checkpoint folder after every
-    round; the driver only asks whether any feed still moves.
+    round; the driver only asks whether any group still moves.
     """
-    pts = materialize(valid(spark, tables_dir).select("dataset_id", "seq", "point_id", "features", "weight", "k"), "clean-points")
-    plain = pts.select("dataset_id", "features", "weight")
-    seeds = first_distinct_seeds(pts, ["dataset_id"], ["seq", "point_id"], "k", max_k(spark, tables_dir))
     state = materialize(
-        seeds.select(
-            "dataset_id", "prediction", "features", F.lit(0).alias("rounds"), F.lit(True).alias("moving")
-        ),
+        seeds.select(*keys, "prediction", "features", F.lit(0).alias("rounds"), F.lit(True).alias("moving")),
         "converging-centres",
         spread=False,
     )
@@ -200,25 +196,29 @@ def converged_weighted_kmeans(
         live = state.where("moving")
         if live.isEmpty():
             break
-        feeds = live.select("dataset_id").distinct()
-        moved = move_centres(
-            plain.join(F.broadcast(feeds), "dataset_id"),
-            live.select("dataset_id", "prediction", "features"),
-            ["dataset_id"],
-            True,
-        ).withColumnRenamed("features", "__new")
-        stepped = live.join(moved, ["dataset_id", "prediction"]).withColumn(
+        moved = move_centres(points, live.select(*keys, "prediction", "features"), keys, True)
+        stepped = live.join(moved.withColumnRenamed("features", "__new"), [*keys, "prediction"]).withColumn(
             "__shift", euclidean(F.col("features"), F.col("__new"))
         )
-        still = F.max("__shift").over(Window.partitionBy("dataset_id")) > F.lit(tol)
+        still = F.max("__shift").over(Window.partitionBy(*keys)) > F.lit(tol)
         stepped = stepped.select(
-            "dataset_id", "prediction", F.col("__new").alias("features"),
-            (F.col("rounds") + 1).alias("rounds"), still.alias("moving"),
+            *keys, "prediction", F.col("__new").alias("features"), (F.col("rounds") + 1).alias("rounds"), still.alias("moving")
         )
         state = materialize(state.where(~F.col("moving")).unionByName(stepped), "converging-centres", spread=False)
-    final = state.select("dataset_id", "prediction", "features")
-    out = assigned_weights(plain, final, ["dataset_id"], True)
-    done = state.groupBy("dataset_id").agg(F.max("rounds").alias("rounds"))
+    return state.drop("moving")
+
+
+def converged_weighted_kmeans(
+    spark: SparkSession, tables_dir: str, tol: float = 1e-4, max_rounds: int = 20
+) -> DataFrame:
+    """Weighted Lloyd rounds from the first k distinct vectors until no centre
+    moves more than ``tol`` (or ``max_rounds``), then a final assignment."""
+    pts = materialize(valid(spark, tables_dir).select("dataset_id", "seq", "point_id", "features", "weight", "k"), "clean-points")
+    plain = pts.select("dataset_id", "features", "weight")
+    seeds = first_distinct_seeds(pts, ["dataset_id"], ["seq", "point_id"], "k", max_k(spark, tables_dir))
+    final = lloyd_rounds(plain, seeds, ["dataset_id"], tol, max_rounds)
+    out = assigned_weights(plain, final.drop("rounds"), ["dataset_id"], True)
+    done = final.groupBy("dataset_id").agg(F.max("rounds").alias("rounds"))
     return out.join(F.broadcast(done), "dataset_id")
 
 
@@ -228,18 +228,57 @@ def kmeans_parallel_init(spark: SparkSession, tables_dir: str, seed: int = 42) -
     return parallel_init(spark, pts, "k", max_k(spark, tables_dir), 3, seed)
 
 
-def _fit(spark: SparkSession, pts: DataFrame, k_col: str, k_max: int, seed: int) -> DataFrame:
-    seeds = materialize(parallel_init(spark, pts, k_col, k_max, 3, seed), "seeds", spread=False)
+def fit_weighted_kmeans(
+    spark: SparkSession, tables_dir: str, seed: int = 42, k: int | None = None, max_iter: int = 1, init_steps: int = 3,
+    tol: float = 1e-4,
+) -> DataFrame:
+    """Fit k weighted centres to each feed's clean weighted points: k-means||
+    seeds (``init_steps`` rounds), weighted Lloyd rounds until no centre moves
+    more than ``tol`` or ``max_iter`` have run, final reassignment. The defaults
+    are the original job's settings; ``k`` comes from the catalogue unless given."""
+    pts = valid(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k")
+    pts = materialize(pts if k is None else pts.withColumn("k", F.lit(k)), "clean-points")
+    seeds = parallel_init(spark, pts, "k", k or max_k(spark, tables_dir), init_steps, seed)
     plain = pts.select("dataset_id", "features", "weight")
-    moved = materialize(move_centres(plain, seeds, ["dataset_id"], True), "moved-centres", spread=False)
-    return assigned_weights(plain, moved, ["dataset_id"], True)
+    centres = lloyd_rounds(plain, seeds, ["dataset_id"], tol, max_iter)
+    return assigned_weights(plain, centres.drop("rounds"), ["dataset_id"], True)
 
 
-def fit_weighted_kmeans(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """The original job's fit on each feed's clean weighted points: k-means||
-    seeds (3 rounds), one weighted Lloyd step, final reassignment."""
+def tune_fit_settings(
+    spark: SparkSession, tables_dir: str, max_iters: tuple[int, ...] = (1, 20), init_steps: tuple[int, ...] = (2, 3),
+    tol: float = 1e-4, seed: int = 42,
+) -> DataFrame:
+    """Fit every feed under each pair of settings and report the fit's rounds,
+    centres and cost; ``best`` marks one fit per feed with the lowest cost.
+
+    Fits with equal ``init_steps`` start from the same seeds. All feeds and both
+    seedings run in the same passes over the points.
+    """
     pts = materialize(valid(spark, tables_dir).select("dataset_id", "point_id", "features", "weight", "k"), "clean-points")
-    return _fit(spark, pts, "k", max_k(spark, tables_dir), seed)
+    keys = ["dataset_id", "init_steps"]
+    k_max = max_k(spark, tables_dir)
+    seeds = None
+    for steps in init_steps:
+        drawn = parallel_init(spark, pts, "k", k_max, steps, seed).withColumn("init_steps", F.lit(steps))
+        seeds = drawn if seeds is None else seeds.unionByName(drawn)
+    seeds = materialize(seeds, "seeds", spread=False)
+    plain = pts.select("dataset_id", "features", "weight")
+    per_seeding = plain.withColumn("init_steps", F.explode(F.array(*map(F.lit, init_steps))))
+    fits = None
+    for rounds in max_iters:
+        fit = lloyd_rounds(per_seeding, seeds, keys, tol, rounds).withColumn("max_iter", F.lit(rounds))
+        fits = fit if fits is None else fits.unionByName(fit)
+    keys = ["dataset_id", "max_iter", "init_steps"]
+    per_fit = per_seeding.withColumn("max_iter", F.explode(F.array(*map(F.lit, max_iters))))
+    costs = with_nearest(per_fit, centre_sets(fits.withColumn("weight", F.lit(0.0)), keys), keys).groupBy(*keys).agg(
+        F.sum(F.col("weight") * F.col("d2")).alias("cost")
+    )
+    centres = fits.groupBy(*keys).agg(
+        F.max("rounds").alias("rounds"),
+        F.transform(F.array_sort(F.collect_list(F.struct("prediction", "features"))), lambda c: c["features"]).alias("centers"),
+    )
+    rank = F.row_number().over(Window.partitionBy("dataset_id").orderBy("cost", "max_iter", "init_steps"))
+    return centres.join(costs, keys).select(*keys, "rounds", "centers", "cost", (rank == 1).alias("best"))
 
 
 def cost_by_k(spark: SparkSession, tables_dir: str, k_values: tuple[int, ...] = tuple(range(2, 11)), seed: int = 42) -> DataFrame:

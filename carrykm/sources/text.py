@@ -7,8 +7,8 @@ numbered 1, 2, 3, ... per file by block offsets (see
 ``carrykm.operators.numbering``). The scan-order id is not stable across
 recomputation, so the scan is materialized before numbering.
 
-Lines end at ``\n`` only: a carriage return before it stays in the value,
-byte for byte, as a point line keeps it (the tokenizer strips it).
+By default lines end at ``\n`` only: a carriage return before it stays in the
+value, byte for byte, as a point line keeps it (the tokenizer strips it).
 """
 
 from __future__ import annotations
@@ -20,16 +20,17 @@ from carrykm.operators.numbering import gapless_ids
 from carrykm.session import materialize
 
 
-def read_point_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
+def read_point_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """Lines of every text file under ``path``: file_path, line_no (from 1), value.
 
-    The schema is fixed to one string column, as for any point feed.
+    The schema is fixed to one string column, as for any point feed. With
+    ``line_sep=None`` a line ends at ``\n``, ``\r`` or both.
     """
+    reader = spark.read.schema("value string").option("recursiveFileLookup", "true")
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     scanned = materialize(
-        spark.read.schema("value string")
-        .option("lineSep", line_sep)
-        .option("recursiveFileLookup", "true")
-        .text(path)
+        reader.text(path)
         .select(
             "value",
             F.col("_metadata.file_path").alias("file_path"),
