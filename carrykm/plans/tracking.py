@@ -1,12 +1,15 @@
-"""Jobs that compare a window with the centres carried into it: outliers, the
-choice of carried weight, and clusters followed from window to window."""
+"""Jobs that judge the window chain: outliers against the carried centres, the
+choice of carried weight, clusters followed from window to window, and final
+clusters against codes from outside."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carrykm.functions import tokens as T
 from carrykm.functions.vectors import nearest
+from carrykm.operators import lines as L
 from carrykm.operators import reports
 from carrykm.operators.chain import CARRY_COUNT, CARRY_SUM, CARRY_UNIT, RULE_FIRST, run_chain
 from carrykm.plans import chain
@@ -107,3 +110,48 @@ def track_clusters(spark: SparkSession, tables_dir: str, seed: int = 42) -> Data
     of the centre where each one's track began."""
     pts = chain.chain_points(spark, tables_dir)
     return follow_tracks(chain.seeded_chain(spark, tables_dir, pts, seed))
+
+
+def grouping_agreement(labelled: DataFrame) -> DataFrame:
+    """How well two groupings of a feed's rows agree.
+
+    ``labelled``: dataset_id, prediction, code. Returns dataset_id, points,
+    codes, clusters, purity and adjusted_rand (the adjusted Rand index; NULL
+    where it is not defined). Only counts of (cluster, code) pairs are shuffled.
+    """
+    cells = labelled.groupBy("dataset_id", "prediction", "code").agg(F.count("*").alias("n"))
+
+    def pairs(n):
+        return F.sum(n.cast("double") * (n - 1) / 2)
+
+    by_cluster = cells.groupBy("dataset_id", "prediction").agg(
+        F.sum("n").alias("n"), F.max("n").alias("largest"), pairs(F.col("n")).alias("both")
+    ).groupBy("dataset_id").agg(
+        F.sum("n").alias("points"), F.count("*").alias("clusters"), F.sum("largest").alias("largest"),
+        F.sum("both").alias("both"), pairs(F.col("n")).alias("a"),
+    )
+    by_code = cells.groupBy("dataset_id", "code").agg(F.sum("n").alias("n")).groupBy("dataset_id").agg(
+        F.count("*").alias("codes"), pairs(F.col("n")).alias("b")
+    )
+    every = F.col("points").cast("double") * (F.col("points") - 1) / 2
+    chance = F.col("a") * F.col("b")
+    span = every * (F.col("a") + F.col("b")) / 2 - chance
+    return by_cluster.join(by_code, "dataset_id").select(
+        "dataset_id", "points", "codes", "clusters", (F.col("largest") / F.col("points")).alias("purity"),
+        F.when(span != 0, (every * F.col("both") - chance) / span).alias("adjusted_rand"),
+    )
+
+
+def cluster_code_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the final clusters of feeds whose lines end with a producer code
+    with those codes, which clustering never sees. Codes that aren't numbers
+    are left out."""
+    judged = L.judged_lines(line_jobs.parsed_lines(spark, tables_dir))
+    pts = materialize(L.valid_points(judged.where("label_token")), "chain-points")
+    summaries = chain.deterministic_chain(spark, tables_dir, pts)
+    last = summaries.groupBy("dataset_id").agg(F.max("window_id").alias("window_id"))
+    final = reports.centre_sets(summaries.join(last, WINDOW, "left_semi"), ["dataset_id"])
+    coded = judged.where("valid and label_token").select(
+        "dataset_id", F.col("coords").alias("features"), T.token_number(F.try_element_at(T.raw_tokens(F.col("value")), F.lit(-1))).alias("code")
+    ).where(F.col("code").isNotNull())
+    return grouping_agreement(reports.assign(coded, final, ["dataset_id"], broadcast=True))
