@@ -94,16 +94,30 @@ def window_runs(units: np.ndarray, bounds: np.ndarray, window: int, gram: int) -
     return owner, first - bounds[owner], counts[full], keys[first].view(np.int64), twice[full]
 
 
+def window_hashes(split: Callable, packed: pa.Array, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits for each window of some packed strings, of each of which the
+    first ``counts`` units start a window."""
+    data, offsets = flat_text(packed)
+    hashes = []
+    for seed in (0, 1):
+        units, bounds, _, _ = split(data, offsets, seed)
+        places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - bounds[:-1], counts)
+        hashes.append(span_hashes(units, window, seed)[places])
+    return hashes[0], hashes[1]
+
+
 def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 2_000) -> DataFrame:
     """Where windows start that also start elsewhere in ``texts``.
 
     ``texts`` has columns ``key`` (unique), ``text`` and ``copies``. Columns of
     the result: key, spans (array of first window and number of windows).
 
-    Keys shared by more than ``largest_bucket`` runs, as in a passage that many
-    texts quote, aren't gathered in one bucket. Their windows are hashed (128
-    bits) and counted one by one, which Spark spreads evenly. Both ways find
-    the same windows.
+    A key shared by more than ``largest_bucket`` runs, as in a passage that many
+    texts quote, has several buckets, among which its runs are dealt by a hash
+    of their places. Each bucket finds the windows that it holds twice, and
+    sends on one of each distinct window, with 128 bits of hash, to be compared
+    with those of the other buckets. So a passage's copies are gathered nowhere
+    and are one row for each bucket, however many there are.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,21 +127,22 @@ def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 2_000)
             yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(start), pa.array(n), pa.array(least), pa.array(1 + twice)], names=["key", "start", "n", "least", "places"])
 
     found = texts.mapInArrow(runs, "key binary, start long, n long, least long, places long")
-    shared = found.groupBy("least").agg(F.sum("places").alias("places")).filter("places > 1").withColumn("hot", F.col("places") > largest_bucket).drop("places")
-    wanted = found.drop("places").join(shared, "least").groupBy("key").agg(F.collect_list(F.struct("start", "n", "least", "hot")).alias("runs"))
+    shared = found.groupBy("least").agg(F.sum("places").alias("places")).filter("places > 1").select("least", F.ceil(F.col("places") / largest_bucket).alias("buckets"))
+    wanted = found.drop("places").join(shared, "least").groupBy("key").agg(F.collect_list(F.struct("start", "n", "least", "buckets")).alias("runs"))
     whole = texts.join(wanted, "key")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, BLOCK):
             data, offsets = flat_text(batch.column("text"))
             _, bounds, begins, ends = kind.split(data, offsets, 0)
-            text, start, n, least, hot = run_columns(batch)
-            keep = ~hot
-            text, start, n, least = text[keep], start[keep], n[keep], least[keep]
+            text, start, n, least, buckets = run_columns(batch)
+            own = key_numbers(batch.column("key"))[text]
+            dealt = mixed(own + start.astype(np.uint64) * MULTIPLIERS[0]) % buckets.astype(np.uint64)
+            bucket = np.where(buckets > 1, 1 + dealt.astype(np.int64), 0)
             first = bounds[text] + start
             places = zip(begins[first].tolist(), ends[first + n + kind.window - 2].tolist()) if len(first) else ()
             data = data.tobytes()
-            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(start), pa.array(n), pa.array(least), pa.array([data[a:b] for a, b in places], pa.binary())], names=["key", "start", "n", "least", "packed"])
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(start), pa.array(n), pa.array(least), pa.array(bucket), pa.array([data[a:b] for a, b in places], pa.binary())], names=["key", "start", "n", "least", "bucket", "packed"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -137,8 +152,8 @@ def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 2_000)
             size += batch.column("packed").nbytes
             if size >= BLOCK:
                 table = pa.Table.from_batches(waiting).combine_chunks()
-                least = table.column("least").to_numpy()
-                end = int(np.searchsorted(least, least[-1]))  # the last bucket may go on
+                least, bucket = table.column("least").to_numpy(), table.column("bucket").to_numpy()
+                end = int(np.argmax((least == least[-1]) & (bucket == bucket[-1])))  # the last bucket may go on
                 if end:
                     yield marked(table.slice(0, end))
                 waiting, size = table.slice(end).to_batches(), table.slice(end).nbytes
@@ -146,45 +161,47 @@ def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 2_000)
             yield marked(pa.Table.from_batches(waiting))
 
     def marked(table: pa.Table) -> pa.RecordBatch:
-        n = table.column("n").to_numpy()
-        seen = kind.repeated(table.column("packed").combine_chunks(), n)
+        """Spans of windows seen twice and, of keys with several buckets, one of
+        each distinct window."""
+        key, packed = (table.column(name).combine_chunks() for name in ("key", "packed"))
+        start, n, bucket = (table.column(name).to_numpy() for name in ("start", "n", "bucket"))
+        seen = kind.repeated(packed, n)
         run = np.repeat(np.arange(len(n)), n)
-        place = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+        place = np.arange(len(run)) - np.repeat(np.cumsum(n) - n - start, n)
         hits = np.flatnonzero(seen)
         new = np.ones(len(hits), bool)
         new[1:] = (np.diff(hits) > 1) | (np.diff(run[hits]) > 0)
         first = np.flatnonzero(new)
-        chosen = run[hits[first]]
-        return pa.RecordBatch.from_arrays([table.column("key").combine_chunks().take(pa.array(chosen)), pa.array(table.column("start").to_numpy()[chosen] + place[hits[first]]), pa.array(np.diff(np.append(first, len(hits))))], names=["key", "start", "n"])
-
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, BLOCK):
-            text, start, n, _, hot = run_columns(batch)
-            if not hot.any():
-                continue
-            text, start, n = text[hot], start[hot], n[hot]
-            hashes = []
-            for seed in (0, 1):
-                units, bounds, _, _ = kind.split(*flat_text(batch.column("text")), seed)
-                hashes.append(span_hashes(units, kind.window, seed))
-            owner = np.repeat(text, n)
-            place = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start, n)
-            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(owner)), pa.array(place), *(pa.array(h[bounds[owner] + place].view(np.int64)) for h in hashes)], names=["key", "start", "h1", "h2"])
-
-    packed = whole.mapInArrow(pack, "key binary, start long, n long, least long, packed binary")
-    in_buckets = packed.repartition("least").sortWithinPartitions("least").mapInArrow(count, "key binary, start long, n long")
-    windows = whole.filter(F.exists("runs", lambda run: run["hot"])).mapInArrow(hash_windows, "key binary, start long, h1 long, h2 long")
-    common = windows.groupBy("h1", "h2").count().filter("count > 1").drop("count")
-    one_by_one = windows.join(common, ["h1", "h2"], "left_semi").select("key", "start", F.lit(1).cast("long").alias("n"))
-    return in_buckets.union(one_by_one).groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+        chosen, lengths, copies = hits[first], np.diff(np.append(first, len(hits))), np.full(len(first), 2)
+        one, two = key_numbers(key)[run[chosen]], place[chosen].astype(np.uint64)
+        if (shared := np.flatnonzero(bucket)).size:
+            windows = np.flatnonzero(bucket[run] > 0)
+            h1, h2 = window_hashes(kind.split, packed.take(pa.array(shared)), n[shared], kind.window)
+            order = np.lexsort((h2, h1))
+            distinct = order[np.append(True, (np.diff(h1[order]) != 0) | (np.diff(h2[order]) != 0))]
+            windows = windows[distinct]
+            one, two = np.append(one, h1[distinct]), np.append(two, h2[distinct])
+            chosen, lengths, copies = np.append(chosen, windows), np.append(lengths, np.ones_like(windows)), np.append(copies, 1 + seen[windows])
+        columns = (one.view(np.int64), two.view(np.int64), copies, place[chosen], lengths)
+        return pa.RecordBatch.from_arrays([key.take(pa.array(run[chosen])), *map(pa.array, columns)], names=["key", "h1", "h2", "copies", "start", "n"])
+
+    packed = whole.mapInArrow(pack, "key binary, start long, n long, least long, bucket long, packed binary")
+    found = packed.repartition("least", "bucket").sortWithinPartitions("least", "bucket").mapInArrow(count, "key binary, h1 long, h2 long, copies long, start long, n long")
+    met = found.groupBy("h1", "h2").agg(F.sum("copies").alias("copies"), F.collect_list(F.struct("key", "start", "n")).alias("spans"))
+    return met.filter("copies > 1").select(F.inline("spans")).groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+
+
+def key_numbers(keys: pa.Array) -> np.ndarray:
+    """The first 64 bits of each text's key."""
+    return flat_text(keys)[0].reshape(-1, 16)[:, :8].copy().view(np.uint64).ravel()
 
 
 def run_columns(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Text number, start, n, least and hot of all runs in a batch."""
+    """Text number, start, n, least and buckets of all runs in a batch."""
     runs = batch.column("runs")
     values = runs.flatten()
     text = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False))
-    return text, *(values.field(name).to_numpy(zero_copy_only=False) for name in ("start", "n", "least", "hot"))
+    return text, *(values.field(name).to_numpy(zero_copy_only=False) for name in ("start", "n", "least", "buckets"))
 
 
 def text_key() -> F.Column:

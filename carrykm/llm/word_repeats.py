@@ -6,8 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carrykm.llm.repeats import MULTIPLIERS, Units, cut_repeats, mixed, span_hashes
-from carrykm.llm.texts import flat_text
+from carrykm.llm.repeats import MULTIPLIERS, Units, cut_repeats, mixed, window_hashes
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -38,16 +37,10 @@ def split_words(data: np.ndarray, offsets: np.ndarray, seed: int) -> tuple[np.nd
 def repeated_in_bucket(packed: pa.Array, counts: np.ndarray, window: int) -> np.ndarray:
     """Sort the windows of some packed strings by 128-bit hashes and mark those
     that are equal to a neighbour."""
-    data, offsets = flat_text(packed)
-    hashes = []
-    for seed in (0, 1):
-        words, bounds, _, _ = split_words(data, offsets, seed)
-        hashes.append(span_hashes(words, window, seed))
-    places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - bounds[:-1], counts)
-    first, second = (h[places] for h in hashes)
+    first, second = window_hashes(split_words, packed, counts, window)
     order = np.argsort(first)
     same = (first[order][1:] == first[order][:-1]) & (second[order][1:] == second[order][:-1])
-    seen = np.zeros(len(places), bool)
+    seen = np.zeros(len(first), bool)
     seen[order[1:][same]] = True
     seen[order[:-1][same]] = True
     return seen
@@ -57,7 +50,7 @@ def join_words(data: bytes, kept: list[tuple[int, int]], begins: np.ndarray, end
     return b" ".join(b" ".join(data[begins[a]:ends[b - 1]].split()) for a, b in kept)
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 35, largest_bucket: int = 20_000) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = 35, largest_bucket: int = 2_000) -> DataFrame:
     """Each distinct text without the words covered by a run of ``window`` words
     that also starts anywhere else, in the same text or another.
 

@@ -26,7 +26,7 @@ def brute(texts, window):
         yield len(text), sum(gone), [unit for unit, out in zip(text, gone) if not out]
 
 
-@pytest.mark.parametrize("largest_bucket", [2000, 1])
+@pytest.mark.parametrize("largest_bucket", [2000, 5, 1])
 def test_repeats_equal_brute_force(spark, largest_bucket):
     chance = random.Random(5)
     texts = [" ".join(chance.choice("a b cc é".split()) for _ in range(chance.randint(0, 30))) for _ in range(60)]
