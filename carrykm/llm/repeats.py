@@ -22,6 +22,8 @@ from carrykm.llm.texts import flat_text, slices
 
 #: Bytes of text that a task works on at a time.
 BLOCK = 2 << 20
+#: A span of windows of one text, with a number that equal windows share.
+SPAN = np.dtype([("key", "V16"), ("h1", "u8"), ("h2", "u8"), ("copies", "u1"), ("start", "i8"), ("n", "i8")])
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -114,10 +116,10 @@ def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 2_000)
 
     A key shared by more than ``largest_bucket`` runs, as in a passage that many
     texts quote, has several buckets, among which its runs are dealt by a hash
-    of their places. Each bucket finds the windows that it holds twice, and
-    sends on one of each distinct window, with 128 bits of hash, to be compared
-    with those of the other buckets. So a passage's copies are gathered nowhere
-    and are one row for each bucket, however many there are.
+    of their places. Each bucket finds the windows that it holds twice. One of
+    each distinct window goes on with 128 bits of hash, by which as many tasks
+    as the key has buckets compare those of all buckets. So a passage's copies
+    are gathered nowhere, and windows travel packed, not as rows of their own.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,53 +144,79 @@ def repeated_windows(texts: DataFrame, kind: Units, largest_bucket: int = 2_000)
             first = bounds[text] + start
             places = zip(begins[first].tolist(), ends[first + n + kind.window - 2].tolist()) if len(first) else ()
             data = data.tobytes()
-            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(start), pa.array(n), pa.array(least), pa.array(bucket), pa.array([data[a:b] for a, b in places], pa.binary())], names=["key", "start", "n", "least", "bucket", "packed"])
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(start), pa.array(n), pa.array(least), pa.array(bucket), pa.array(buckets), pa.array([data[a:b] for a, b in places], pa.binary())], names=["key", "start", "n", "least", "bucket", "buckets", "packed"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        size = 0
-        for batch in slices(batches, BLOCK // 2, "packed"):
-            waiting.append(batch)
-            size += batch.column("packed").nbytes
-            if size >= BLOCK:
-                table = pa.Table.from_batches(waiting).combine_chunks()
-                least, bucket = table.column("least").to_numpy(), table.column("bucket").to_numpy()
-                end = int(np.argmax((least == least[-1]) & (bucket == bucket[-1])))  # the last bucket may go on
-                if end:
-                    yield marked(table.slice(0, end))
-                waiting, size = table.slice(end).to_batches(), table.slice(end).nbytes
-        if waiting:
-            yield marked(pa.Table.from_batches(waiting))
-
-    def marked(table: pa.Table) -> pa.RecordBatch:
-        """Spans of windows seen twice and, of keys with several buckets, one of
-        each distinct window."""
-        key, packed = (table.column(name).combine_chunks() for name in ("key", "packed"))
-        start, n, bucket = (table.column(name).to_numpy() for name in ("start", "n", "bucket"))
-        seen = kind.repeated(packed, n)
-        run = np.repeat(np.arange(len(n)), n)
-        place = np.arange(len(run)) - np.repeat(np.cumsum(n) - n - start, n)
-        hits = np.flatnonzero(seen)
-        new = np.ones(len(hits), bool)
-        new[1:] = (np.diff(hits) > 1) | (np.diff(run[hits]) > 0)
-        first = np.flatnonzero(new)
-        chosen, lengths, copies = hits[first], np.diff(np.append(first, len(hits))), np.full(len(first), 2)
-        one, two = key_numbers(key)[run[chosen]], place[chosen].astype(np.uint64)
-        if (shared := np.flatnonzero(bucket)).size:
-            windows = np.flatnonzero(bucket[run] > 0)
-            h1, h2 = window_hashes(kind.split, packed.take(pa.array(shared)), n[shared], kind.window)
-            order = np.lexsort((h2, h1))
-            distinct = order[np.append(True, (np.diff(h1[order]) != 0) | (np.diff(h2[order]) != 0))]
-            windows = windows[distinct]
-            one, two = np.append(one, h1[distinct]), np.append(two, h2[distinct])
-            chosen, lengths, copies = np.append(chosen, windows), np.append(lengths, np.ones_like(windows)), np.append(copies, 1 + seen[windows])
-        columns = (one.view(np.int64), two.view(np.int64), copies, place[chosen], lengths)
-        return pa.RecordBatch.from_arrays([key.take(pa.array(run[chosen])), *map(pa.array, columns)], names=["key", "h1", "h2", "copies", "start", "n"])
-
-    packed = whole.mapInArrow(pack, "key binary, start long, n long, least long, bucket long, packed binary")
-    found = packed.repartition("least", "bucket").sortWithinPartitions("least", "bucket").mapInArrow(count, "key binary, h1 long, h2 long, copies long, start long, n long")
-    met = found.groupBy("h1", "h2").agg(F.sum("copies").alias("copies"), F.collect_list(F.struct("key", "start", "n")).alias("spans"))
-    return met.filter("copies > 1").select(F.inline("spans")).groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+        for table in whole_buckets(batches, "packed"):
+            key, packed = (table.column(name).combine_chunks() for name in ("key", "packed"))
+            start, n, least, bucket, buckets = (table.column(name).to_numpy() for name in ("start", "n", "least", "bucket", "buckets"))
+            seen = kind.repeated(packed, n)
+            run = np.repeat(np.arange(len(n)), n)
+            place = np.arange(len(run)) - np.repeat(np.cumsum(n) - n - start, n)
+            keys = np.frombuffer(flat_text(key)[0].tobytes(), SPAN["key"])
+
+            def spans(windows: np.ndarray, h1: np.ndarray, h2: np.ndarray, copies: np.ndarray | int, lengths: np.ndarray | int) -> np.ndarray:
+                found = np.empty(len(windows), SPAN)
+                for name, values in zip(SPAN.names, (keys[run[windows]], h1, h2, copies, place[windows], lengths)):
+                    found[name] = values
+                return found
+
+            hits = np.flatnonzero(seen)
+            new = np.ones(len(hits), bool)
+            new[1:] = (np.diff(hits) > 1) | (np.diff(run[hits]) > 0)
+            first = np.flatnonzero(new)
+            owner = key_numbers(key)[run[hits[first]]]
+            rows = [(int(owner[0].view(np.int64)), 0, spans(hits[first], owner, place[hits[first]], 2, np.diff(np.append(first, len(hits)))).tobytes())] if len(first) else []
+            if (shared := np.flatnonzero(bucket)).size:
+                h1, h2 = window_hashes(kind.split, packed.take(pa.array(shared)), n[shared], kind.window)
+                windows = np.flatnonzero(bucket[run] > 0)
+                own = least[run[windows]]
+                part = 1 + (h1 % buckets[run[windows]].astype(np.uint64)).astype(np.int64)
+                order = np.lexsort((h2, h1, part, own))
+                order = order[np.append(True, (np.diff(h1[order]) != 0) | (np.diff(h2[order]) != 0))]
+                windows, h1, h2, own, part = (values[order] for values in (windows, h1, h2, own, part))
+                found = spans(windows, h1, h2, 1 + seen[windows], 1)
+                edges = [0, *(np.flatnonzero((np.diff(own) != 0) | (np.diff(part) != 0)) + 1).tolist(), len(own)]
+                rows += [(int(own[i]), int(part[i]), found[i:j].tobytes()) for i, j in zip(edges, edges[1:])]
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(column, type) for column, type in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], names=["least", "bucket", "spans"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_buckets(batches, "spans"):
+            found = np.frombuffer(b"".join(table.column("spans").to_pylist()), SPAN)
+            found = found[np.lexsort((found["h2"], found["h1"]))]
+            first = np.flatnonzero(np.append(True, (np.diff(found["h1"]) != 0) | (np.diff(found["h2"]) != 0)))
+            copies = np.add.reduceat(found["copies"], first, dtype=np.int64)
+            found = found[np.repeat(copies > 1, np.diff(np.append(first, len(found))))]
+            keys = pa.Array.from_buffers(pa.binary(16), len(found), [None, pa.py_buffer(found["key"].tobytes())]).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([keys, pa.array(found["start"].copy()), pa.array(found["n"].copy())], names=["key", "start", "n"])
+
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return rows.repartition("least", "bucket").sortWithinPartitions("least", "bucket")
+
+    packed = whole.mapInArrow(pack, "key binary, start long, n long, least long, bucket long, buckets long, packed binary")
+    counted = by_bucket(packed).mapInArrow(count, "least long, bucket long, spans binary")
+    repeated = by_bucket(counted).mapInArrow(compare, "key binary, start long, n long")
+    return repeated.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Join sorted batches to tables of about BLOCK bytes in ``column`` that
+    part no bucket."""
+    waiting: list[pa.RecordBatch] = []
+    size = 0
+    for batch in slices(batches, BLOCK // 2, column):
+        waiting.append(batch)
+        size += batch.column(column).nbytes
+        if size >= BLOCK:
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            least, bucket = table.column("least").to_numpy(), table.column("bucket").to_numpy()
+            end = int(np.argmax((least == least[-1]) & (bucket == bucket[-1])))  # the last bucket may go on
+            if end:
+                yield table.slice(0, end)
+            waiting, size = table.slice(end).to_batches(), table.slice(end).nbytes
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def key_numbers(keys: pa.Array) -> np.ndarray:
