@@ -30,6 +30,9 @@ FEED_STATE = StructType(
     [StructField("dataset_id", LongType()), StructField("next_id", LongType()), StructField("dim", IntegerType())]
 )
 
+#: Arrivals within an hour are numbered together.
+BLOCK_MICROS = 3_600_000_000
+
 
 @dataclass
 class WeightedStreamJob:
@@ -77,8 +80,8 @@ class WeightedStreamJob:
         )
         judged = first.join(F.broadcast(known), "dataset_id").withColumn("reason", reason)
         numbered = gapless_ids(
-            judged.where(F.col("reason").isNull()), ["dataset_id"], ["received_at", "point_id"],
-            id_col="rank", lead_cols=["received_at"],
+            judged.where(F.col("reason").isNull()).withColumn("arrival", F.unix_micros("received_at")),
+            ["dataset_id"], ["arrival", "point_id"], id_col="rank", block_rows=BLOCK_MICROS,
         )
         points = materialize(numbered.select(
             "dataset_id",
