@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,31 +59,32 @@ def is_prose(codes: np.ndarray) -> bool:
     return 50 * kinds[3] <= len(codes) and 10 * kinds[CLASSES - 1] <= 3 * len(codes)
 
 
-def count_grams(docs: DataFrame, languages: list[str], prose: bool) -> DataFrame:
-    """Counts of every gram of every text by language. Each task adds up its own
-    texts first. Rows of other languages, or of none, count for the language
-    ``None``. Columns: lang, gram, n."""
+def count_grams(docs: DataFrame, cased: bool) -> pa.Table:
+    """Counts of every gram of every text by language, which can be null. Each
+    task adds up its own texts first. With ``cased`` classes, prose is counted
+    apart from other texts. Columns: lang, prose, gram, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, counts = character_classes(cased=prose), {}
+        classes, counts = character_classes(cased), {}
         for batch in slices(batches):
-            names = [lang if lang in languages else None for lang in batch.column("lang").to_pylist()]
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            for lang in set(names):
-                codes = grams([text for text, name in zip(texts, names) if name == lang], classes)
-                found = np.bincount(np.concatenate([x for x in codes if not prose or is_prose(x)] or [[]]).astype(np.int64), minlength=CLASSES ** ORDER)
-                counts[lang] = counts[lang] + found if lang in counts else found
-            if len(counts) > 16:
-                yield from table(counts)
+            kinds = {}
+            for lang, codes in zip(batch.column("lang").to_pylist(), grams(texts, classes)):
+                kinds.setdefault((lang, cased and bool(is_prose(codes))), []).append(codes)
+            for kind, codes in kinds.items():
+                found = np.bincount(np.concatenate(codes), minlength=CLASSES ** ORDER)
+                counts[kind] = counts[kind] + found if kind in counts else found
+                if len(counts) > 16:
+                    yield from table(counts)
         yield from table(counts)
 
-    def table(counts: dict[str | None, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def table(counts: dict[tuple[str | None, bool], np.ndarray]) -> Iterator[pa.RecordBatch]:
         while counts:
-            lang, n = counts.popitem()
+            (lang, prose), n = counts.popitem()
             seen = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(n[seen], pa.int64())], names=["lang", "gram", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array([prose] * len(seen), pa.bool_()), pa.array(seen, pa.int32()), pa.array(n[seen], pa.int64())], names=["lang", "prose", "gram", "n"])
 
-    return docs.select("lang", "text").mapInArrow(run, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return docs.select("lang", "text").mapInArrow(run, "lang string, prose boolean, gram int, n long").groupBy("lang", "prose", "gram").agg(F.sum("n").alias("n")).toArrow()
 
 
 def discount(counts: np.ndarray) -> np.ndarray:
@@ -120,13 +123,14 @@ class CharacterModels:
     gap: np.ndarray
     lower: np.ndarray
 
-    def costs_of(self, codes: np.ndarray) -> np.ndarray:
-        """Mean cost of a text's characters in each language."""
+    def costs_of(self, codes: np.ndarray, column: int | slice = slice(None)) -> np.ndarray:
+        """Mean cost of a text's characters in each language, or in that of one
+        ``column``."""
         found, n = np.unique(codes, return_counts=True)
         at = np.minimum(np.searchsorted(self.seen, found), len(self.seen) - 1)
         new = self.seen[at] != found
-        costs = self.costs[at]
-        costs[new] = self.gap[found[new] >> 6] + self.lower[found[new] & (CLASSES ** 2 - 1)]
+        costs = self.costs[at, column]
+        costs[new] = self.gap[found[new] >> 6, column] + self.lower[found[new] & (CLASSES ** 2 - 1), column]
         return n @ costs / len(codes)
 
     def in_best_language(self) -> "CharacterModels":
@@ -135,6 +139,57 @@ class CharacterModels:
         return CharacterModels([None], self.seen, *(part.min(axis=1, keepdims=True) for part in (self.costs, self.gap, self.lower)))
 
 
+def smooth_models(counted: pa.Table) -> CharacterModels | None:
+    """One model for each language in a table of ``count_grams``, in the order of
+    their names, and last one named ``None`` for rows without a language if there
+    are any. ``None`` if nothing was counted. Counts of equal grams are added."""
+    if not counted.num_rows:
+        return None
+    lang = counted.column("lang").combine_chunks()
+    names = sorted(pc.unique(lang).drop_null().to_pylist())
+    place = pc.fill_null(pc.index_in(lang, pa.array(names, pa.string())), len(names)).to_numpy()
+    if lang.null_count:
+        place, names = np.where(lang.is_null().to_numpy(zero_copy_only=False), len(names), place), [*names, None]
+    order = np.argsort(place, kind="stable")
+    gram, n = (counted.column(name).to_numpy()[order] for name in ("gram", "n"))
+    bounds = np.searchsorted(place[order], np.arange(len(names) + 1))
+    seen = np.unique(gram)
+    costs = CharacterModels(names, seen, *(np.empty((size, len(names)), np.float32) for size in (len(seen), CLASSES ** 2, CLASSES ** 2)))
+    for column, (start, end) in enumerate(pairwise(bounds)):
+        counts = np.bincount(gram[start:end], n[start:end], CLASSES ** ORDER).astype(np.int64)
+        chance, left, lower = smooth(counts.reshape((CLASSES,) * ORDER))
+        for part, values in ((costs.costs, chance.ravel()[seen]), (costs.gap, left.ravel()), (costs.lower, lower.ravel())):
+            part[:, column] = -np.log(np.maximum(values, 1e-12))
+    return costs
+
+
+def count_pooled_grams(docs: DataFrame, languages: list[str], prose: bool) -> DataFrame:
+    """Counts of every gram of every text by language. Each task adds up its own
+    texts first. Rows of other languages, or of none, count for the language
+    ``None``. Columns: lang, gram, n."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, counts = character_classes(cased=prose), {}
+        for batch in slices(batches):
+            names = [lang if lang in languages else None for lang in batch.column("lang").to_pylist()]
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for lang in set(names):
+                codes = grams([text for text, name in zip(texts, names) if name == lang], classes)
+                found = np.bincount(np.concatenate([x for x in codes if not prose or is_prose(x)] or [[]]).astype(np.int64), minlength=CLASSES ** ORDER)
+                counts[lang] = counts[lang] + found if lang in counts else found
+            if len(counts) > 16:
+                yield from table(counts)
+        yield from table(counts)
+
+    def table(counts: dict[str | None, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while counts:
+            lang, n = counts.popitem()
+            seen = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(n[seen], pa.int64())], names=["lang", "gram", "n"])
+
+    return docs.select("lang", "text").mapInArrow(run, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
+
 def fit_models(docs: DataFrame, prose: bool = False, least_share: float = 1 / 128) -> CharacterModels | None:
     """One model for each language with at least ``least_share`` of the rows, so
     there are at most ``1 / least_share`` of them, and one, named ``None``, for
@@ -148,7 +203,7 @@ def fit_models(docs: DataFrame, prose: bool = False, least_share: float = 1 / 12
     rows = docs.groupBy("lang").count()
     total = rows.agg(F.sum("count")).first()[0] or 0
     languages = sorted(row["lang"] for row in rows.filter((F.col("count") >= least_share * total) & F.col("lang").isNotNull()).collect())
-    counted = count_grams(docs, languages, prose).toArrow()
+    counted = count_pooled_grams(docs, languages, prose).toArrow()
     if not counted.num_rows:
         return None
     lang, gram, n = (counted.column(name).to_numpy() for name in ("lang", "gram", "n"))

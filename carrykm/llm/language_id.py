@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carrykm.llm.character_models import character_classes, fit_models, grams
+from carrykm.llm.character_models import character_classes, count_grams, grams, smooth_models
 from carrykm.llm.texts import slices
 from carrykm.session import materialize
 
@@ -21,7 +21,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """The language in which each whole text costs least per character.
 
     Models are learned from ``lang`` and ``text`` of ``labelled``, from rows in
-    which ``lang`` isn't null, for every language with at least one row in 128.
+    which ``lang`` isn't null, for every language, whatever its share.
     Of ``docs`` only ``doc_id`` and ``text`` are read. A text that is null or has
     no letter is ``und`` with score 0, and so is every text if nothing was
     learned. Ties go to the language that sorts first.
@@ -32,7 +32,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     predicted language have by more than a quarter, as in a language that no
     model knows.
     """
-    models = fit_models(labelled.filter(F.col("lang").isNotNull()))
+    models = smooth_models(count_grams(labelled.filter(F.col("lang").isNotNull()), cased=False))
     names = [] if models is None else [name for name in models.languages if name is not None]
     schema = T.StructType([
         T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("lang_pred", T.StringType()),

@@ -20,6 +20,24 @@ def test_languages_on_held_out_texts(spark, small, odd_docs):
     assert {row.lang_pred for row in identify_languages(odd_docs, odd_docs.limit(0)).collect()} == {"und"}
 
 
+def made_up_text(chance, parts, words=60):
+    """Invented words of three parts each."""
+    return " ".join("".join(chance.choice(parts) for _ in range(3)) for _ in range(words))
+
+
+FIRST, SECOND, RARE = ["ba", "de", "ki", "mo"], ["ab", "ed", "ik", "om"], [chr(0x430 + k) for k in range(30)]
+
+
+def test_rare_languages(spark):
+    chance = random.Random(3)
+    labelled = [("aa", made_up_text(chance, FIRST)) for _ in range(300)] + [("bb", made_up_text(chance, SECOND)) for _ in range(300)] + [("cc", made_up_text(chance, RARE, 300))] * 2
+    texts = [made_up_text(chance, FIRST) for _ in range(50)] + [made_up_text(chance, RARE)]
+    found = identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(labelled, "lang string, text string"))
+    rows = {row.doc_id: row for row in found.collect()}
+    assert all(rows[k].lang_pred == "aa" for k in range(50))
+    assert rows[50].lang_pred == "cc"
+
+
 def test_text_counts():
     data = "a b c d\na b c d\n \n \nx $% é".encode()
     assert text_counts(data) == (11, 12, 2, 1, 8)
