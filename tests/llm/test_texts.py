@@ -28,14 +28,15 @@ def made_up_text(chance, parts, words=60):
 FIRST, SECOND, RARE = ["ba", "de", "ki", "mo"], ["ab", "ed", "ik", "om"], [chr(0x430 + k) for k in range(30)]
 
 
-def test_rare_languages(spark):
+def test_rare_and_unknown_languages(spark):
     chance = random.Random(3)
     labelled = [("aa", made_up_text(chance, FIRST)) for _ in range(300)] + [("bb", made_up_text(chance, SECOND)) for _ in range(300)] + [("cc", made_up_text(chance, RARE, 300))] * 2
-    texts = [made_up_text(chance, FIRST) for _ in range(50)] + [made_up_text(chance, RARE)]
+    texts = [made_up_text(chance, FIRST) for _ in range(50)] + [made_up_text(chance, RARE)] + [made_up_text(chance, "qwxzjvhp") for _ in range(50)]
     found = identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(labelled, "lang string, text string"))
     rows = {row.doc_id: row for row in found.collect()}
-    assert all(rows[k].lang_pred == "aa" for k in range(50))
+    assert all(rows[k].lang_pred == "aa" and rows[k].accepted for k in range(50))
     assert rows[50].lang_pred == "cc"
+    assert not any(rows[k].accepted for k in range(51, 101))
 
 
 def test_text_counts():
