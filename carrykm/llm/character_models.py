@@ -133,11 +133,6 @@ class CharacterModels:
         costs[new] = self.gap[found[new] >> 6, column] + self.lower[found[new] & (CLASSES ** 2 - 1), column]
         return n @ costs / len(codes)
 
-    def in_best_language(self) -> "CharacterModels":
-        """Models with one column, in which each gram costs what it does in the
-        language that it suits best. So texts in several languages cost little."""
-        return CharacterModels([None], self.seen, *(part.min(axis=1, keepdims=True) for part in (self.costs, self.gap, self.lower)))
-
 
 def smooth_models(counted: pa.Table) -> CharacterModels | None:
     """One model for each language in a table of ``count_grams``, in the order of
@@ -163,57 +158,14 @@ def smooth_models(counted: pa.Table) -> CharacterModels | None:
     return costs
 
 
-def count_pooled_grams(docs: DataFrame, languages: list[str], prose: bool) -> DataFrame:
-    """Counts of every gram of every text by language. Each task adds up its own
-    texts first. Rows of other languages, or of none, count for the language
-    ``None``. Columns: lang, gram, n."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, counts = character_classes(cased=prose), {}
-        for batch in slices(batches):
-            names = [lang if lang in languages else None for lang in batch.column("lang").to_pylist()]
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            for lang in set(names):
-                codes = grams([text for text, name in zip(texts, names) if name == lang], classes)
-                found = np.bincount(np.concatenate([x for x in codes if not prose or is_prose(x)] or [[]]).astype(np.int64), minlength=CLASSES ** ORDER)
-                counts[lang] = counts[lang] + found if lang in counts else found
-            if len(counts) > 16:
-                yield from table(counts)
-        yield from table(counts)
-
-    def table(counts: dict[str | None, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        while counts:
-            lang, n = counts.popitem()
-            seen = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(n[seen], pa.int64())], names=["lang", "gram", "n"])
-
-    return docs.select("lang", "text").mapInArrow(run, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-def fit_models(docs: DataFrame, prose: bool = False, least_share: float = 1 / 128) -> CharacterModels | None:
-    """One model for each language with at least ``least_share`` of the rows, so
-    there are at most ``1 / least_share`` of them, and one, named ``None``, for
-    all other rows if there are any. ``None`` if no row has text.
+def fit_prose_models(docs: DataFrame) -> CharacterModels | None:
+    """Models, of cased classes, of all languages in ``docs``, whatever their
+    share of the rows.
 
-    Reads ``lang`` and ``text``. All rows and whole texts are counted; only the
-    sums, of a size that doesn't follow the input, reach the driver. With
-    ``prose``, classes are cased and texts that aren't prose by their characters
-    don't count.
+    Junk that was counted would look usual, so a language's model is of its texts
+    that are prose by their characters. Reads ``lang`` and ``text``.
+    Only the sums reach the driver. They grow with the number of languages, by at
+    most 1 MB of model for each, but not with the number of rows.
     """
-    rows = docs.groupBy("lang").count()
-    total = rows.agg(F.sum("count")).first()[0] or 0
-    languages = sorted(row["lang"] for row in rows.filter((F.col("count") >= least_share * total) & F.col("lang").isNotNull()).collect())
-    counted = count_pooled_grams(docs, languages, prose).toArrow()
-    if not counted.num_rows:
-        return None
-    lang, gram, n = (counted.column(name).to_numpy() for name in ("lang", "gram", "n"))
-    names = [*languages, *[None] * any(name is None for name in lang)]
-    seen = np.unique(gram)
-    parts = []
-    for name in names:
-        counts = np.zeros(CLASSES ** ORDER, np.int64)
-        own = lang == name if name is not None else np.array([x is None for x in lang])
-        counts[gram[own]] = n[own]
-        chance, left, lower = smooth(counts.reshape((CLASSES,) * ORDER))
-        parts.append([-np.log(np.maximum(part.ravel(), 1e-12)) for part in (chance.ravel()[seen], left, lower)])
-    return CharacterModels(names, seen, *(np.column_stack(part).astype(np.float32) for part in zip(*parts)))
+    counted = count_grams(docs, cased=True)
+    return smooth_models(counted.filter(counted.column("prose")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carrykm.llm.character_models import CharacterModels, character_classes, fit_models, grams
+from carrykm.llm.character_models import CharacterModels, character_classes, fit_prose_models, grams
 from carrykm.llm.texts import slices
 from carrykm.session import materialize
 
@@ -42,40 +42,43 @@ def base_fails(n_words: int, n_repeat_words: int) -> bool:
 
 
 class Judge:
-    """Counts and perplexity of the texts in a record batch."""
+    """Counts and perplexity of the texts in a record batch, and the language
+    whose model gives it: the text's own or, for a text without one, that in
+    which the whole text costs least."""
 
     def __init__(self, models: CharacterModels | None) -> None:
         self.models = models
+        self.columns = {name: column for column, name in enumerate(models.languages) if name is not None} if models else {}
         self.classes = character_classes(cased=True)
 
     def rows(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         texts = [text or "" for text in batch.column("text").to_pylist()]
-        for text, codes in zip(texts, grams(texts, self.classes)):
+        for lang, text, codes in zip(batch.column("lang").to_pylist(), texts, grams(texts, self.classes)):
             counts = text_counts(text.encode())
-            yield *counts, base_fails(counts[0], counts[-1]), math.exp(self.models.costs_of(codes)[0]) if len(codes) and self.models else None
-
-
-def fit_judge(docs: DataFrame) -> tuple[list[str | None], CharacterModels | None]:
-    """The languages with a model of their own, and the models."""
-    models = fit_models(docs, prose=True)
-    return (models.languages, models.in_best_language()) if models else ([], None)
-
-
-def measure(docs: DataFrame, languages: list[str | None], models: CharacterModels | None) -> DataFrame:
-    """COUNTS, base_failed and perplexity by doc_id and lang; lang is null where
-    it has no model of its own."""
+            perplexity = None
+            if len(codes) and self.models:
+                if lang in self.columns:
+                    cost = self.models.costs_of(codes, self.columns[lang])
+                else:
+                    costs = self.models.costs_of(codes)
+                    cost, lang = costs.min(), self.models.languages[int(costs.argmin())]
+                perplexity = math.exp(cost)
+            yield *counts, base_fails(counts[0], counts[-1]), perplexity, lang
+
+
+def measure(docs: DataFrame, models: CharacterModels | None) -> DataFrame:
+    """COUNTS, base_failed, perplexity and the language of its model by doc_id."""
     schema = T.StructType([
-        T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("lang", T.StringType()),
+        T.StructField("doc_id", docs.schema["doc_id"].dataType),
         *(T.StructField(name, T.LongType()) for name in COUNTS),
-        T.StructField("base_failed", T.BooleanType()), T.StructField("perplexity", T.DoubleType()),
+        T.StructField("base_failed", T.BooleanType()), T.StructField("perplexity", T.DoubleType()), T.StructField("lang", T.StringType()),
     ])
-    kinds = [*[pa.int64()] * len(COUNTS), pa.bool_(), pa.float64()]
+    kinds = [*[pa.int64()] * len(COUNTS), pa.bool_(), pa.float64(), pa.string()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = Judge(models)
         for batch in slices(batches):
-            langs = pa.array([lang if lang in languages else None for lang in batch.column("lang").to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), langs, *(pa.array(column, kind) for column, kind in zip(zip(*judge.rows(batch)), kinds))], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(column, kind) for column, kind in zip(zip(*judge.rows(batch)), kinds))], names=schema.names)
 
     return docs.select("doc_id", "lang", "text").mapInArrow(run, schema)
 
@@ -89,16 +92,15 @@ def judge_documents(docs: DataFrame, lower: float = 0.5, upper: float = 1.75) ->
     """Counts and a verdict for each text.
 
     A text is kept if it passes the base rules and its perplexity is between
-    ``lower`` and ``upper`` times its language's median. The models are counted
-    over the whole texts of all rows that are prose by their characters. Reads
-    ``doc_id``, ``lang`` and ``text``; other columns are ignored. A null text has
-    no words and fails. Rows without a language, or of one with fewer than one
-    row in 128, share a median.
+    ``lower`` and ``upper`` times its language's median. Every language has a
+    model (see ``fit_prose_models``), and so have the rows without a language.
+    Such a row is judged by the one model that suits its whole text best. Reads ``doc_id``, ``lang`` and
+    ``text``; other columns are ignored. A null text has no words and fails.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept, perplexity, lang.
+    n_repeat_words, base_failed, kept, perplexity, lang (whose model was used).
     """
-    measured = materialize(measure(docs, *fit_judge(docs)), "quality", spread=False)
+    measured = materialize(measure(docs, fit_prose_models(docs)), "quality", spread=False)
     usual = usual_perplexity(measured).withColumnRenamed("lang", "usual_lang")
     ratio = F.col("perplexity") / F.col("usual")
     kept = ~F.col("base_failed") & F.coalesce(ratio.between(lower, upper), F.lit(True))
@@ -107,16 +109,16 @@ def judge_documents(docs: DataFrame, lower: float = 0.5, upper: float = 1.75) ->
 
 def keep_good_documents(docs: DataFrame, lower: float = 0.5, upper: float = 1.75) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, with all columns."""
-    languages, models = fit_judge(docs)
-    measured = materialize(measure(docs, languages, models), "quality", spread=False)
+    models = fit_prose_models(docs)
+    measured = materialize(measure(docs, models), "quality", spread=False)
     usual = {row["lang"]: row["usual"] for row in usual_perplexity(measured).collect()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = Judge(models)
         for batch in slices(batches):
             kept = []
-            for lang, (*_, failed, perplexity) in zip(batch.column("lang").to_pylist(), judge.rows(batch)):
-                median = usual.get(lang if lang in languages else None)
+            for *_, failed, perplexity, lang in judge.rows(batch):
+                median = usual.get(lang)
                 kept.append(not failed and (not median or lower <= perplexity / median <= upper))
             yield batch.filter(pa.array(kept, pa.bool_()))
 

@@ -39,6 +39,15 @@ def test_rare_and_unknown_languages(spark):
     assert not any(rows[k].accepted for k in range(51, 101))
 
 
+def test_quality_by_own_language(spark):
+    chance = random.Random(4)
+    texts = [("aa", made_up_text(chance, FIRST)) for _ in range(300)] + [("bb", made_up_text(chance, SECOND)) for _ in range(300)]
+    texts += [(None, made_up_text(chance, FIRST)) for _ in range(20)] + [("cc", made_up_text(chance, RARE, 300)) for _ in range(4)]
+    texts += [("aa", made_up_text(chance, FIRST, 30) + " " + made_up_text(chance, SECOND, 30))]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(texts)], "doc_id long, lang string, text string")
+    assert [row.doc_id for row in judge_documents(docs).filter("NOT kept").collect()] == [len(texts) - 1]
+
+
 def test_text_counts():
     data = "a b c d\na b c d\n \n \nx $% é".encode()
     assert text_counts(data) == (11, 12, 2, 1, 8)
