@@ -163,9 +163,13 @@ def fit_prose_models(docs: DataFrame) -> CharacterModels | None:
     share of the rows.
 
     Junk that was counted would look usual, so a language's model is of its texts
-    that are prose by their characters. Reads ``lang`` and ``text``.
+    that are prose by their characters. Where these are the smaller part, as in
+    code, tables or capitals, it is of all its texts. Reads ``lang`` and ``text``.
     Only the sums reach the driver. They grow with the number of languages, by at
     most 1 MB of model for each, but not with the number of rows.
     """
     counted = count_grams(docs, cased=True)
-    return smooth_models(counted.filter(counted.column("prose")))
+    sizes = {(row["lang"], row["prose"]): row["n_sum"] for row in counted.group_by(["lang", "prose"]).aggregate([("n", "sum")]).to_pylist()}
+    mostly_prose = [lang for lang, prose in sizes if prose and sizes[lang, True] >= sizes.get((lang, False), 0)]
+    others = pc.invert(pc.is_in(counted.column("lang"), value_set=pa.array(mostly_prose, pa.string())))
+    return smooth_models(counted.filter(pc.or_(counted.column("prose"), others)))

@@ -41,8 +41,10 @@ def test_rare_and_unknown_languages(spark):
 
 def test_quality_by_own_language(spark):
     chance = random.Random(4)
+    table = [part + "|" for part in FIRST]
     texts = [("aa", made_up_text(chance, FIRST)) for _ in range(300)] + [("bb", made_up_text(chance, SECOND)) for _ in range(300)]
     texts += [(None, made_up_text(chance, FIRST)) for _ in range(20)] + [("cc", made_up_text(chance, RARE, 300)) for _ in range(4)]
+    texts += [("dd", made_up_text(chance, table)) for _ in range(20)]
     texts += [("aa", made_up_text(chance, FIRST, 30) + " " + made_up_text(chance, SECOND, 30))]
     docs = spark.createDataFrame([(k, *row) for k, row in enumerate(texts)], "doc_id long, lang string, text string")
     assert [row.doc_id for row in judge_documents(docs).filter("NOT kept").collect()] == [len(texts) - 1]
