@@ -89,3 +89,15 @@ def test_quotations_make_threads(spark):
     found = {(row.conv_id, row.turn): row for row in link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert [(found[1, turn].reply_to, found[1, turn].thread, found[1, turn].position) for turn in range(4)] == [(None, 0, 0), (0, 0, 1), (1, 0, 2), (0, 0, 1)]
     assert found[1, 2].content == "Good!" and found[1, 2].quote_levels == 2 and found[2, 0].content == "" and len(found) == 6
+
+
+def test_nested_and_repeated_quotations(spark):
+    # Made-up messages.
+    rows = [
+        (1, 0, "Is it done?"), (1, 1, "> Is it done?\nYes."), (1, 2, "> > Is it done?\n"), (1, 3, "And the other?"), (1, 4, "Yes."), (1, 5000, "> Yes.\nGood."),
+        (2, 0, "Who is there?"), (2, 1, ">> Who is there?\nMe."), (3, 0, "x"), (3, 1, "> > y"),
+    ]
+    found = link_quotations(spark.createDataFrame([(conv, turn, "a", text) for conv, turn, text in rows], "conv_id long, turn long, role string, text string"))
+    assert {(row.conv_id, row.turn): row.reply_to for row in found.collect()} == {
+        (1, 0): None, (1, 1): 0, (1, 2): 1, (1, 3): None, (1, 4): None, (1, 5000): 4, (2, 0): None, (2, 1): 0, (3, 0): None, (3, 1): None,
+    }
