@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carrykm.llm.byte_repeats import remove_repeated_bytes
 from carrykm.llm.bpe import decode_documents, encode_documents
+from carrykm.llm.collocations import mine_collocations
 from carrykm.llm.language_id import identify_languages
 from carrykm.llm.merkle import compare_with_edits, fingerprint, first_difference, likeness
 from carrykm.llm.packing import pack_documents
@@ -18,6 +19,7 @@ from carrykm.llm.quality_rules import COUNTS, judge_documents
 from carrykm.llm.repeats import text_key
 from carrykm.llm.secret_scan import BASE_RULES, find_secrets
 from carrykm.llm.simhash import group_near_copies
+from carrykm.llm.token_alignment import align_documents
 from carrykm.llm.word_repeats import remove_repeated_words
 from carrykm.sources.tables import read_table
 
@@ -25,10 +27,18 @@ from carrykm.sources.tables import read_table
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
+#: The piece vocabulary in the same folder.
+PIECE_FILE = "piece_bpe_32k.model"
+
+
 def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def piece_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
+
+
 def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document stands in the training windows."""
     pieces = pack_documents(read_table(spark, tables_dir, "documents"), rank_file())
@@ -106,3 +116,16 @@ def fingerprint_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
         likeness(tree, edited).alias("near_edited"), likeness(tree, following).alias("near_next"),
         first_difference(tree, edited).alias("edited_paragraph"), "next_id",
     )
+
+
+def align_corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of both vocabularies match in each text, and how usual
+    their pairs are in the corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = align_documents(docs, rank_file(), piece_file(), lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def mine_corpus_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words stand together most beyond chance."""
+    return mine_collocations(read_table(spark, tables_dir, "documents"))
