@@ -8,12 +8,14 @@ phrases of all lengths are counted in the same scans, and few rare ones ever are
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -98,7 +100,9 @@ def count_phrases(docs: DataFrame, least: int, longest: int, shards: int, slots:
     while step < last + shards:
         step += 1
         shard = spark.read.schema(dealt.schema).parquet(shard_path).filter(F.col("shard") == (step - 1) % shards)
-        count_shard(shard, reached, step, shards, longest).write.parquet(f"{count_path}/step={step}")
+        shared = spark.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))
+        count_shard(shard, shared, step, shards, longest).write.parquet(f"{count_path}/step={step}")
+        shared.destroy()
         frequent = total_counts(spark, count_path).filter((F.col("n") >= least) & (F.col("words") < longest))
         new = slot_bits(frequent, slots) & (reached == 0)
         if new.any():
@@ -106,11 +110,11 @@ def count_phrases(docs: DataFrame, least: int, longest: int, shards: int, slots:
     return total_counts(spark, count_path).drop("slot")
 
 
-def count_shard(shard: DataFrame, reached: np.ndarray, step: int, shards: int, longest: int) -> DataFrame:
-    shared = shard.sparkSession.sparkContext.broadcast(reached)
+def count_shard(shard: DataFrame, reached: Broadcast[bytes], step: int, shards: int, longest: int) -> DataFrame:
+    """What one step counts in its shard. ``reached`` is the compressed table of slots."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(shared.value, step, shards, longest)
+        counter = Counter(np.frombuffer(zlib.decompress(reached.value), np.uint8), step, shards, longest)
         for batch in slices(batches):
             by_lang = defaultdict(list)
             for lang, text in zip(batch.column("lang").to_pylist(), text_bytes(batch)):
