@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -29,111 +29,147 @@ SPACES, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 #: Stands for a break among words. No UTF-8 text has this byte.
 BREAK = b"\xff"
 TO_LOWER = bytes.maketrans(bytes(range(65, 91)) + BREAKS, bytes(range(97, 123)) + BREAK * len(BREAKS))
-#: What a task returns for a phrase. ``slot`` is a hash that places it in the table of frequent phrases.
-COUNTED = "lang string, words int, phrase string, slot int, n long"
+#: What a task returns for phrases that it counts: a hash, 8 * the step after
+#: which the phrase is counted + its number of words, and the count.
+COUNTED = "phrase long, kind int, n long"
 
 
-class Counter:
-    """Counts the phrases of texts that are due in one step.
+class Phrases:
+    """The phrases of some texts of one language. ``reached`` tells for each slot
+    (a phrase's hash modulo the number of slots) in which step a phrase of that
+    slot reached the threshold first, 0 if none has."""
 
-    ``reached`` tells for each slot in which step a phrase of that slot reached
-    the threshold first, 0 if none has. Phrases that share a slot are counted
-    without need at worst: what is entered never changes, so every phrase is
-    still due for one whole turn of ``shards`` steps.
-    """
-
-    def __init__(self, reached: np.ndarray, step: int, shards: int, longest: int) -> None:
-        self.reached, self.step, self.shards, self.longest = reached, step, shards, longest
-
-    def rows(self, lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, lang: str, texts: list[bytes], reached: np.ndarray) -> None:
+        self.reached = reached
         codes_of: defaultdict[bytes, int] = defaultdict()
         codes_of.default_factory = codes_of.__len__
-        stop = codes_of[BREAK]
+        self.stop = codes_of[BREAK]
         tokens = BREAK.join(texts).translate(TO_LOWER).replace(BREAK, b" " + BREAK + b" ").split()
-        codes = np.fromiter(map(codes_of.__getitem__, tokens), np.int32, len(tokens))
-        del tokens
-        words = pa.array([b"", *list(codes_of)[1:]], pa.binary()).cast(pa.string())
-        word_hashes = np.array([xxh64_intdigest(word) for word in codes_of], np.uint64)[codes]
-        hashes = mixed(word_hashes + np.uint64(xxh64_intdigest(lang)))
-        places = np.flatnonzero(codes != stop)  # where phrases start that can be due
-        start = np.zeros(len(places), np.uint8)  # the step after which each of them is counted
-        for length in range(1, self.longest + 1):
-            if length > 1:
-                inside = places + length <= len(codes)
-                places, start = places[inside], start[inside]
-                since = self.reached[hashes[places] % np.uint64(len(self.reached))]
-                inside = (codes[places + length - 1] != stop) & (since > 0)
-                places, start = places[inside], np.maximum(start, since)[inside]
-                # The phrase without its first word starts one word later.
-                since = self.reached[self.shorter(word_hashes, lang, places + 1, length - 1) % np.uint64(len(self.reached))]
-                places, start = places[since > 0], np.maximum(start, since)[since > 0]
-                hashes = mixed(hashes[:-1] * MULTIPLIERS[0] + word_hashes[length - 1:])
-            due = places[(start < self.step) & (self.step <= start + self.shards)]
-            found, first, times = np.unique(hashes[due], return_index=True, return_counts=True)
-            if len(found):
-                parts = [words.take(pa.array(codes[due[first] + k])) for k in range(length)]
-                phrase = pc.binary_join_element_wise(*parts, " ")
-                slot = (found % np.uint64(len(self.reached))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(np.full(len(found), length, np.int32)), phrase, pa.array(slot), pa.array(times)], names=["lang", "words", "phrase", "slot", "n"])
-
-    @staticmethod
-    def shorter(word_hashes: np.ndarray, lang: str, places: np.ndarray, length: int) -> np.ndarray:
-        """Hashes of the phrases of ``length`` words at some places."""
-        hashes = mixed(word_hashes[places] + np.uint64(xxh64_intdigest(lang)))
+        self.codes = np.fromiter(map(codes_of.__getitem__, tokens), np.int32, len(tokens))
+        self.words = [b"", *list(codes_of)[1:]]
+        self.hashes = np.array([xxh64_intdigest(word) for word in codes_of], np.uint64)[self.codes]
+        self.seed = np.uint64(xxh64_intdigest(lang))
+
+    def since(self, hashes: np.ndarray) -> np.ndarray:
+        return self.reached[hashes & np.uint64(len(self.reached) - 1)]
+
+    def hashes_at(self, places: np.ndarray, length: int) -> np.ndarray:
+        found = mixed(self.hashes[places] + self.seed)
         for k in range(1, length):
-            hashes = mixed(hashes * MULTIPLIERS[0] + word_hashes[places + k])
-        return hashes
+            found = mixed(found * MULTIPLIERS[0] + self.hashes[places + k])
+        return found
+
+    def by_length(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: where phrases start both of whose shorter phrases
+        have reached the threshold, their hashes, and the step in which the last
+        of all these did."""
+        places = np.flatnonzero(self.codes != self.stop)
+        start, hashes = np.zeros(len(places), np.uint8), self.hashes_at(places, 1)
+        yield 1, places, hashes, start
+        for length in range(2, longest + 1):
+            since = self.since(hashes)
+            inside = (since > 0) & (places + length <= len(self.codes))
+            inside[inside] = self.codes[places[inside] + length - 1] != self.stop
+            places, hashes, start = places[inside], hashes[inside], np.maximum(start, since)[inside]
+            since = self.since(self.hashes_at(places + 1, length - 1))
+            inside = since > 0
+            places, start = places[inside], np.maximum(start, since)[inside]
+            hashes = mixed(hashes[inside] * MULTIPLIERS[0] + self.hashes[places + length - 1])
+            yield length, places, hashes, start
+
+
+def texts_by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    for batch in slices(batches):
+        found = defaultdict(list)
+        for lang, text in zip(batch.column("lang").to_pylist(), text_bytes(batch)):
+            found[lang].append(text)
+        yield from found.items()
 
 
 def count_phrases(docs: DataFrame, least: int, longest: int, shards: int, slots: int) -> DataFrame:
-    """Columns: lang, words, phrase, n. Has every word, and every phrase of 2 to
-    ``longest`` words that occurs ``least`` times or more; of others, some.
+    """Phrases of up to ``longest`` words that occur ``least`` times or more.
+
+    A phrase is due for one whole turn of ``shards`` steps after both shorter
+    phrases have reached ``least``. Counts travel as hashes of 64 bits, and those
+    of phrases whose turn is over are not read again. The table of slots is all
+    that tasks share and the driver gathers. Its size is fixed. Phrases that share
+    a slot are counted without need at worst: what is entered never changes, so
+    every phrase still has its whole turn.
 
-    The table of slots is all that tasks share and the driver gathers. Its size
-    is fixed: with more frequent phrases than slots, more rare ones are counted.
+    Columns: lang, words, phrase, n. Rows without a phrase have the number of
+    all words of a language.
     """
+    if slots & (slots - 1) or longest > 7 or longest * shards > 120:
+        raise ValueError("slots must be a power of two, phrases at most 7 words long, and steps at most 120")
     spark = docs.sparkSession
-    shard_path, count_path = scratch_path(spark, "phrase-shards"), scratch_path(spark, "phrase-counts")
+    shard_path, count_path, often_path = (scratch_path(spark, name) for name in ("phrase-shards", "phrase-counts", "phrases"))
     dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", (F.monotonically_increasing_id() % shards).cast("int").alias("shard"))
     dealt.write.partitionBy("shard").parquet(shard_path)
+    texts = spark.read.schema(dealt.schema).parquet(shard_path)
     reached, step, last = np.zeros(slots, np.uint8), 0, 0
+    start, words = F.shiftright("kind", 3), F.col("kind").bitwiseAND(7)
     while step < last + shards:
         step += 1
-        shard = spark.read.schema(dealt.schema).parquet(shard_path).filter(F.col("shard") == (step - 1) % shards)
         shared = spark.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))
-        count_shard(shard, shared, step, shards, longest).write.parquet(f"{count_path}/step={step}")
+        count_shard(texts.filter(F.col("shard") == (step - 1) % shards), shared, step, shards, longest).write.parquet(f"{count_path}/step={step}")
         shared.destroy()
-        frequent = total_counts(spark, count_path).filter((F.col("n") >= least) & (F.col("words") < longest))
-        new = slot_bits(frequent, slots) & (reached == 0)
+        counts = spark.read.schema(COUNTED).parquet(*(f"{count_path}/step={k}" for k in range(max(1, step - shards + 1), step + 1)))
+        often = counts.filter(start >= step - shards).groupBy("phrase", "kind").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+        often.withColumn("whole", start == step - shards).write.parquet(f"{often_path}/step={step}")
+        new = slot_bits(spark.read.parquet(f"{often_path}/step={step}").filter(words < longest), slots) & (reached == 0)
         if new.any():
             reached[new], last = step, step
-    return total_counts(spark, count_path).drop("slot")
+    often = spark.read.parquet(*(f"{often_path}/step={k}" for k in range(1, step + 1))).filter("whole").select("phrase", "n")
+    named = name_phrases(texts, slot_bits(often, slots), reached, longest)
+    names = named.filter("hash IS NOT NULL").groupBy("hash").agg(F.min(F.struct("lang", "words", "phrase")).alias("name"))
+    sizes = named.filter("hash IS NULL").groupBy("lang").agg(F.lit(0).alias("words"), F.lit(None).cast("string").alias("phrase"), F.sum("words").alias("n"))
+    return often.withColumnRenamed("phrase", "hash").join(names, "hash").select("name.*", "n").unionByName(sizes)
 
 
 def count_shard(shard: DataFrame, reached: Broadcast[bytes], step: int, shards: int, longest: int) -> DataFrame:
-    """What one step counts in its shard. ``reached`` is the compressed table of slots."""
+    """What is due in one step. ``reached`` is the compressed table of slots."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(np.frombuffer(zlib.decompress(reached.value), np.uint8), step, shards, longest)
-        for batch in slices(batches):
-            by_lang = defaultdict(list)
-            for lang, text in zip(batch.column("lang").to_pylist(), text_bytes(batch)):
-                by_lang[lang].append(text)
-            for lang, texts in by_lang.items():
-                yield from counter.rows(lang, texts)
+        table = np.frombuffer(zlib.decompress(reached.value), np.uint8)
+        for lang, texts in texts_by_lang(batches):
+            for length, _, hashes, start in Phrases(lang, texts, table).by_length(longest):
+                due = (start < step) & (step <= start + shards)
+                found, first, times = np.unique(hashes[due], return_index=True, return_counts=True)
+                kind = 8 * start[due][first].astype(np.int32) + length
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(kind), pa.array(times)], names=["phrase", "kind", "n"])
 
-    return shard.select("lang", "text").mapInArrow(run, COUNTED).groupBy("lang", "words", "phrase", "slot").agg(F.sum("n").alias("n"))
+    return shard.select("lang", "text").mapInArrow(run, COUNTED)
 
 
-def total_counts(spark: SparkSession, path: str) -> DataFrame:
-    counts = spark.read.schema(COUNTED).parquet(f"{path}/*")
-    return counts.groupBy("lang", "words", "phrase", "slot").agg(F.sum("n").alias("n"))
+def name_phrases(texts: DataFrame, wanted: np.ndarray, reached: np.ndarray, longest: int) -> DataFrame:
+    """The words behind the hashes of phrases in the slots ``wanted``, written
+    once. Rows without a hash have a number of words read."""
+    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(np.stack([reached, wanted]).tobytes(), 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, named = np.frombuffer(zlib.decompress(shared.value), np.uint8).reshape(2, -1)
+        for lang, own in texts_by_lang(batches):
+            phrases = Phrases(lang, own, table)
+            words = pa.array(phrases.words, pa.binary()).cast(pa.string())
+            for length, places, hashes, _ in phrases.by_length(longest):
+                if length == 1:
+                    yield pa.RecordBatch.from_pylist([{"hash": None, "lang": lang, "words": len(places), "phrase": None}], schema)
+                found, first = np.unique(hashes, return_index=True)
+                own_slot = named[found & np.uint64(len(named) - 1)] > 0
+                found, first = found[own_slot], places[first[own_slot]]
+                parts = [words.take(pa.array(phrases.codes[first + k])) for k in range(length)]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array([lang] * len(found), pa.string()), pa.array(np.full(len(found), length)), pc.binary_join_element_wise(*parts, " ")], schema=schema)
+
+    schema = pa.schema([("hash", pa.int64()), ("lang", pa.string()), ("words", pa.int64()), ("phrase", pa.string())])
+    named = materialize(texts.select("lang", "text").mapInArrow(run, "hash long, lang string, words long, phrase string"), "phrase-names", spread=False)
+    shared.destroy()
+    return named
 
 
 def slot_bits(phrases: DataFrame, slots: int) -> np.ndarray:
     """Which slots the phrases have, put together from one bitmap of 4 KB for
     each 32,768 slots."""
-    slot = F.col("slot").cast("long") + 1
+    slot = F.col("phrase").bitwiseAND(slots - 1) + 1
     maps = phrases.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     found = np.zeros(-(-slots // 32768) * 4096, np.uint8)
     for row in maps.toLocalIterator():
@@ -141,7 +177,7 @@ def slot_bits(phrases: DataFrame, slots: int) -> np.ndarray:
     return np.unpackbits(found, bitorder="little")[:slots].astype(bool)
 
 
-def mine_collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, shards: int = 4, slots: int = 1 << 24) -> DataFrame:
+def mine_collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, shards: int = 2, slots: int = 1 << 24) -> DataFrame:
     """The ``top`` phrases of each language by how much more often they occur
     than their parts would by chance.
 
@@ -156,8 +192,8 @@ def mine_collocations(docs: DataFrame, least: int = 100, longest: int = 5, top:
     Columns: lang, rank, phrase, a, l, r, n, score.
     """
     counts = materialize(count_phrases(docs, least, longest, shards, slots), "phrases", spread=False)
-    sizes = counts.filter("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counts.filter(F.col("n") >= least).select("lang", "words", "phrase", F.col("n").alias("a"))
+    sizes = counts.filter("phrase IS NULL").select("lang", "n")
+    frequent = counts.filter("phrase IS NOT NULL").select("lang", F.col("words").cast("int").alias("words"), "phrase", F.col("n").alias("a"))
     phrases = frequent.filter("words > 1")
     split = F.split("phrase", " ")
 
