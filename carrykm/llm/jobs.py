@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carrykm.llm.byte_repeats import remove_repeated_bytes
 from carrykm.llm.bpe import decode_documents, encode_documents
 from carrykm.llm.collocations import mine_collocations
+from carrykm.llm.jaccard_join import group_similar_documents
 from carrykm.llm.language_id import identify_languages
 from carrykm.llm.merkle import compare_with_edits, fingerprint, first_difference, likeness
 from carrykm.llm.packing import pack_documents
@@ -129,3 +130,8 @@ def align_corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mine_corpus_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's phrases whose words stand together most beyond chance."""
     return mine_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def group_corpus_by_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each text by the overlap of its sets of word runs."""
+    return group_similar_documents(read_table(spark, tables_dir, "documents"))
