@@ -25,8 +25,6 @@ from carrykm.llm.texts import flat_text, slices
 from carrykm.llm.word_repeats import split_words
 from carrykm.session import materialize
 
-#: 64-bit words of a set's bitmap.
-BITMAP_WORDS = 8
 #: Shares beyond the number of possible differences: some are empty in small sets.
 SPARE_SHARES = 4
 
@@ -78,11 +76,20 @@ class Tiles:
 
 def bitmap(found: np.ndarray) -> np.ndarray:
     """A bit for each hash value, set if an odd number of members has it. So two
-    bitmaps differ in at most as many bits as their sets in members."""
-    bits = np.bincount((found >> np.uint64(40)).astype(np.int64) % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS) & 1
+    bitmaps differ in at most as many bits as their sets in members. There are 2
+    to 4 times as many bits as members, and a power of two."""
+    size = max(64, 1 << (2 * len(found) - 1).bit_length())
+    bits = np.bincount((found >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8), bitorder="little").view(np.int64)
 
 
+def folded(bits: Column, other: Column) -> Column:
+    """A bitmap as short as one of half its length, if the other is."""
+    half = (F.size(bits) / 2).cast("int")
+    halves = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(bits) > F.size(other), halves).otherwise(bits)
+
+
 def describe_sets(docs: DataFrame, tiles: Tiles, length: int) -> DataFrame:
     """Columns: doc_id, row (stands for doc_id and text), n_shingles, set (a hash of all
     members), keys and bits (null without members)."""
@@ -138,7 +145,9 @@ def possible_pairs(members: DataFrame, tiles: Tiles, tries: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_tiles(batches):
             own, size, root = (table.column(name).to_numpy() for name in ("set", "n_shingles", "root"))
-            bits = table.column("bits").combine_chunks().flatten().to_numpy().reshape(-1, BITMAP_WORDS)
+            bits = [np.array(row) for row in table.column("bits").to_pylist()]
+            least = min(map(len, bits))
+            bits = np.array([np.bitwise_xor.reduce(row.reshape(-1, least)) for row in bits])
             for start in range(0, len(own), 256):
                 part = slice(start, start + 256)
                 apart = np.bitwise_count(bits[part, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
@@ -198,8 +207,9 @@ def link_similar_sets(docs: DataFrame, described: DataFrame, tiles: Tiles, lengt
     def end(name: str) -> DataFrame:
         return sets.select(F.col("set").alias(name), F.struct("n_shingles", "bits").alias(f"{name}_set"))
 
-    apart = F.aggregate(F.zip_with("a_set.bits", "b_set.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
-    allowed = apart * (100 + tiles.percent) <= (100 - tiles.percent) * (F.col("a_set.n_shingles") + F.col("b_set.n_shingles"))
+    a_size, b_size, a_bits, b_bits = (F.col(f"{name}_set.{part}") for part in ("n_shingles", "bits") for name in "ab")
+    apart = F.aggregate(F.zip_with(folded(a_bits, b_bits), folded(b_bits, a_bits), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    allowed = (100 * F.least(a_size, b_size) >= tiles.percent * F.greatest(a_size, b_size)) & (apart * (100 + tiles.percent) <= (100 - tiles.percent) * (a_size + b_size))
     near = members.filter("least < set").select(F.col("least").alias("a"), F.col("set").alias("b")).distinct().join(end("a"), "a").join(end("b"), "b").filter(allowed)
     links = materialize(similar_pairs(docs, sets, materialize(near.select("a", "b"), "pairs", spread=False), tiles.percent, length), "links", spread=False)
     tries, more = 8, True
