@@ -25,8 +25,10 @@ from carrykm.llm.texts import flat_text, slices
 from carrykm.llm.word_repeats import split_words
 from carrykm.session import materialize
 
-#: Shares beyond the number of possible differences: some are empty in small sets.
-SPARE_SHARES = 4
+#: 64-bit words at most that a bitmap has in the rows of tiles, of which a long text has many.
+SHORT = 8
+#: Shares beyond the number of possible differences, as some hold no member: so many, and one in so many.
+SPARE_SHARES = (4, 16)
 
 
 def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
@@ -62,7 +64,7 @@ class Tiles:
             if band > own and 100 * len(found) < self.percent * self.edges[own]:
                 break
             most = self.differences(2 * (self.edges[band] - 1))
-            shares = most + 1 + SPARE_SHARES
+            shares = most + 1 + SPARE_SHARES[0] + most // SPARE_SHARES[1]
             share = (found % np.uint64(shares)).astype(np.int64)
             sums = np.zeros(shares, np.uint64)
             np.add.at(sums, share, mixed(found))
@@ -83,6 +85,11 @@ def bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8), bitorder="little").view(np.int64)
 
 
+def shortened(bits: np.ndarray, words: int) -> np.ndarray:
+    """The same set's bitmap with at most so many 64-bit words."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, min(words, len(bits))))
+
+
 def folded(bits: Column, other: Column) -> Column:
     """A bitmap as short as one of half its length, if the other is."""
     half = (F.size(bits) / 2).cast("int")
@@ -92,10 +99,11 @@ def folded(bits: Column, other: Column) -> Column:
 
 def describe_sets(docs: DataFrame, tiles: Tiles, length: int) -> DataFrame:
     """Columns: doc_id, row (stands for doc_id and text), n_shingles, set (a hash of all
-    members), keys and bits (null without members)."""
+    members), keys, bits and short (a shorter bitmap), all null without members."""
     schema = T.StructType([
         T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("row", T.LongType()), T.StructField("n_shingles", T.LongType()),
         T.StructField("set", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("bits", T.ArrayType(T.LongType())),
+        T.StructField("short", T.ArrayType(T.LongType())),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +112,9 @@ def describe_sets(docs: DataFrame, tiles: Tiles, length: int) -> DataFrame:
             whole = [int(mixed(mixed(found).sum(keepdims=True) + np.uint64(len(found)))[0].view(np.int64)) if len(found) else None for found in sets]
             keys = [tiles.keys(found).view(np.int64) if len(found) else None for found in sets]
             bits = [bitmap(found) if len(found) else None for found in sets]
+            short = [shortened(row, SHORT) if row is not None else None for row in bits]
             longs = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array([len(found) for found in sets], pa.int64()), pa.array(whole, pa.int64()), pa.array(keys, longs), pa.array(bits, longs)], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array([len(found) for found in sets], pa.int64()), pa.array(whole, pa.int64()), *(pa.array(column, longs) for column in (keys, bits, short))], names=schema.names)
 
     return docs.select("doc_id", row_number().alias("row"), "text").mapInArrow(run, schema)
 
@@ -114,6 +123,15 @@ def row_number() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def allowed_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of some pairs of sets whose sizes and bitmaps allow them to be similar."""
+    ends = [sets.select(F.col("set").alias(name), F.struct("n_shingles", "bits").alias(f"{name}_set")) for name in "ab"]
+    a_size, b_size, a_bits, b_bits = (F.col(f"{name}_set.{part}") for part in ("n_shingles", "bits") for name in "ab")
+    apart = F.aggregate(F.zip_with(folded(a_bits, b_bits), folded(b_bits, a_bits), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    near = (100 * F.least(a_size, b_size) >= percent * F.greatest(a_size, b_size)) & (apart * (100 + percent) <= (100 - percent) * (a_size + b_size))
+    return pairs.join(ends[0], "a").join(ends[1], "b").filter(near).select("a", "b")
+
+
 def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, length: int) -> DataFrame:
     """Those of some pairs of sets whose intersection is large enough, counted
     over their sorted members. Columns: a, b."""
@@ -138,16 +156,16 @@ def possible_pairs(members: DataFrame, tiles: Tiles, tries: int) -> DataFrame:
     """Pairs within tiles that their bitmaps allow to be similar and that are in
     different groups: for each set and other group, the ``tries`` nearest.
 
-    ``members``: tile (any columns of it are one array), set, n_shingles, bits,
-    root. Columns: a, b, more (whether there were more than ``tries``).
+    ``members``: tile, set, n_shingles, short, root. Columns: a, b, more (whether
+    there were more than ``tries``).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_tiles(batches):
             own, size, root = (table.column(name).to_numpy() for name in ("set", "n_shingles", "root"))
-            bits = [np.array(row) for row in table.column("bits").to_pylist()]
+            bits = [np.array(row) for row in table.column("short").to_pylist()]
             least = min(map(len, bits))
-            bits = np.array([np.bitwise_xor.reduce(row.reshape(-1, least)) for row in bits])
+            bits = np.array([shortened(row, least) for row in bits])
             for start in range(0, len(own), 256):
                 part = slice(start, start + 256)
                 apart = np.bitwise_count(bits[part, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
@@ -193,36 +211,34 @@ def link_similar_sets(docs: DataFrame, described: DataFrame, tiles: Tiles, lengt
     """The group of each set that is similar to another one. Columns: set, root.
 
     First each set is compared with the smallest one of each of its tiles, which
-    puts most near copies into groups. Then only tiles that hold several groups
-    are searched for further links, and only between groups, so copies are never
+    puts most near copies into groups. Then only tiles whose other sets are in
+    several groups are searched for further links, and only between groups, so copies are never
     paired with each other. Where bitmaps allow many pairs between a set and a
     group, the nearest are tried first, then eight times as many, and so on.
     """
     full = described.filter("n_shingles > 0")
-    sets = materialize(full.groupBy("set").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")), "sets", spread=False)
+    sets = materialize(full.groupBy("set").agg(F.min("row").alias("row"), *(F.first(name).alias(name) for name in ("n_shingles", "bits", "short"))), "sets", spread=False)
     listed = full.select(F.explode("keys").alias("key"), "set")
     shared = listed.groupBy("key").agg(F.min("set").alias("least"), F.max("set").alias("most")).filter("least < most").drop("most")
     members = materialize(listed.join(shared, "key").groupBy("key", "set").agg(F.first("least").alias("least")), "tiles", spread=False)
 
-    def end(name: str) -> DataFrame:
-        return sets.select(F.col("set").alias(name), F.struct("n_shingles", "bits").alias(f"{name}_set"))
+    def similar(pairs: DataFrame) -> DataFrame:
+        allowed = materialize(allowed_pairs(pairs, sets, tiles.percent), "pairs", spread=False)
+        return materialize(similar_pairs(docs, sets, allowed, tiles.percent, length), "links", spread=False)
 
-    a_size, b_size, a_bits, b_bits = (F.col(f"{name}_set.{part}") for part in ("n_shingles", "bits") for name in "ab")
-    apart = F.aggregate(F.zip_with(folded(a_bits, b_bits), folded(b_bits, a_bits), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
-    allowed = (100 * F.least(a_size, b_size) >= tiles.percent * F.greatest(a_size, b_size)) & (apart * (100 + tiles.percent) <= (100 - tiles.percent) * (a_size + b_size))
-    near = members.filter("least < set").select(F.col("least").alias("a"), F.col("set").alias("b")).distinct().join(end("a"), "a").join(end("b"), "b").filter(allowed)
-    links = materialize(similar_pairs(docs, sets, materialize(near.select("a", "b"), "pairs", spread=False), tiles.percent, length), "links", spread=False)
+    others = members.filter("least < set")
+    links = similar(others.select(F.col("least").alias("a"), F.col("set").alias("b")).distinct())
     tries, more = 8, True
     while True:
         roots = connected_components(links).select(F.col("node").alias("set"), "root")
         if not more:
             return roots
-        grouped = members.select("key", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+        grouped = others.select("key", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
         mixed_keys = grouped.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most").select("key")
-        several = grouped.join(mixed_keys, "key", "left_semi").join(sets.drop("row"), "set")
+        several = grouped.join(mixed_keys, "key", "left_semi").join(sets.select("set", "n_shingles", "short"), "set")
         pairs = materialize(possible_pairs(split_tiles(several, largest_tile), tiles, tries), "pairs", spread=False)
         more = not pairs.filter("more").isEmpty()
-        links = links.unionByName(materialize(similar_pairs(docs, sets, pairs.select("a", "b"), tiles.percent, length), "links", spread=False))
+        links = links.unionByName(similar(pairs.select("a", "b")))
         tries *= 8
 
 
