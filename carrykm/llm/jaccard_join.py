@@ -165,7 +165,7 @@ def possible_pairs(members: DataFrame, tiles: Tiles, tries: int) -> DataFrame:
             own, size, root = (table.column(name).to_numpy() for name in ("set", "n_shingles", "root"))
             bits = [np.array(row) for row in table.column("short").to_pylist()]
             least = min(map(len, bits))
-            bits = np.array([shortened(row, least) for row in bits])
+            bits = np.array([shortened(row, least) for row in bits]).view(np.uint64)
             for start in range(0, len(own), 256):
                 part = slice(start, start + 256)
                 apart = np.bitwise_count(bits[part, None] ^ bits[None]).sum(axis=2, dtype=np.int64)

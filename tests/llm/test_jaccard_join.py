@@ -2,7 +2,9 @@
 
 import random
 
-from carrykm.llm.jaccard_join import Tiles, group_similar_documents
+import numpy as np
+
+from carrykm.llm.jaccard_join import Tiles, bitmap, group_similar_documents, shortened
 
 
 def plain_groups(rows, percent=85, length=4):
@@ -62,6 +64,24 @@ def test_similar_sizes_share_a_band():
             assert sum(size < edge <= most for edge in tiles.edges) <= 1
 
 
+def test_similar_sets_meet_and_bitmaps_allow_them():
+    tiles, chance, similar = Tiles(85), np.random.default_rng(7), 0
+    for _ in range(1500):
+        one = np.unique(chance.integers(0, 1 << 64, int(chance.integers(5, 1500)), np.uint64))
+        edits = int(chance.integers(0, len(one) // 8 + 2))
+        two = np.unique(np.append(chance.permutation(one)[edits:], chance.integers(0, 1 << 64, int(chance.integers(0, edits + 1)), np.uint64)))
+        both = len(np.intersect1d(one, two))
+        union = len(one) + len(two) - both
+        if 100 * both >= 85 * union:
+            similar += 1
+            assert len(np.intersect1d(tiles.keys(one), tiles.keys(two)))
+            bits = [bitmap(one), bitmap(two)]
+            for words in (1, min(map(len, bits))):
+                apart = (shortened(bits[0], words) ^ shortened(bits[1], words)).view(np.uint64)
+                assert sum(int(word).bit_count() for word in apart) <= union - both
+    assert similar > 1000
+
+
 def test_odd_rows(odd_docs):
     rows = group_similar_documents(odd_docs).collect()
     assert len(rows) == odd_docs.count()
