@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrykm.llm.byte_repeats import remove_repeated_bytes
+from carrykm.llm.byte_repeats import remove_repeated_passages
 from carrykm.llm.jobs import rank_file
 from carrykm.llm.packing import pack_documents
 from carrykm.llm.quality_rules import keep_good_documents
@@ -36,13 +36,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Strings of 400 bytes that occur more than once are cut out of the texts.
-    A character that is cut through goes as a whole. Every document stays."""
-    cut = F.col("kept").cast("string")
-    whole = F.when(F.is_valid_utf8(cut), cut).otherwise(F.regexp_replace(F.make_valid_utf8(cut), "\ufffd", ""))
-    kept = remove_repeated_bytes(docs).select("key", whole.alias("kept"))
-    others = docs.select(text_key().alias("key"), F.col("text").isNotNull().alias("has_text"), F.struct(*(name for name in docs.columns if name != "text")).alias("row"))
-    joined = others.join(kept, "key").select("row.*", F.when(F.col("has_text"), F.col("kept")).alias("text"))
+    """Passages of 35 words or more that occur more than once are cut out of the
+    texts; the layout of the rest stays. Every document stays."""
+    cut = remove_repeated_passages(docs).filter("n_removed > 0").select("key", F.col("kept").cast("string").alias("kept"))
+    others = docs.select(text_key().alias("key"), F.col("text").alias("whole"), F.struct(*(name for name in docs.columns if name != "text")).alias("row"))
+    joined = others.join(cut, "key", "left").select("row.*", F.when(F.col("whole").isNotNull(), F.coalesce("kept", "whole")).alias("text"))
     return counted(joined, docs)
 
 
