@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from carrykm.llm.repeats import Units, cut_repeats, span_hashes
 from carrykm.llm.texts import flat_text
+from carrykm.llm.word_repeats import split_words
 
 #: Bytes that trigger a phrase, and one in how many places they do.
 TRIGGER, SPARSITY = 16, 64
@@ -108,12 +109,12 @@ class RangeMinimum:
         return found
 
 
-def repeated_in_bucket(packed: pa.Array, counts: np.ndarray, window: int) -> np.ndarray:
-    """Mark the windows that occur twice or more in some packed strings, of each
-    of which the first ``counts`` places start a window."""
-    data, offsets = flat_text(packed)
+def repeated_strings(data: np.ndarray, offsets: np.ndarray, counts: np.ndarray, window: int, size: int = 1) -> np.ndarray:
+    """Mark the windows of ``window`` bytes that occur twice or more in some
+    strings that lie end to end. Each string's first ``counts`` units of ``size``
+    bytes start one."""
     piece = np.repeat(np.arange(len(counts)), counts)
-    places = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts - offsets[:-1], counts)
+    places = offsets[piece] + size * (np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts))
     seen = np.zeros(len(places), bool)
 
     starts = np.zeros(len(data) + 1, bool)
@@ -169,6 +170,18 @@ def repeated_in_bucket(packed: pa.Array, counts: np.ndarray, window: int) -> np.
     return seen
 
 
+def repeated_word_windows(packed: pa.Array, counts: np.ndarray, window: int) -> np.ndarray:
+    """The same for windows of words, each of which stands for four bytes."""
+    words, bounds, _, _ = split_words(*flat_text(packed), 0)
+    numbers = np.unique(words, return_inverse=True)[1].astype(">u4")
+    return repeated_strings(np.frombuffer(numbers.tobytes(), np.uint8), 4 * bounds, counts, 4 * window, 4)
+
+
+def join_passages(data: bytes, kept: list[tuple[int, int]], begins: np.ndarray, ends: np.ndarray) -> bytes:
+    """The stretches of words that stay, with the white space in and after them."""
+    return b"".join(data[begins[a]:begins[b]] for a, b in kept[:-1]) + b"".join(data[begins[a]:ends[b - 1]] for a, b in kept[-1:])
+
+
 def join_bytes(data: bytes, kept: list[tuple[int, int]], begins: np.ndarray, ends: np.ndarray) -> bytes:
     return b"".join(data[a:b] for a, b in kept)
 
@@ -183,5 +196,18 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, largest_bucket: in
     (see ``text_key``), n_units (UTF-8 bytes), n_removed, n_spans, kept (the
     bytes left, which may end or start within a character).
     """
-    units = Units(split_bytes, window, min(32, window), lambda packed, counts: repeated_in_bucket(packed, counts, window))
+    units = Units(split_bytes, window, min(32, window), lambda packed, counts: repeated_strings(*flat_text(packed), counts, window))
     return cut_repeats(docs, units, join_bytes, largest_bucket)
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = 35, largest_bucket: int = 2_000) -> DataFrame:
+    """Each distinct text without the passages of ``window`` words or more that
+    also stand elsewhere, in the same text or another, whatever white space is
+    between their words. Found in suffix order like repeated bytes.
+
+    Reads ``text``; other columns are ignored, and a null text is empty. Columns:
+    key (see ``text_key``), n_units (words), n_removed, n_spans, kept (what is
+    left, with the white space and line breaks between its words).
+    """
+    units = Units(split_words, window, min(8, window), lambda packed, counts: repeated_word_windows(packed, counts, window))
+    return cut_repeats(docs, units, join_passages, largest_bucket)

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from carrykm.llm import byte_repeats
-from carrykm.llm.byte_repeats import remove_repeated_bytes
+from carrykm.llm.byte_repeats import remove_repeated_bytes, remove_repeated_passages
 from carrykm.llm.merkle import compare_with_edits, first_difference, likeness
 from carrykm.llm.repeats import text_key
 from carrykm.llm.simhash import fingerprints, group_near_copies, keep_one_of_near_copies
+from carrykm.llm.texts import flat_text
 from carrykm.llm.word_repeats import remove_repeated_words
 
 
@@ -36,6 +37,8 @@ def test_repeats_equal_brute_force(spark, largest_bucket):
     words = {row.doc_id: row for row in keys.join(remove_repeated_words(docs, 5, largest_bucket), "key").collect()}
     for number, (size, removed, kept) in enumerate(brute([tuple((text or "").encode().split()) for text in texts], 5)):
         assert (words[number].n_units, words[number].n_removed, bytes(words[number].kept)) == (size, removed, b" ".join(kept))
+    passages = {row.doc_id: row for row in keys.join(remove_repeated_passages(docs, 5, largest_bucket), "key").collect()}
+    assert all((passages[n].n_removed, passages[n].n_spans, passages[n].kept.split()) == (row.n_removed, row.n_spans, row.kept.split()) for n, row in words.items())
     data = {row.doc_id: row for row in keys.join(remove_repeated_bytes(docs, 20, largest_bucket), "key").collect()}
     for number, (size, removed, kept) in enumerate(brute([(text or "").encode() for text in texts], 20)):
         assert (data[number].n_units, data[number].n_removed, bytes(data[number].kept)) == (size, removed, bytes(kept))
@@ -51,7 +54,8 @@ def test_prefix_free_parsing_equals_brute_force(monkeypatch):
         counts = np.array([chance.randint(1, len(piece) - 49) for piece in pieces])
         times = Counter(piece[i:i + 50] for piece, n in zip(pieces, counts) for i in range(n))
         expected = [times[piece[i:i + 50]] > 1 for piece, n in zip(pieces, counts) for i in range(n)]
-        assert byte_repeats.repeated_in_bucket(pa.array(pieces, pa.binary()), counts, 50).tolist() == expected
+        data, offsets = flat_text(pa.array(pieces, pa.binary()))
+        assert byte_repeats.repeated_strings(data, offsets, counts, 50).tolist() == expected
 
 
 def test_near_copies_equal_brute_force(spark, odd_docs):
