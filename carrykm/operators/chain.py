@@ -4,9 +4,9 @@ The chain is sequential inside a feed, so parallelism comes from running all
 feeds at once and from keeping each unit of work bounded:
 
 * every feed's windows are cut into blocks of consecutive windows holding at
-  most ``max_block_points`` points;
-* one Spark job per block index runs, for every feed at once, a grouped
-  Pandas UDF over (feed, block) cogrouped with the feed's carried summary;
+  most ``max_block_bytes`` of points, whatever their dimension;
+* one Spark job per block index hands each feed's block, with its carried
+  summary, to one task as Arrow tables, so vectors never become Python objects;
 * inside a group the windows are summarized in order, carrying the summary
   from window to window; only the last summary of the block leaves the job;
 * the carried state between jobs is at most k rows per feed, written after
@@ -14,15 +14,18 @@ feeds at once and from keeping each unit of work bounded:
   the next job; it never passes through the driver. Block outputs are
   written there too, so the lineage of a long chain never grows.
 
-When every feed fits in one block (the usual case) there is exactly one block job.
+When every feed fits in one block (the usual case) there is exactly one block job,
+which reads the points where they are and writes the summaries where they stay.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -35,7 +38,7 @@ from pyspark.sql.types import (
 )
 
 from carrykm.operators import kernels
-from carrykm.session import scratch_path
+from carrykm.session import materialize, scratch_path
 
 SUMMARY_SCHEMA = StructType(
     [
@@ -47,7 +50,9 @@ SUMMARY_SCHEMA = StructType(
     ]
 )
 
-DEFAULT_MAX_BLOCK_POINTS = 2_000_000
+DEFAULT_MAX_BLOCK_BYTES = 128 << 20
+#: What a point takes beside its coordinates: ids, weight and the vector's offset.
+ROW_BYTES = 40
 
 RULE_FIRST = "first"
 RULE_PARALLEL = "parallel"
@@ -91,26 +96,38 @@ def carried_weights(x: np.ndarray, w: np.ndarray, centres: np.ndarray, weights:
     return kernels.final_weights(x, np.ones(len(x)), centres) if len(centres) else weights
 
 
+def _vectors(rows: pa.Table) -> np.ndarray:
+    """The rows' features as a matrix."""
+    values = rows.column("features").combine_chunks()
+    return values.flatten().to_numpy().reshape(len(values), -1) if len(values) else np.zeros((0, 0))
+
+
 def _chain_group(rule: str, seed: int, carry: str = CARRY_SUM):
-    def run(points: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
-        if len(points) == 0:
-            return pd.DataFrame(columns=[f.name for f in SUMMARY_SCHEMA.fields])
-        points = points.sort_values("id", kind="stable")
-        dataset_id = int(points["dataset_id"].iloc[0])
-        k = int(points["k"].iloc[0])
-        carried = carried.sort_values("prediction", kind="stable")
-        xc, wc = _stack(carried["features"]), carried["weight"].to_numpy(dtype=np.float64)
-        out = []
-        for window_id, grp in points.groupby("window_id", sort=True):
-            xp, wp = _stack(grp["features"]), grp["weight"].to_numpy(dtype=np.float64)
-            rng = _rng(seed, dataset_id, int(window_id)) if rule == RULE_PARALLEL else None
+    names = SUMMARY_SCHEMA.fieldNames()
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.float64()), pa.float64())
+
+    def run(points: pa.Table, carried: pa.Table) -> pa.Table:
+        if not points.num_rows:
+            return pa.table([pa.array([], kind) for kind in kinds], names=names)
+        ids, windows, w = (points.column(name).to_numpy() for name in ("id", "window_id", "weight"))
+        order = np.lexsort((ids, windows))
+        x, w, windows = _vectors(points)[order], w[order].astype(float), windows[order]
+        dataset_id, k = points.column("dataset_id")[0].as_py(), points.column("k")[0].as_py()
+        first = np.argsort(carried.column("prediction").to_numpy(), kind="stable")
+        xc, wc = _vectors(carried)[first], carried.column("weight").to_numpy()[first].astype(float)
+        found = []
+        edges = [0, *(np.flatnonzero(np.diff(windows)) + 1).tolist(), len(windows)]
+        for start, end in zip(edges, edges[1:]):
+            xp, wp, window_id = x[start:end], w[start:end], int(windows[start])
+            rng = _rng(seed, dataset_id, window_id) if rule == RULE_PARALLEL else None
             centres, weights, preds = summarize_window_rows(xc, wc, xp, wp, k, rule, rng)
             if carry != CARRY_SUM:
                 weights = carried_weights(np.vstack([a for a in (xc, xp) if len(a)]), np.append(wc, wp), centres, weights, carry)
-            for c, wt, p in zip(centres, weights, preds):
-                out.append((dataset_id, int(window_id), int(p), [float(v) for v in c], float(wt)))
+            found.append((np.full(len(preds), window_id), preds, centres.ravel(), weights))
             xc, wc = centres, weights
-        return pd.DataFrame(out, columns=[f.name for f in SUMMARY_SCHEMA.fields])
+        window_ids, preds, values, weights = (np.concatenate(column) for column in zip(*found))
+        features = pa.ListArray.from_arrays(pa.array(np.arange(len(preds) + 1) * x.shape[1], pa.int32()), pa.array(values))
+        return pa.table([pa.array(np.full(len(preds), dataset_id), kinds[0]), pa.array(window_ids, kinds[1]), pa.array(preds, kinds[2]), features, pa.array(weights, kinds[4])], names=names)
 
     return run
 
@@ -126,9 +143,10 @@ def run_chain(
     rule: str = RULE_FIRST,
     initial_state: DataFrame | None = None,
     seed: int = 42,
-    max_block_points: int = DEFAULT_MAX_BLOCK_POINTS,
+    max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES,
     output_dir: str | None = None,
     carry: str = CARRY_SUM,
+    layout: Sequence[str] = (),
 ) -> DataFrame:
     """Run the window chain for every feed and return all window summaries.
 
@@ -137,56 +155,65 @@ def run_chain(
     ``initial_state``: summary rows carried into each feed's first window
     present in ``points`` (for a resumed run). Returns dataset_id, window_id,
     prediction, features, weight: what the centre weighs in the next window, by
-    the ``carry`` rule (by default the total weight assigned to it).
+    the ``carry`` rule (by default the total weight assigned to it). They are
+    written under ``output_dir``, by default a fresh folder. With a ``layout`` they
+    are partitioned by its columns, and partitions that exist already are
+    replaced; without one, the folder must be new.
     """
     if carry not in (CARRY_SUM, CARRY_COUNT, CARRY_UNIT):
         raise ValueError(f"unknown carry rule: {carry}")
-    feed_cols = F.broadcast(feeds.select("dataset_id", "k", "window_size"))
-    per_block = F.greatest(
-        F.lit(1).cast("long"),
-        F.floor(F.lit(max_block_points) / (F.col("window_size") + F.lit(1))).cast("long"),
+    names = SUMMARY_SCHEMA.fieldNames()
+    spans = points.groupBy("dataset_id").agg(
+        F.min("window_id").alias("first"), F.max("window_id").alias("last"), F.max(F.size("features")).alias("dims")
+    )
+    window_bytes = (F.col("window_size") + 1) * (8 * F.greatest("dims", F.lit(1)) + ROW_BYTES)
+    per_block = F.greatest(F.lit(1), F.floor(F.lit(max_block_bytes) / window_bytes)).cast("long")
+    plan = materialize(
+        spans.join(F.broadcast(feeds.select("dataset_id", "k", "window_size")), "dataset_id").select("dataset_id", "k", "first", "last", per_block.alias("per_block")),
+        "chain-plan", spread=False,
     )
+    last_block = plan.agg(F.max(F.floor((F.col("last") - F.col("first")) / F.col("per_block")))).first()[0]
+    if last_block is None:
+        return _empty_state(spark)
     blocked = (
         points.select("dataset_id", "id", "window_id", "features", "weight")
-        .join(feed_cols, "dataset_id")
-        .withColumn("block", F.floor((F.col("window_id") - F.lit(1)) / per_block).cast("long"))
+        .join(F.broadcast(plan.drop("last")), "dataset_id")
+        .withColumn("block", F.floor((F.col("window_id") - F.col("first")) / F.col("per_block")).cast("long"))
+        .drop("first", "per_block")
     )
-    first_block = blocked.groupBy("dataset_id").agg(F.min("block").alias("first_block"))
-    blocked = blocked.join(first_block, "dataset_id").withColumn(
-        "block", F.col("block") - F.col("first_block")
-    ).drop("first_block", "window_size")
-
-    bounds = blocked.agg(F.max("block").alias("last")).collect()[0]
-    last_block = -1 if bounds["last"] is None else int(bounds["last"])
-    state = initial_state.select(*SUMMARY_SCHEMA.fieldNames()) if initial_state is not None else _empty_state(spark)
+    state = initial_state.select(*names) if initial_state is not None else _empty_state(spark)
     fn = _chain_group(rule, seed, carry)
+    out_dir = output_dir or scratch_path(spark, "chain-summaries")
 
     def one_block(block_points: DataFrame, carried: DataFrame) -> DataFrame:
-        return (
-            block_points.groupBy("dataset_id")
-            .cogroup(carried.groupBy("dataset_id"))
-            .applyInPandas(fn, SUMMARY_SCHEMA)
-        )
-
-    if last_block < 0:
-        return _empty_state(spark)
-    staged_points = scratch_path(spark, "chain-points")
+        return block_points.drop("block").groupBy("dataset_id").cogroup(carried.groupBy("dataset_id")).applyInArrow(fn, SUMMARY_SCHEMA)
+
+    def written(summaries: DataFrame) -> DataFrame:
+        if layout:  # many small files: all tasks write some, rather than one task those of a feed
+            summaries = summaries.repartition(spark.sparkContext.defaultParallelism, *layout)
+        writer = summaries.write.partitionBy(*layout)
+        if layout and output_dir:  # the folder may hold earlier partitions, which take longer to replace
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(out_dir)
+        return spark.read.schema(SUMMARY_SCHEMA).parquet(out_dir).select(*names)
+
+    if not last_block:
+        return written(one_block(blocked, state))
+    staged_points, block_dir, state_dir = (scratch_path(spark, f"chain-{name}") for name in ("points", "blocks", "state"))
     blocked.write.partitionBy("block").parquet(staged_points)
-    out_dir = output_dir or scratch_path(spark, "chain-summaries")
-    state_dir = scratch_path(spark, "chain-state")
     state.write.parquet(f"{state_dir}/0")
-    for b in range(last_block + 1):
-        block_points = spark.read.parquet(staged_points).where(F.col("block") == b).drop("block")
+    for b in range(int(last_block) + 1):
+        block_points = spark.read.parquet(staged_points).where(F.col("block") == b)
         carried = spark.read.parquet(f"{state_dir}/{b}")
-        block_dir = f"{out_dir}/block={b}"
-        one_block(block_points, carried).write.mode("overwrite").parquet(block_dir)
-        written = spark.read.parquet(block_dir)
-        last = written.groupBy("dataset_id").agg(F.max("window_id").alias("window_id"))
-        latest = written.join(last, ["dataset_id", "window_id"]).select(*SUMMARY_SCHEMA.fieldNames())
-        # Feeds that ran in this block carry their last window; the others keep their state.
-        kept = carried.join(latest.select("dataset_id").distinct(), "dataset_id", "left_anti")
-        kept.unionByName(latest).write.parquet(f"{state_dir}/{b + 1}")
-    return spark.read.parquet(out_dir).select(*SUMMARY_SCHEMA.fieldNames())
+        one_block(block_points, carried).write.parquet(f"{block_dir}/block={b}")
+        if b < last_block:
+            done = spark.read.parquet(f"{block_dir}/block={b}")
+            last = done.groupBy("dataset_id").agg(F.max("window_id").alias("window_id"))
+            latest = done.join(last, ["dataset_id", "window_id"]).select(*names)
+            # Feeds that ran in this block carry their last window; the others keep their state.
+            kept = carried.join(latest.select("dataset_id").distinct(), "dataset_id", "left_anti")
+            kept.unionByName(latest).write.parquet(f"{state_dir}/{b + 1}")
+    return written(spark.read.parquet(block_dir).select(*names))
 
 
 def _window_group(rule: str, seed: int):

@@ -9,6 +9,8 @@ needs its own points, its own summary and the previous one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from carrykm.operators import reports
 from carrykm.operators.chain import RULE_FIRST, RULE_PARALLEL, run_chain
 from carrykm.operators.numbering import gapless_ids
 from carrykm.operators.vector_stats import feature_summary
+from carrykm.operators.window_search import nearest_in_windows
 from carrykm.operators.windows import uniform_window
 from carrykm.plans import lines as line_jobs
 from carrykm.sinks import writers
@@ -42,7 +45,9 @@ def _feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.datasets(spark, tables_dir).select("dataset_id", "k", "window_size")
 
 
-def deterministic_chain(spark: SparkSession, tables_dir: str, pts: DataFrame | None = None) -> DataFrame:
+def deterministic_chain(
+    spark: SparkSession, tables_dir: str, pts: DataFrame | None = None, output_dir: str | None = None, layout: Sequence[str] = ()
+) -> DataFrame:
     """All window summaries of the deterministic chain, written once.
 
     The reports read the summaries in several branches (carried rows, centre
@@ -50,9 +55,7 @@ def deterministic_chain(spark: SparkSession, tables_dir: str, pts: DataFrame | N
     the checkpoint folder runs the chain once instead of once per branch.
     """
     pts = pts if pts is not None else chain_points(spark, tables_dir)
-    return run_chain(
-        spark, pts, _feeds(spark, tables_dir), RULE_FIRST, output_dir=scratch_path(spark, "chain-summaries")
-    )
+    return run_chain(spark, pts, _feeds(spark, tables_dir), RULE_FIRST, output_dir=output_dir, layout=layout)
 
 
 def seeded_chain(spark: SparkSession, tables_dir: str, pts: DataFrame, seed: int) -> DataFrame:
@@ -75,8 +78,7 @@ def incremental_kmeans_per_dataset(
     partitioned by feed and window under ``output_dir`` (by default a fresh
     folder).
     """
-    summaries = deterministic_chain(spark, tables_dir)
-    return writers.written(summaries, output_dir or scratch_path(spark, "summaries"), ["dataset_id", "window_id"])
+    return deterministic_chain(spark, tables_dir, output_dir=output_dir, layout=["dataset_id", "window_id"])
 
 
 def embedding_points(spark: SparkSession, tables_dir: str, window_size: int = 100) -> DataFrame:
@@ -120,12 +122,8 @@ def merged_inputs(pts: DataFrame, summaries: DataFrame) -> DataFrame:
 
 
 def distance_reports(spark: SparkSession, tables_dir: str, pts: DataFrame, summaries: DataFrame) -> DataFrame:
-    keys = ["dataset_id", "window_id"]
-    merged = merged_inputs(pts, summaries)
-    sets = reports.centre_sets(summaries, keys)
     k = F.broadcast(_feeds(spark, tables_dir).select("dataset_id", "k"))
-    assigned = reports.assign(merged, sets, keys).join(k, "dataset_id")
-    return reports.with_margins(assigned, keys, bounded=True).select(
+    return nearest_in_windows(merged_inputs(pts, summaries).join(k, "dataset_id"), summaries, margins=True).select(
         "dataset_id", "window_id", "id", "features", "input_weight", "prediction", "center",
         F.col("centre_weight").alias("weight"), "dist", "min_dist", "margins",
     )
@@ -161,7 +159,7 @@ def window_silhouette_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = chain_points(spark, tables_dir)
     summaries = deterministic_chain(spark, tables_dir, pts)
     merged = merged_inputs(pts, summaries).withColumnRenamed("input_weight", "weight")
-    assigned = reports.assign(merged, reports.centre_sets(summaries, keys), keys)
+    assigned = nearest_in_windows(merged, summaries)
     sil = reports.silhouette(assigned, keys)
     windows = merged.select(*keys).distinct()
     return windows.join(sil, keys, "left").select(
@@ -181,7 +179,7 @@ def window_feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = chain_points(spark, tables_dir)
     summaries = deterministic_chain(spark, tables_dir, pts)
     merged = merged_inputs(pts, summaries).withColumnRenamed("input_weight", "weight")
-    assigned = reports.assign(merged, reports.centre_sets(summaries, keys), keys)
+    assigned = nearest_in_windows(merged, summaries)
     return feature_summary(assigned, keys + ["prediction"])
 
 

@@ -53,7 +53,7 @@ def refresh_after_late_files(
     files = tables.input_files(spark, tables_dir)
     feeds = tables.datasets(spark, tables_dir)
     early = points_of(spark, tables_dir, files.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp")))
-    before = run_chain(spark, early, feeds, RULE_FIRST, output_dir=f"{output_dir}/before")
+    before = run_chain(spark, early, feeds, RULE_FIRST, output_dir=f"{output_dir}/before", layout=["dataset_id"])
     full = points_of(spark, tables_dir, files)
     changed = materialize(first_changed_windows(early, full), "changed-windows", spread=False)
     later = full.join(F.broadcast(changed), "dataset_id").where(F.col("window_id") >= F.col("first_changed"))

@@ -12,6 +12,7 @@ from carrykm.functions.vectors import nearest
 from carrykm.operators import lines as L
 from carrykm.operators import reports
 from carrykm.operators.chain import CARRY_COUNT, CARRY_SUM, CARRY_UNIT, RULE_FIRST, run_chain
+from carrykm.operators.window_search import nearest_in_windows
 from carrykm.plans import chain
 from carrykm.plans import lines as line_jobs
 from carrykm.session import materialize
@@ -54,9 +55,9 @@ def flag_outlier_points(spark: SparkSession, tables_dir: str, deviations: float
     window's distances by more than ``deviations`` standard deviations."""
     pts = materialize(line_jobs.points(spark, tables_dir).drop("file_id"), "chain-points")
     summaries = chain.deterministic_chain(spark, tables_dir, pts)
-    scored = reports.assign(
-        pts.select(*WINDOW, "id", "file_path", "line_no", "features"), reports.centre_sets(carried_into_next(summaries), WINDOW), WINDOW
-    ).drop("centres", "center", "features")
+    scored = nearest_in_windows(
+        pts.select(*WINDOW, "id", "file_path", "line_no", "features"), carried_into_next(summaries)
+    ).drop("center", "features")
     window = Window.partitionBy(*WINDOW)
     return (
         scored.withColumn("threshold", F.avg("dist").over(window) + deviations * F.stddev_pop("dist").over(window))

@@ -61,10 +61,10 @@ def _chain_rows(spark, points, k, window_size, windows):
     return pts, feeds
 
 
-@pytest.mark.parametrize("max_block_points", [1_000_000, 4])
-def test_two_window_chain_carries_summed_weights(spark, max_block_points):
+@pytest.mark.parametrize("max_block_bytes", [1 << 26, 250])
+def test_two_window_chain_carries_summed_weights(spark, max_block_bytes):
     pts, feeds = _chain_rows(spark, TWO_WINDOWS, 2, 4, [1, 1, 1, 1, 2, 2, 2, 2])
-    out = run_chain(spark, pts, feeds, RULE_FIRST, max_block_points=max_block_points)
+    out = run_chain(spark, pts, feeds, RULE_FIRST, max_block_bytes=max_block_bytes)
     got = {(r.window_id, r.prediction): (tuple(r.features), r.weight) for r in out.collect()}
     assert got[(1, 0)] == ((0.0, 1.0), 2.0)
     assert got[(1, 1)] == ((10.0, 1.0), 2.0)

@@ -162,7 +162,7 @@ def test_chain_in_many_blocks_equals_one_block(spark, odd):
     feeds = tables.datasets(spark, odd).select("dataset_id", "k", "window_size")
     key = ["dataset_id", "window_id", "prediction"]
     one = run_chain(spark, pts, feeds, RULE_FIRST).toPandas().sort_values(key).reset_index(drop=True)
-    many = run_chain(spark, pts, feeds, RULE_FIRST, max_block_points=2_000).toPandas()
+    many = run_chain(spark, pts, feeds, RULE_FIRST, max_block_bytes=100_000).toPandas()
     many = many.sort_values(key).reset_index(drop=True)
     assert len(one) == len(many) > 0
     assert (one[key].to_numpy() == many[key].to_numpy()).all()
