@@ -97,11 +97,11 @@ def judged_lines(tok: DataFrame) -> DataFrame:
     return judge(tok.join(F.broadcast(feed_dimensions(tok)), "dataset_id", "left"))
 
 
-def number_points(valid_lines: DataFrame, block_rows: int | None = None) -> DataFrame:
+def number_points(valid_lines: DataFrame, block_rows: int | None = None, ranges: DataFrame | None = None) -> DataFrame:
     """Gapless ids per feed over valid lines in ``(file_path, line_no)`` order,
-    and the legacy window of each id."""
+    and the legacy window of each id. ``ranges``: see ``gapless_ids``."""
     kwargs = {} if block_rows is None else {"block_rows": block_rows}
-    numbered = gapless_ids(valid_lines, ["dataset_id"], ["file_path", "line_no"], lead_cols=["file_path"], **kwargs)
+    numbered = gapless_ids(valid_lines, ["dataset_id"], ["file_path", "line_no"], lead_cols=["file_path"], ranges=ranges, **kwargs)
     return numbered.withColumn("window_id", legacy_window(F.col("id"), F.col("window_size")))
 
 
@@ -112,13 +112,13 @@ def valid_lines(judged: DataFrame) -> DataFrame:
     )
 
 
-def valid_points(judged: DataFrame) -> DataFrame:
+def valid_points(judged: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """Valid judged lines, numbered and windowed, weight 1.
 
     Columns: dataset_id, id, window_id, features, weight, file_path, line_no,
-    file_id, k, window_size.
+    file_id, k, window_size. ``ranges``: see ``gapless_ids``.
     """
-    return number_points(valid_lines(judged)).select(
+    return number_points(valid_lines(judged), ranges=ranges).select(
         "dataset_id", "id", "window_id", "features",
         F.lit(1.0).alias("weight"),
         "file_path", "line_no", "file_id", "k", "window_size",

@@ -28,6 +28,7 @@ def gapless_ids(
     id_col: str = "id",
     block_rows: int = DEFAULT_BLOCK_ROWS,
     lead_cols: Sequence[str] = (),
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``id_col``: 0, 1, 2, ... per ``partition_cols`` in ``order_cols`` order.
 
@@ -35,6 +36,9 @@ def gapless_ids(
     ``lead_cols`` (coarse keys such as a file path) followed by an integral
     column; blocks are the lead keys plus that column divided by
     ``block_rows``.
+
+    With ``ranges`` (``partition_cols``, low and high; a small table) only blocks
+    that hold ids from low to high are numbered, and other rows are left out.
     """
     partition_cols = list(partition_cols)
     order_cols = list(order_cols)
@@ -49,8 +53,11 @@ def gapless_ids(
         Window.unboundedPreceding, Window.currentRow
     )
     offsets = counts.select(
-        *block_keys, (F.sum("__n").over(prefix) - F.col("__n")).alias("__offset")
+        *block_keys, "__n", (F.sum("__n").over(prefix) - F.col("__n")).alias("__offset")
     )
+    if ranges is not None:
+        offsets = offsets.join(ranges, partition_cols).where("__offset <= high AND __offset + __n > low").drop("low", "high")
+    offsets = offsets.drop("__n")
     within = Window.partitionBy(*block_keys).orderBy(*order_cols)
     return (
         blocked.join(offsets, block_keys)

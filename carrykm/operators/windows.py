@@ -15,6 +15,12 @@ def legacy_window(point_id: Column, window_size: Column) -> Column:
     return F.greatest(F.lit(1).cast("long"), _ceil_div(point_id, window_size))
 
 
+def legacy_range(window: Column, window_size: Column) -> tuple[Column, Column]:
+    """The first and the last id of a legacy window."""
+    low = F.when(window <= 1, F.lit(0)).otherwise((window - 1) * window_size + 1)
+    return low.cast("long").alias("low"), (window * window_size).cast("long").alias("high")
+
+
 def uniform_window(point_id: Column, window_size: Column) -> Column:
     """Windows of exactly W points: floor(id / W) + 1."""
     return (F.floor(point_id / window_size) + F.lit(1)).cast("long")

@@ -285,7 +285,7 @@ def merge_with_summary(spark: SparkSession, tables_dir: str, output_dir: str | N
     ``output_dir`` (by default a fresh folder)."""
     state = latest_centres(spark, tables_dir)
     next_window = state.groupBy("dataset_id").agg((F.max("window_id") + 1).alias("window_id"))
-    pts = line_jobs.points(spark, tables_dir).join(F.broadcast(next_window), ["dataset_id", "window_id"]).select(
+    pts = line_jobs.window_points(spark, tables_dir, next_window).select(
         "dataset_id", "window_id", "id", F.lit(None).cast("int").alias("prediction"), "features", "weight"
     )
     centres = state.select(

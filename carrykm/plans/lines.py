@@ -13,7 +13,7 @@ from carrykm.functions import tokens as T
 from carrykm.operators import lines as L
 from carrykm.operators.numbering import gapless_ids
 from carrykm.operators.overtaking import overtaken_by
-from carrykm.operators.windows import legacy_window_count
+from carrykm.operators.windows import legacy_range, legacy_window_count
 from carrykm.session import materialize, scratch_path
 from carrykm.sinks import writers
 from carrykm.sources import tables
@@ -202,9 +202,18 @@ def count_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def window_points(spark: SparkSession, tables_dir: str, wanted: DataFrame) -> DataFrame:
+    """The points of one window of each feed. ``wanted``: dataset_id, window_id.
+    Files without points of that window are neither sorted nor numbered."""
+    feeds = tables.datasets(spark, tables_dir).select("dataset_id", "window_size")
+    ranges = feeds.join(wanted, "dataset_id").select("dataset_id", *legacy_range(F.col("window_id"), F.col("window_size")))
+    return L.valid_points(_judged(spark, tables_dir), ranges).join(F.broadcast(wanted), ["dataset_id", "window_id"], "left_semi")
+
+
 def select_window(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """The points of window ``n`` of every feed."""
-    return points(spark, tables_dir).where(F.col("window_id") == n).select(
+    wanted = tables.datasets(spark, tables_dir).select("dataset_id", F.lit(n).cast("long").alias("window_id"))
+    return window_points(spark, tables_dir, wanted).select(
         "dataset_id", "id", "features", "weight"
     )
 

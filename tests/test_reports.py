@@ -151,23 +151,46 @@ def test_density_grid_counts_all_points(spark, small):
     assert grid.cx.between(0, 99).all() and grid.cy.between(0, 99).all()
 
 
-def test_resume_starts_after_saved_state(spark, small):
-    state = latest.latest_centres(spark, small).groupBy("dataset_id").agg({"window_id": "max"}).toPandas()
-    covered = dict(zip(state.dataset_id, state["max(window_id)"]))
-    out = latest.resume_incremental_kmeans(spark, small).toPandas()
-    for r in out.itertuples():
-        assert r.window_id > covered.get(r.dataset_id, 0)
-    merged = latest.merge_with_summary(spark, small).toPandas()
-    assert set(merged.dataset_id) <= set(covered)
-
-
-def test_plot_layers_and_long_coordinates(spark, small):
-    layers = chain.window_plot_layers(spark, small).toPandas()
-    assert set(layers.layer) <= {"points", "previous", "centres"}
-    assert not ((layers.layer == "previous") & (layers.window_id == 1)).any()
-    longc = chain.summary_coordinates_long(spark, small).toPandas()
-    summ = chain.incremental_kmeans_per_dataset(spark, small).toPandas()
-    assert len(longc) == int(summ.features.map(len).sum())
+def plain(values):
+    """Rows as sorted tuples, vectors as tuples."""
+    return sorted((tuple(tuple(v) if isinstance(v, (list, np.ndarray)) else v for v in row) for row in values), key=repr)
+
+
+def test_one_window_equals_filtering_all_points(spark, odd):
+    pts = lines.points(spark, odd).collect()
+    for n in (1, 2):
+        want = [(p.dataset_id, p.id, p.features, p.weight) for p in pts if p.window_id == n]
+        assert want and plain(lines.select_window(spark, odd, n).collect()) == plain(want)
+
+
+def test_next_input_is_saved_centres_and_next_window(spark, odd):
+    state = latest.latest_centres(spark, odd).collect()
+    covered = {row.dataset_id: row.window_id for row in state}
+    want = [(row.dataset_id, None, row.prediction, row.features, row.weight) for row in state]
+    new = [(p.dataset_id, p.id, None, p.features, 1.0) for p in lines.points(spark, odd).collect() if p.window_id == covered.get(p.dataset_id, -1) + 1]
+    assert want and new
+    assert plain(latest.merge_with_summary(spark, odd).collect()) == plain(want + new)
+
+
+def test_resume_starts_after_saved_state(spark, odd):
+    covered = {row.dataset_id: row.window_id for row in latest.latest_centres(spark, odd).collect()}
+    later = {(p.dataset_id, p.window_id) for p in lines.points(spark, odd).collect() if p.window_id > covered.get(p.dataset_id, 0)}
+    found = {(row.dataset_id, row.window_id) for row in latest.resume_incremental_kmeans(spark, odd).collect()}
+    assert found and found == later
+
+
+def test_plot_layers_hold_the_first_two_coordinates(spark, small):
+    pts, sums = lines.points(spark, small).collect(), chain.incremental_kmeans_per_dataset(spark, small).collect()
+    windows = {(p.dataset_id, p.window_id) for p in pts}
+    want = [(p.dataset_id, p.window_id, "points", *p.features[:2], 1.0) for p in pts if len(p.features) > 1]
+    for row in sums:
+        if len(row.features) > 1:
+            want.append((row.dataset_id, row.window_id, "centres", *row.features[:2], row.weight))
+            if (row.dataset_id, row.window_id + 1) in windows:
+                want.append((row.dataset_id, row.window_id + 1, "previous", *row.features[:2], row.weight))
+    assert plain(chain.window_plot_layers(spark, small).collect()) == plain(want)
+    coordinates = [(row.dataset_id, row.window_id, row.prediction, dim, value, row.weight) for row in sums for dim, value in enumerate(row.features)]
+    assert plain(chain.summary_coordinates_long(spark, small).collect()) == plain(coordinates)
 
 
 @pytest.mark.parametrize("name", ["center_drift", "window_silhouette_trend"])
