@@ -38,9 +38,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Passages of 35 words or more that occur more than once are cut out of the
     texts; the layout of the rest stays. Every document stays."""
-    cut = remove_repeated_passages(docs).filter("n_removed > 0").select("key", F.col("kept").cast("string").alias("kept"))
-    others = docs.select(text_key().alias("key"), F.col("text").alias("whole"), F.struct(*(name for name in docs.columns if name != "text")).alias("row"))
-    joined = others.join(cut, "key", "left").select("row.*", F.when(F.col("whole").isNotNull(), F.coalesce("kept", "whole")).alias("text"))
+    kept = remove_repeated_passages(docs).select("key", F.col("kept").cast("string").alias("kept"))
+    others = docs.select(text_key().alias("key"), F.col("text").isNotNull().alias("has_text"), F.struct(*(name for name in docs.columns if name != "text")).alias("row"))
+    joined = others.join(kept, "key").select("row.*", F.when(F.col("has_text"), F.col("kept")).alias("text"))
     return counted(joined, docs)
 
 
