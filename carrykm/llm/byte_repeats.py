@@ -177,6 +177,14 @@ def repeated_word_windows(packed: pa.Array, counts: np.ndarray, window: int) ->
     return repeated_strings(np.frombuffer(numbers.tobytes(), np.uint8), 4 * bounds, counts, 4 * window, 4)
 
 
+def split_passages(data: np.ndarray, offsets: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words; white space around a text belongs to its first and last one."""
+    words, bounds, begins, ends = split_words(data, offsets, seed)
+    full = np.flatnonzero(np.diff(bounds))
+    begins[bounds[full]], ends[bounds[full + 1] - 1] = offsets[full], offsets[full + 1]
+    return words, bounds, begins, ends
+
+
 def join_passages(data: bytes, kept: list[tuple[int, int]], begins: np.ndarray, ends: np.ndarray) -> bytes:
     """The stretches of words that stay, with the white space in and after them."""
     return b"".join(data[begins[a]:begins[b]] for a, b in kept[:-1]) + b"".join(data[begins[a]:ends[b - 1]] for a, b in kept[-1:])
@@ -207,7 +215,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, largest_bucket:
 
     Reads ``text``; other columns are ignored, and a null text is empty. Columns:
     key (see ``text_key``), n_units (words), n_removed, n_spans, kept (what is
-    left, with the white space and line breaks between its words).
+    left, with all its white space and line breaks; nothing if there is no word).
     """
-    units = Units(split_words, window, min(8, window), lambda packed, counts: repeated_word_windows(packed, counts, window))
+    units = Units(split_passages, window, min(8, window), lambda packed, counts: repeated_word_windows(packed, counts, window))
     return cut_repeats(docs, units, join_passages, largest_bucket)

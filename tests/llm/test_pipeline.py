@@ -16,7 +16,7 @@ def test_repeated_passages_go_and_line_breaks_stay(spark):
     docs = spark.createDataFrame([(n, words, len(words or "")) for n, words in rows], "doc_id long, text string, n_chars int")
     found = {row.doc_id: row for row in corpus_pipeline.repeated_passages(spark, docs, "").collect()}
     first, second = (dict(rows)[n] for n in (1, 2))
-    assert found[1].text == first.replace(passage + "\n", "").rstrip()
+    assert found[1].text == first.replace(passage + "\n", "")
     assert found[2].text == second.replace(passage + " ", "") and found[2].n_chars == len(found[2].text)
     assert [found[n].text for n in (3, 4, 5)] == [dict(rows)[n] for n in (3, 4, 5)]
 
