@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrykm.functions.vectors import euclidean, nearest, squared_distance
@@ -59,28 +59,19 @@ def assign(points: DataFrame, sets: DataFrame, keys: Sequence[str], broadcast: b
     )
 
 
-def with_margins(
-    assigned: DataFrame, keys: Sequence[str], k_col: str = "k", broadcast: bool = False, bounded: bool = False
-) -> DataFrame:
+def with_margins(assigned: DataFrame, keys: Sequence[str], k_col: str = "k", broadcast: bool = False) -> DataFrame:
     """Add ``min_dist`` (smallest dist in the row's cluster) and ``margins``.
 
     ``margins[j]`` is 0 for the own centre, the distance to centre j minus the
     own cluster's ``min_dist`` otherwise, NULL when there is no centre j.
 
-    With ``bounded`` (the keys include a count window, so a cluster holds at
-    most a window of rows) the minimum is a window function over the rows
-    themselves: one shuffle and one pass over the input. Otherwise it is a
-    partially combined aggregate joined back (broadcast when the clusters are
-    bounded by the catalogue), so a large cluster is never gathered in one task.
+    The minimum is a partially combined aggregate joined back (broadcast when
+    the clusters are bounded by the catalogue), so a large cluster is never
+    gathered in one task.
     """
     keys = list(keys)
-    if bounded:
-        withmin = assigned.withColumn(
-            "min_dist", F.min("dist").over(Window.partitionBy(*keys, "prediction"))
-        )
-    else:
-        mins = assigned.groupBy(*keys, "prediction").agg(F.min("dist").alias("min_dist"))
-        withmin = assigned.join(F.broadcast(mins) if broadcast else mins, keys + ["prediction"])
+    mins = assigned.groupBy(*keys, "prediction").agg(F.min("dist").alias("min_dist"))
+    withmin = assigned.join(F.broadcast(mins) if broadcast else mins, keys + ["prediction"])
     # Each row's distance to every centre is computed once, keyed by centre
     # number, and laid over the k slots (in slot order) by a hash-based map
     # merge, so a row costs O(k * dim) rather than a search per slot.
