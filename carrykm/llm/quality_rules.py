@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
-from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carrykm.llm.character_models import CharacterModels, character_classes, fit_prose_models, grams
-from carrykm.llm.texts import slices
+from carrykm.llm.gram_costs import with_text_costs
 from carrykm.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
+#: The usual band of perplexity, as shares of the language's median.
+LOWER, UPPER = 0.5, 1.75
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -41,85 +41,52 @@ def base_fails(n_words: int, n_repeat_words: int) -> bool:
     return n_words < 50 or 100 * n_repeat_words > 50 * n_words
 
 
-class Judge:
-    """Counts and perplexity of the texts in a record batch, and the language
-    whose model gives it: the text's own or, for a text without one, that in
-    which the whole text costs least."""
-
-    def __init__(self, models: CharacterModels | None) -> None:
-        self.models = models
-        self.columns = {name: column for column, name in enumerate(models.languages) if name is not None} if models else {}
-        self.classes = character_classes(cased=True)
-
-    def rows(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        texts = [text or "" for text in batch.column("text").to_pylist()]
-        for lang, text, codes in zip(batch.column("lang").to_pylist(), texts, grams(texts, self.classes)):
-            counts = text_counts(text.encode())
-            perplexity = None
-            if len(codes) and self.models:
-                if lang in self.columns:
-                    cost = self.models.costs_of(codes, self.columns[lang])
-                else:
-                    costs = self.models.costs_of(codes)
-                    cost, lang = costs.min(), self.models.languages[int(costs.argmin())]
-                perplexity = math.exp(cost)
-            yield *counts, base_fails(counts[0], counts[-1]), perplexity, lang
-
-
-def measure(docs: DataFrame, models: CharacterModels | None) -> DataFrame:
-    """COUNTS, base_failed, perplexity and the language of its model by doc_id."""
+def measure(docs: DataFrame, with_texts: bool) -> DataFrame:
+    """COUNTS, base_failed and perplexity (null without characters) of each row of
+    ``docs``, with its ``lang``, its ``text`` if asked for, and a struct ``row``
+    of all its other columns."""
+    others = [name for name in docs.columns if name not in ("lang", "text")]
+    rows = docs.select("lang", "text", F.struct(*others).alias("row"))
+    own = ["lang", "text", "row"] if with_texts else ["lang", "row"]
     schema = T.StructType([
-        T.StructField("doc_id", docs.schema["doc_id"].dataType),
-        *(T.StructField(name, T.LongType()) for name in COUNTS),
-        T.StructField("base_failed", T.BooleanType()), T.StructField("perplexity", T.DoubleType()), T.StructField("lang", T.StringType()),
+        *rows.select(*own).schema, *(T.StructField(name, T.LongType()) for name in COUNTS),
+        T.StructField("base_failed", T.BooleanType()), T.StructField("perplexity", T.DoubleType()),
     ])
-    kinds = [*[pa.int64()] * len(COUNTS), pa.bool_(), pa.float64(), pa.string()]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = Judge(models)
-        for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(column, kind) for column, kind in zip(zip(*judge.rows(batch)), kinds))], names=schema.names)
+    def judge(batch: pa.RecordBatch, costs: np.ndarray) -> pa.RecordBatch:
+        counts = [text_counts((text or "").encode()) for text in batch.column("text").to_pylist()]
+        failed = [base_fails(row[0], row[-1]) for row in counts]
+        columns = [pa.array([row[k] for row in counts], pa.int64()) for k in range(len(COUNTS))]
+        return pa.RecordBatch.from_arrays([*(batch.column(name) for name in own), *columns, pa.array(failed, pa.bool_()), pa.array(np.exp(costs), from_pandas=True)], names=schema.names)
 
-    return docs.select("doc_id", "lang", "text").mapInArrow(run, schema)
+    return materialize(with_text_costs(rows, judge, schema), "quality", spread=False)
 
 
-def usual_perplexity(measured: DataFrame) -> DataFrame:
-    """Each language's median over all texts that pass the base rules."""
-    return measured.filter(~F.col("base_failed")).groupBy("lang").agg(F.percentile_approx("perplexity", 0.5).alias("usual"))
+def with_verdict(measured: DataFrame, lower: float, upper: float) -> DataFrame:
+    """Add ``kept``: whether a text passes the base rules and its perplexity is in
+    its language's band around the median of all texts that pass them."""
+    usual = measured.filter(~F.col("base_failed")).groupBy(F.col("lang").alias("usual_lang")).agg(F.percentile_approx("perplexity", 0.5).alias("usual"))
+    kept = ~F.col("base_failed") & F.coalesce((F.col("perplexity") / F.col("usual")).between(lower, upper), F.lit(True))
+    return measured.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left").withColumn("kept", kept)
 
 
-def judge_documents(docs: DataFrame, lower: float = 0.5, upper: float = 1.75) -> DataFrame:
+def judge_documents(docs: DataFrame, lower: float = LOWER, upper: float = UPPER) -> DataFrame:
     """Counts and a verdict for each text.
 
     A text is kept if it passes the base rules and its perplexity is between
-    ``lower`` and ``upper`` times its language's median. Every language has a
-    model (see ``fit_prose_models``), and so have the rows without a language.
-    Such a row is judged by the one model that suits its whole text best. Reads ``doc_id``, ``lang`` and
-    ``text``; other columns are ignored. A null text has no words and fails.
+    ``lower`` and ``upper`` times its language's median. The models (see
+    ``gram_costs``) are of all texts, one for each language; the texts without a
+    language share one. Reads ``doc_id``, ``lang`` and ``text``; other columns are
+    ignored. A null text has no words and fails.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept, perplexity, lang (whose model was used).
+    n_repeat_words, base_failed, kept, perplexity, lang.
     """
-    measured = materialize(measure(docs, fit_prose_models(docs)), "quality", spread=False)
-    usual = usual_perplexity(measured).withColumnRenamed("lang", "usual_lang")
-    ratio = F.col("perplexity") / F.col("usual")
-    kept = ~F.col("base_failed") & F.coalesce(ratio.between(lower, upper), F.lit(True))
-    return measured.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left").select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "perplexity", "lang")
+    judged = with_verdict(measure(docs.select("doc_id", "lang", "text"), with_texts=False), lower, upper)
+    return judged.select("row.doc_id", *COUNTS, "base_failed", "kept", "perplexity", "lang")
 
 
-def keep_good_documents(docs: DataFrame, lower: float = 0.5, upper: float = 1.75) -> DataFrame:
+def keep_good_documents(docs: DataFrame, lower: float = LOWER, upper: float = UPPER) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, with all columns."""
-    models = fit_prose_models(docs)
-    measured = materialize(measure(docs, models), "quality", spread=False)
-    usual = {row["lang"]: row["usual"] for row in usual_perplexity(measured).collect()}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = Judge(models)
-        for batch in slices(batches):
-            kept = []
-            for *_, failed, perplexity, lang in judge.rows(batch):
-                median = usual.get(lang)
-                kept.append(not failed and (not median or lower <= perplexity / median <= upper))
-            yield batch.filter(pa.array(kept, pa.bool_()))
-
-    return docs.mapInArrow(run, docs.schema)
+    kept = with_verdict(measure(docs, with_texts=True), lower, upper).filter("kept")
+    return kept.select("lang", "text", "row.*").select(*docs.columns)
