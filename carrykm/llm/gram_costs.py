@@ -55,6 +55,14 @@ def own_runs(starts: np.ndarray, size: int) -> np.ndarray:
     return within
 
 
+def distinct(hashes: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different hashes in order, a place of each, and its total of every count."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
+    return ordered[first], order[first], *(np.add.reduceat(n[order], first) if len(first) else n for n in counts)
+
+
 class Block:
     """Texts of one language on their way into a compressed block."""
 
@@ -66,18 +74,17 @@ class Block:
         points, starts = code_points(texts)
         hashes = gram_hashes(points)
         within = np.flatnonzero(own_runs(starts, len(hashes)))
-        fold = np.repeat(batch.column("fold").to_numpy(), np.diff(starts))[within]
-        found, first, place = np.unique(hashes[within], return_index=True, return_inverse=True)
-        ones = np.bincount(place, fold, len(found)).astype(np.int64)
-        self.counted.append((found, points[within[first][:, None] + np.arange(ORDER)], np.bincount(place, minlength=len(found)) - ones, ones))
+        ones = np.repeat(batch.column("fold").to_numpy().astype(np.int64), np.diff(starts))[within]
+        found, first, n0, n1 = distinct(hashes[within], 1 - ones, ones)
+        self.counted.append((found, points[within[first][:, None] + np.arange(ORDER)], n0, n1))
         self.batches.append(batch)
         self.size += size
 
     def row(self, name: str, lang: str | None) -> pa.RecordBatch:
-        hashes, points, zeros, ones = (np.concatenate(part) for part in zip(*self.counted))
-        found, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        hashes, points, n0, n1 = (np.concatenate(part) for part in zip(*self.counted))
+        found, first, n0, n1 = distinct(hashes, n0, n1)
         chars = points[first].tobytes().decode("utf-32-le")
-        columns = [found, [chars[at:at + ORDER] for at in range(0, len(chars), ORDER)], *(np.bincount(place, n, len(found)).astype(np.int64) for n in (zeros, ones))]
+        columns = [found, [chars[at:at + ORDER] for at in range(0, len(chars), ORDER)], n0, n1]
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, self.batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
             for batch in self.batches:
@@ -143,7 +150,8 @@ def gram_costs(counts: DataFrame) -> DataFrame:
     priced = None
     for size, level in enumerate(reversed(levels), start=1):
         same = Window.partitionBy("lang", F.expr(f"substring(gram, 1, {size - 1})"))
-        level = level.join(discounts(level), F.col("lang").eqNullSafe(F.col("of_lang"))).drop("of_lang")
+        taken = {f"taken_{name}": F.when(F.col(name) > 0, F.element_at(f"step_{name}", F.least(name, F.lit(3)).cast("int"))).otherwise(0.0) for name in ("n0", "n1")}
+        level = level.join(discounts(level), F.col("lang").eqNullSafe(F.col("of_lang"))).withColumns(taken).drop("of_lang", "step_n0", "step_n1")
         if priced is None:
             level = level.withColumns({name: 1 / F.count("*").over(same) for name in ("lower0", "lower1")})
         else:
@@ -151,8 +159,7 @@ def gram_costs(counts: DataFrame) -> DataFrame:
             level = level.join(lower, F.col("lang").eqNullSafe(F.col("of_lang")) & (F.expr("substring(gram, 2)") == F.col("end"))).drop("of_lang", "end")
 
         def chance(name: str, lower: str) -> Column:
-            n = F.col(name)
-            taken = F.when(n > 0, F.element_at(f"step_{name}", F.least(n, F.lit(3)).cast("int"))).otherwise(0.0)
+            n, taken = F.col(name), F.col(f"taken_{name}")
             total = F.sum(n).over(same)
             return F.when(total > 0, (n - taken + F.sum(taken).over(same) * F.col(lower)) / total).otherwise(F.col(lower))
 
@@ -171,7 +178,7 @@ def with_text_costs(docs: DataFrame, finish: Callable[[pa.RecordBatch, np.ndarra
     docs = docs.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(2)).cast("double"))
     blocks = materialize(block_texts(docs), "blocks", spread=False)
     runs = blocks.select("lang", F.explode(F.arrays_zip("hash", "gram", "n0", "n1")).alias("run")).select("lang", "run.*")
-    counts = materialize(runs.groupBy("lang", "hash").agg(F.min("gram").alias("gram"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "grams", spread=False)
+    counts = materialize(runs.groupBy("lang", "gram").agg(F.min("hash").alias("hash"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "grams", spread=False)
     costs = gram_costs(counts).withColumnRenamed("lang", "of_lang").withColumnRenamed("hash", "of_hash")
     wanted = blocks.select(F.col("block").alias("to_block"), "lang", F.explode("hash").alias("hash"))
     sent = wanted.join(costs, F.col("lang").eqNullSafe(F.col("of_lang")) & (F.col("hash") == F.col("of_hash"))).select("to_block", "hash", "cost0", "cost1")
