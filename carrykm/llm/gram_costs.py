@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,10 +58,11 @@ def own_runs(starts: np.ndarray, size: int) -> np.ndarray:
 
 def distinct(hashes: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The different hashes in order, a place of each, and its total of every count."""
-    order = np.argsort(hashes)
-    ordered = hashes[order]
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
-    return ordered[first], order[first], *(np.add.reduceat(n[order], first) if len(first) else n for n in counts)
+    place, found = pd.factorize(hashes)
+    some = np.zeros(len(found), np.int64)
+    some[place] = np.arange(len(place))
+    order = np.argsort(found)
+    return found[order], some[order], *(np.bincount(place, n, len(found)).astype(np.int64)[order] for n in counts)
 
 
 class Block:
@@ -194,7 +196,8 @@ def with_text_costs(docs: DataFrame, finish: Callable[[pa.RecordBatch, np.ndarra
                 within = own_runs(starts, len(found))
                 fold = np.repeat(batch.column("fold").to_numpy().astype(np.int8), np.diff(starts))[:len(found)]
                 each = np.zeros(len(points) + 1)
-                each[1:len(found) + 1][within] = cost[fold[within], np.searchsorted(hashes, found[within])]
+                place, searched = pd.factorize(found[within])
+                each[1:len(found) + 1][within] = cost[fold[within], np.searchsorted(hashes, searched)[place]]
                 sums = np.diff(np.cumsum(each)[starts])
                 sizes = np.diff(starts) - (ORDER - 1)
                 done.append(finish(batch.drop_columns(["fold"]), np.where(sizes > 0, sums / np.maximum(sizes, 1), np.nan)))
