@@ -166,7 +166,7 @@ def gram_costs(counts: DataFrame) -> DataFrame:
             return F.when(total > 0, (n - taken + F.sum(taken).over(same) * F.col(lower)) / total).otherwise(F.col(lower))
 
         kept = [name for name in ("lang", "hash", "gram") if name in level.columns]
-        priced = level.select(*kept, chance("n0", "lower0").alias("p0"), chance("n1", "lower1").alias("p1"))
+        priced = level.select(*kept, chance("n0", "lower0").cast("float").alias("p0"), chance("n1", "lower1").cast("float").alias("p1"))
     return priced.select("lang", "hash", (-F.log("p1")).cast("float").alias("cost0"), (-F.log("p0")).cast("float").alias("cost1"))
 
 
