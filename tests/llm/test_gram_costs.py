@@ -2,13 +2,15 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from carrykm.llm.gram_costs import ORDER
+from carrykm.llm.gram_costs import ORDER, count_runs
 from carrykm.llm.quality_rules import judge_documents
 
 
@@ -96,3 +98,33 @@ def test_rejects_noise_of_usual_characters(spark, data_root):
     kept = judged.filter("NOT base_failed").select("doc_id", "kept").toPandas()
     assert np.mean(kept.kept[kept.doc_id < 0]) <= 0.2
     assert np.mean(kept.kept[kept.doc_id >= 0]) >= 0.97
+
+
+def test_rare_runs_cost_the_same(spark, odd_docs, monkeypatch):
+    """Whether a run is among those that tasks share changes no perplexity."""
+    def perplexities():
+        return sorted((str(row.doc_id), row.perplexity or -1.0) for row in judge_documents(odd_docs).collect())
+
+    wanted = perplexities()
+    for most in (0, 30):
+        monkeypatch.setattr("carrykm.llm.gram_costs.COMMON", most)
+        found = perplexities()
+        assert [key for key, _ in found] == [key for key, _ in wanted]
+        assert [value for _, value in found] == pytest.approx([value for _, value in wanted])
+
+
+def test_memory_of_counts_does_not_follow_the_texts():
+    """Counting holds the different runs, not the texts or their blocks."""
+    chance = random.Random(2)
+    words = ["".join(chance.choice("abcdefgh") for _ in range(5)) for _ in range(300)]
+
+    def peak(batches):
+        texts = (pa.RecordBatch.from_pydict({"lang": [str(k % 4)] * 100, "text": [" ".join(chance.choices(words, k=1500))] * 100, "fold": [k % 2] * 100}) for k in range(batches))
+        tracemalloc.start()
+        total = sum(sum(batch.column("n0").to_pylist() + batch.column("n1").to_pylist()) for batch in count_runs(texts))
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert total == batches * 100 * (1500 * 6 - 1)
+        return used
+
+    assert peak(32) < 1.2 * peak(8)
