@@ -44,6 +44,13 @@ def test_equals_counting_every_phrase(spark, odd_docs):
         assert sorted(map(tuple, mine_collocations(docs, least=20, top=50, **settings).collect())) == wanted
 
 
+def test_words_that_are_names_of_languages(spark):
+    """The word "de" in Spanish and "es" in German are counted apart."""
+    rows = [("es", "parte de la casa " * 30), ("de", "es la geht, gibt es nicht " * 50)]
+    found = mine_collocations(spark.createDataFrame(rows, "lang string, text string"), least=20)
+    assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 20, 2000)
+
+
 def test_products_beyond_64_bits(spark):
     from carrykm.llm import collocations
 
