@@ -1,7 +1,8 @@
 """Streaming jobs: text lines and weighted records read as they land.
 
 Each job reads a landing folder of Parquet files with Structured Streaming
-(``maxFilesPerTrigger`` bounds a micro-batch), runs a ``foreachBatch``
+(a micro-batch is bounded by the size of its files, or by their number if the
+caller gives one), runs a ``foreachBatch``
 handler whose outputs and state are versioned per batch under ``work_dir``,
 and keeps the stream checkpoint in ``work_dir/_checkpoint``. Calling a job
 again with the same ``work_dir`` resumes where it stopped. The jobs return
@@ -26,15 +27,20 @@ RECORD_SCHEMA = (
     "point_id long, dataset_id long, seq long, features array<double>, weight double, "
     "observed_at timestamp, received_at timestamp"
 )
+#: Bytes of files in a micro-batch. Each has a fixed cost, so their number must
+#: follow the input's size, not how many small deliveries it came in.
+BATCH_BYTES = 128 << 20
 
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, schema: str, files_per_trigger: int | None) -> DataFrame:
+    """Files of a landing folder as a stream, in landing order."""
+    name, limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(name, limit).parquet(landing_dir)
+
+
+def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Text lines as a stream: one file per delivery, read in landing order."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+    return landing_stream(spark, landing_dir, LINE_SCHEMA, files_per_trigger)
 
 
 def run_lines(
@@ -42,7 +48,7 @@ def run_lines(
     landing_dir: str,
     tables_dir: str,
     work_dir: str | None = None,
-    files_per_trigger: int = 8,
+    files_per_trigger: int | None = None,
     centres: DataFrame | None = None,
     chain: bool = False,
     counts: bool = False,
@@ -99,13 +105,9 @@ def stream_incremental_kmeans(
     return stream_chain.all_summaries(spark, job.work_dir)
 
 
-def record_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int) -> DataFrame:
+def record_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Weighted records as a stream, read in arrival order."""
-    return (
-        spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+    return landing_stream(spark, landing_dir, RECORD_SCHEMA, files_per_trigger)
 
 
 def stream_incremental_kmeans_weighted(
@@ -113,7 +115,7 @@ def stream_incremental_kmeans_weighted(
     landing_dir: str,
     tables_dir: str,
     work_dir: str | None = None,
-    files_per_trigger: int = 4,
+    files_per_trigger: int | None = None,
     flush: bool = True,
 ) -> DataFrame:
     """The deterministic window chain over weighted records in arrival order."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carrykm.operators.chain import run_chain
 from carrykm.plans import streams
 from carrykm.streaming.lines import POINTS, QUARANTINE
+from carrykm.streaming.state import committed_versions
 
 T0 = dt.datetime(2026, 9, 1)
 
@@ -89,6 +90,15 @@ def test_micro_batch_size_does_not_matter(spark, feed):
     assert ids == list(range(21))
 
 
+def test_small_files_share_a_micro_batch(spark, feed):
+    root, _, tables = feed
+    lines = spark.range(1, 61, numPartitions=20).selectExpr("1L AS file_id", "id AS line_no", "concat(id, ' 1.5') AS value")
+    lines.write.parquet(f"{root}/small")
+    job = streams.run_lines(spark, f"{root}/small", tables, f"{root}/w7")
+    assert job.table("points", POINTS).count() == 60
+    assert committed_versions(spark, job.path("feeds")) == [0]
+
+
 def test_restart_and_replay(spark, feed):
     root, landing, tables = feed
     partial = f"{root}/partial"
