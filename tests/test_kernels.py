@@ -82,3 +82,24 @@ def test_chain_with_initial_state(spark):
     got = {r.prediction: (tuple(r.features), r.weight) for r in out.collect()}
     assert np.allclose(got[0][0], (1.0, 2.0)) and got[0][1] == 4.0
     assert np.allclose(got[1][0], (11.5, 1.75)) and got[1][1] == 4.0
+
+
+def test_chain_block_is_not_copied():
+    """Windows are taken from a feed's block one by one."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from carrykm.operators.chain import RULE_FIRST, _chain_group
+
+    n, dims = 400_000, 8
+    values = np.random.default_rng(0).normal(size=n * dims)
+    features = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * dims, pa.int32()), pa.array(values))
+    ids = np.arange(n)
+    points = pa.table({"dataset_id": np.ones(n, int), "id": ids, "window_id": ids // 1000 + 1, "features": features, "weight": np.ones(n), "k": np.full(n, 3)})
+    carried = points.slice(0, 0).append_column("prediction", pa.array([], pa.int32()))
+    tracemalloc.start()
+    found = _chain_group(RULE_FIRST, 42)(points, carried)
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 1200 and used < values.nbytes
