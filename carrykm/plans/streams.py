@@ -39,7 +39,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: str, files_per
 
 
 def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Text lines as a stream: one file per delivery, read in landing order."""
+    """Text lines as a stream, read in landing order."""
     return landing_stream(spark, landing_dir, LINE_SCHEMA, files_per_trigger)
 
 
