@@ -144,8 +144,8 @@ def window_distance_reports(spark: SparkSession, tables_dir: str, output_dir: st
 def window_cost_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window: new and carried rows, input weight and weighted squared cost."""
     pts = chain_points(spark, tables_dir)
-    report = distance_reports(spark, tables_dir, pts, deterministic_chain(spark, tables_dir, pts))
-    return report.groupBy("dataset_id", "window_id").agg(
+    summaries = deterministic_chain(spark, tables_dir, pts)
+    return nearest_in_windows(merged_inputs(pts, summaries), summaries).groupBy("dataset_id", "window_id").agg(
         F.count("id").alias("new_points"),
         F.sum(F.when(F.col("id").isNull(), 1).otherwise(0)).cast("long").alias("carried"),
         F.sum("input_weight").alias("input_weight"),

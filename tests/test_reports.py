@@ -136,7 +136,9 @@ def test_window_reports_against_chain(spark, small):
         d2 = ((x[:, None, :] - c[None]) ** 2).sum(-1)
         assert (cur.prediction.to_numpy()[d2.argmin(1)] == g.prediction.to_numpy()).all()
         assert np.allclose(np.sqrt(d2.min(1)), g.dist.to_numpy())
-    trend = chain.window_cost_trend(spark, small).toPandas()
+    trend = chain.window_cost_trend(spark, small)
+    assert "margins" not in trend._jdf.queryExecution().toString()  # k numbers a row that a cost does not need
+    trend = trend.toPandas()
     rep["c"] = rep.input_weight * rep.dist ** 2
     want = rep.groupby(["dataset_id", "window_id"]).c.sum()
     for r in trend.itertuples():
