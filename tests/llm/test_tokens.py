@@ -61,3 +61,15 @@ def test_empty_tables(odd_docs, rank_file):
     none = odd_docs.limit(0)
     assert pack_documents(none, rank_file).count() == 0
     assert encode_documents(none, rank_file).count() == 0
+
+
+def test_merge_replay_memory():
+    import tracemalloc
+
+    replay = MergeReplay({**{bytes([i]): i for i in range(256)}, b"ab": 256, b"cd": 257})
+    words = [b"abcdefgh"] * 50_000
+    tracemalloc.start()
+    found = replay.encode(words)
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(found)) == 1 and used < 48 * 8 * len(words)
