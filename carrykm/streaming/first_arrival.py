@@ -1,32 +1,35 @@
-"""Keep each text line's first arrival, with Spark's state store.
+"""Keep each text line's first arrival.
 
 A line is ``(file_path, line_no)``; it counts once, at its first arrival
-(landed_at, then file_id). The stream is grouped by file path and a stateful
-grouped Pandas function (``applyInPandasWithState``) keeps, per path, the set
-of line numbers already seen as merged intervals: a file's lines arrive as a
-few runs of consecutive numbers, so the state stays a few rows per path, not a
-row per line, however long a file (or a spool that keeps growing) gets.
-
-Per micro-batch a group holds only that batch's rows of one path, so a group
-is bounded by the micro-batch size. Within the batch the earliest delivery of
-a line wins; lines already in the state are dropped. The state store is
-checkpointed with the query, so a restart or a replayed micro-batch sees
+(landed_at, then file_id). Per path, the line numbers seen so far are kept as
+merged intervals: a file's lines arrive as a few runs of consecutive numbers,
+so this state stays a few numbers per path, not a row per line, however long a
+file (or a spool that keeps growing) gets.
+
+Per micro-batch only line numbers, gathered by path, are compared with these
+intervals; the lines themselves stay in Spark's own joins and aggregates. The
+state is versioned like the other tables of the stream (see
+``carrykm.streaming.state``), so a restart or a replayed micro-batch sees
 exactly the state the batch first saw.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-ARRIVAL_COLS = ["file_path", "line_no", "file_id", "dataset_id", "landed_at", "value"]
-ARRIVAL_SCHEMA = (
-    "file_path string, line_no long, file_id long, dataset_id long, landed_at timestamp, value string"
+#: Per path: the intervals seen, and which lines of the version's own micro-batch had been seen before.
+SEEN = StructType(
+    [
+        StructField("file_path", StringType()),
+        StructField("lo", ArrayType(LongType())),
+        StructField("hi", ArrayType(LongType())),
+        StructField("again", ArrayType(LongType())),
+    ]
 )
-SEEN_STATE = "lo array<long>, hi array<long>"
 
 
 def _contained(lo: np.ndarray, hi: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -57,32 +60,41 @@ def merge_intervals(lo: np.ndarray, hi: np.ndarray, values: np.ndarray) -> tuple
     return out_lo, out_hi
 
 
-def _keep_first(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["landed_at", "file_id", "line_no"], kind="stable").drop_duplicates(
-        "line_no", keep="first"
-    )
-    if state.exists:
-        lo, hi = (np.asarray(v, dtype=np.int64) for v in state.get)
-    else:
-        lo, hi = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    line_no = rows["line_no"].to_numpy(dtype=np.int64)
-    fresh = rows[~_contained(lo, hi, line_no)]
-    lo, hi = merge_intervals(lo, hi, fresh["line_no"].to_numpy(dtype=np.int64))
-    state.update((lo.tolist(), hi.tolist()))
-    yield fresh[ARRIVAL_COLS]
-
-
-def first_arrivals(lines: DataFrame, input_files: DataFrame) -> DataFrame:
-    """The streaming lines, each ``(file_path, line_no)`` once, at its first arrival.
-
-    ``lines``: a streaming frame of file_id, line_no, value. Each row is joined
-    to its delivery (a stream-static join with the file catalogue).
-    """
+@F.pandas_udf(StructType(SEEN.fields[1:]))
+def _add_lines(lo: pd.Series, hi: pd.Series, lines: pd.Series) -> pd.DataFrame:
+    """Add each path's new line numbers to its intervals (null for a new path)."""
+    none = np.zeros(0, dtype=np.int64)
+    rows = []
+    for starts, ends, values in zip(lo, hi, lines):
+        starts, ends = (none, none) if starts is None else (starts, ends)
+        rows.append((*merge_intervals(starts, ends, values), values[_contained(starts, ends, values)]))
+    return pd.DataFrame(rows, columns=SEEN.fieldNames()[1:])
+
+
+def delivered(lines: DataFrame, input_files: DataFrame) -> DataFrame:
+    """Lines (file_id, line_no, value) with their delivery's feed, path and landing time."""
     files = input_files.select("file_id", "dataset_id", "file_path", "landed_at")
+    return lines.select("file_id", "line_no", "value").join(files, "file_id")
+
+
+def add_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """``seen`` (columns of ``SEEN``) after the delivered lines ``rows``."""
+    arrived = rows.groupBy("file_path").agg(F.collect_list("line_no").alias("lines"))
+    touched = arrived.join(seen.drop("again"), "file_path", "left").select(
+        "file_path", _add_lines("lo", "hi", "lines").alias("added")
+    )
+    others = seen.join(arrived, "file_path", "left_anti").withColumn("again", F.array().cast("array<long>"))
+    return touched.select("file_path", "added.*").unionByName(others)
+
+
+def first_arrivals(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The delivered lines ``rows``, each ``(file_path, line_no)`` once, at its first
+    arrival, without lines of earlier micro-batches. ``seen``: from ``add_seen``."""
+    again = seen.select("file_path", F.explode("again").alias("line_no"))
+    first = F.min_by(F.struct("file_id", "dataset_id", "landed_at", "value"), F.struct("landed_at", "file_id"))
     return (
-        lines.select("file_id", "line_no", "value")
-        .join(files, "file_id")
-        .groupBy("file_path")
-        .applyInPandasWithState(_keep_first, ARRIVAL_SCHEMA, SEEN_STATE, "append", "NoTimeout")
+        rows.groupBy("file_path", "line_no")
+        .agg(first.alias("first"))
+        .join(again, ["file_path", "line_no"], "left_anti")
+        .select("file_path", "line_no", "first.*")
     )

@@ -1,17 +1,17 @@
 """Streaming ingest of text lines, with optional chain, scores and window counts.
 
 The stream delivers ``point_lines`` rows (``file_id, line_no, value``) as
-files land. Before this handler, ``carrykm.streaming.first_arrival`` joins
-each row to its delivery and keeps every ``(file_path, line_no)`` once, at its
-first arrival, in Spark's state store. Per micro-batch (``foreachBatch``):
+files land. Per micro-batch (``foreachBatch``):
 
-1. lines are judged with the batch rules (tokens, dimension, reason); a feed
+1. each row is joined to its delivery, and every ``(file_path, line_no)`` is kept
+   once, at its first arrival (see ``carrykm.streaming.first_arrival``);
+2. lines are judged with the batch rules (tokens, dimension, reason); a feed
    without a declared dimension takes it from its first all-numeric line in
    arrival order, and keeps it;
-2. valid points get the next gapless ids of their feed in arrival order
+3. valid points get the next gapless ids of their feed in arrival order
    (landed_at, file_id, line_no) and their count-based windows;
-3. outputs of the batch are written as version ``b``: points, quarantined
-   lines and the per-feed state (next id, dimension); optionally
+4. outputs of the batch are written as version ``b``: points, quarantined
+   lines, the lines seen and the per-feed state (next id, dimension); optionally
    window counts, scores against fixed centres, and the window chain (carried
    summary plus the open window's points).
 
@@ -41,6 +41,7 @@ from carrykm.operators.numbering import gapless_ids
 from carrykm.operators.windows import legacy_window
 from carrykm.streaming import state as V
 from carrykm.streaming.chain import advance_chain
+from carrykm.streaming.first_arrival import SEEN, add_seen, delivered, first_arrivals
 from carrykm.session import materialize
 
 FEED_STATE = StructType(
@@ -110,7 +111,9 @@ class LineStreamJob:
         last = prev[-1] if prev else None
         feed_state = V.read_version(spark, self.path("feeds"), last, FEED_STATE)
 
-        first = batch.select("dataset_id", "file_path", "line_no", "file_id", "value", "landed_at")
+        rows = delivered(batch, self.input_files)
+        V.write_version(add_seen(rows, V.read_version(spark, self.path("seen"), last, SEEN)), self.path("seen"), batch_id)
+        first = first_arrivals(rows, V.read_version(spark, self.path("seen"), batch_id, SEEN))
         tok = materialize(L.tokenized(first, self.datasets), "arrivals")
         inferred = (
             tok.where(T.all_numbers(F.col("nums")))

@@ -146,3 +146,18 @@ def test_seen_line_intervals():
     assert _contained(np.array([1, 7]), np.array([3, 9]), np.array([0, 1, 3, 4, 7, 10])).tolist() == [
         False, True, True, False, True, False,
     ]
+
+
+def test_lines_seen_in_earlier_micro_batches(spark, feed):
+    root, landing, tables = feed
+    work = f"{root}/w8"
+    job = streams.run_lines(spark, landing, tables, work, files_per_trigger=1)
+    versions = committed_versions(spark, job.path("seen"))
+    assert versions == committed_versions(spark, job.path("feeds")) == list(range(6))
+    seen = {row.file_path: row for row in spark.read.parquet(f"{work}/seen/batch_id=3").collect()}
+    # the fourth delivery repeats lines 1 to 7 of its path and adds line 8
+    assert (seen["/l/a/03.txt"].lo, seen["/l/a/03.txt"].hi) == ([1], [8])
+    assert sorted(seen["/l/a/03.txt"].again) == list(range(1, 8))
+    assert (seen["/l/b/01.txt"].lo, seen["/l/b/01.txt"].hi, seen["/l/b/01.txt"].again) == ([1], [5], [])
+    # no shuffle partition opens a state store, whose fixed cost small micro-batches would pay
+    assert not os.path.exists(f"{work}/_checkpoint/state")
