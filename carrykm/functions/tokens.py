@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing space, tab or carriage return.
-EDGE_WHITESPACE = r"^[ \t\r]+|[ \t\r]+\z"
+# Characters that may stand before the first and after the last token.
+EDGE_WHITESPACE = " \t\r"
 # Separator between tokens: a run of spaces or tabs.
 TOKEN_SEPARATOR = r"[ \t]+"
 # A decimal number: optional sign, digits with an optional point (or a point
@@ -34,7 +34,7 @@ REASON_WRONG_COUNT = "wrong_count"
 
 def raw_tokens(value: Column) -> Column:
     """All tokens of a line, before any producer code is dropped."""
-    trimmed = F.regexp_replace(value, EDGE_WHITESPACE, "")
+    trimmed = F.trim(value, F.lit(EDGE_WHITESPACE))
     return F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(trimmed, TOKEN_SEPARATOR)
     )
@@ -46,19 +46,27 @@ def coordinate_tokens(tokens: Column, label_token: Column) -> Column:
     return F.when(label_token & (n > 0), F.slice(tokens, F.lit(1), n - 1)).otherwise(tokens)
 
 
-def _finite(x: Column) -> Column:
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+def _parsed(token: Column) -> Column:
+    return F.when(token.rlike(DECIMAL_NUMBER), token.try_cast("double"))
+
+
+def _finite(number: Column) -> Column:
+    """NULL for an infinity, which a decimal with a large exponent is read as."""
+    return F.when(F.abs(number) != F.lit(float("inf")), number)
 
 
 def token_number(token: Column) -> Column:
     """A token read as a finite double, else NULL."""
-    parsed = F.when(token.rlike(DECIMAL_NUMBER), token.try_cast("double"))
-    return F.when(_finite(parsed), parsed)
+    return _finite(_parsed(token))
 
 
 def numbers(tokens: Column) -> Column:
-    """Every token read once as a finite double (NULL where it is not a number)."""
-    return F.transform(tokens, token_number)
+    """Every token read once as a finite double (NULL where it is not a number).
+
+    The second pass is over numbers: a condition on a token's number in the same
+    pass would parse the token once for each mention.
+    """
+    return F.transform(F.transform(tokens, _parsed), _finite)
 
 
 def all_numbers(nums: Column) -> Column:

@@ -155,3 +155,13 @@ def test_text_reader_numbers_lines_per_file(spark):
     b = sorted((r.line_no, r.value) for r in rows if r.file_path.endswith("b.txt"))
     assert a == [(i + 1, v) for i, v in enumerate(big)]
     assert b == [(1, "1 2"), (2, ""), (3, "3 4")]
+
+
+def test_tokens_are_trimmed_and_parsed_once(spark):
+    from carrykm.functions import tokens as T
+
+    lines = spark.createDataFrame([(" \t1e999 \r2\t-3.5e1\r ",), ("\r \t",), ("x 0x1 NaN +.5",), (None,)], "value string")
+    found = lines.select(T.numbers(T.raw_tokens(F.col("value"))).alias("nums"))
+    assert [row.nums for row in found.collect()] == [[None, None, -35.0], [], [None, None, None, 0.5], None]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("try_cast") == 1 and plan.lower().count("rlike") == 1
