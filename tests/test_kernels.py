@@ -90,16 +90,35 @@ def test_chain_block_is_not_copied():
 
     import pyarrow as pa
 
-    from carrykm.operators.chain import RULE_FIRST, _chain_group
+    from carrykm.operators import chain
 
     n, dims = 400_000, 8
     values = np.random.default_rng(0).normal(size=n * dims)
     features = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * dims, pa.int32()), pa.array(values))
     ids = np.arange(n)
     points = pa.table({"dataset_id": np.ones(n, int), "id": ids, "window_id": ids // 1000 + 1, "features": features, "weight": np.ones(n), "k": np.full(n, 3)})
-    carried = points.slice(0, 0).append_column("prediction", pa.array([], pa.int32()))
     tracemalloc.start()
-    found = _chain_group(RULE_FIRST, 42)(points, carried)
+    found = sum(batch.num_rows for batch in chain._chain_rows(RULE_FIRST, 42)(iter(points.to_batches(10_000))))
     used = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert found.num_rows == 1200 and used < values.nbytes
+    assert found == 1200 and used < values.nbytes / 8
+
+
+@pytest.mark.parametrize("size", [1, 3, 100])
+def test_chain_does_not_depend_on_batches(size):
+    """Batches may cut a window, and hold several feeds of different dimensions."""
+    import pyarrow as pa
+
+    from carrykm.operators import chain
+
+    rows = [(1, None, 0, [5.0, 5.0], 3.0, None)]
+    rows += [(1, 4 + i // 4, i, [float(v) for v in p], 1.0, 2) for i, p in enumerate(TWO_WINDOWS)]
+    rows += [(2, None, 0, [1.0], 1.0, None), (3, 1, 0, [7.0, 7.0, 7.0], 1.0, 2)]
+    kinds = {"dataset_id": pa.int64(), "window_id": pa.int64(), "id": pa.int64(), "features": pa.list_(pa.float64()), "weight": pa.float64(), "k": pa.int32()}
+    table = pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds.values())], names=list(kinds))
+    found = pa.Table.from_batches(chain._chain_rows(RULE_FIRST, 42)(iter(table.to_batches(size)))).to_pylist()
+    totals = {}
+    for row in found:
+        key = row["dataset_id"], row["window_id"], len(row["features"])
+        totals[key] = totals.get(key, 0) + row["weight"]
+    assert totals == {(1, 4, 2): 7.0, (1, 5, 2): 11.0, (3, 1, 3): 1.0}
