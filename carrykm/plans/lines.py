@@ -178,15 +178,16 @@ def ingest_point_lines(
     """Parse, deduplicate, number and window every feed's text points (weight 1).
 
     The point table is written partitioned by feed and window, overwriting only
-    the partitions it rewrites, and read back; invalid lines go to a quarantine
+    the partitions it rewrites; invalid lines go to a quarantine
     table beside it. Both lie under ``output_dir`` (by default a fresh folder).
     """
     judged = _judged(spark, tables_dir)
-    pts = L.valid_points(judged).select("dataset_id", "id", "window_id", "features", "weight")
-    output_dir = output_dir or scratch_path(spark, "ingested")
+    pts = materialize(L.valid_points(judged).select("dataset_id", "id", "window_id", "features", "weight"), "points")
+    new, output_dir = output_dir is None, output_dir or scratch_path(spark, "ingested")
     quarantine = judged.where(~F.col("valid")).select("dataset_id", "file_id", "line_no", "value", "reason")
     writers.write_partitioned(quarantine, f"{output_dir}/quarantine", ["dataset_id"])
-    return writers.written(pts, f"{output_dir}/points", ["dataset_id", "window_id"])
+    writers.write_by_window(pts, f"{output_dir}/points", new)
+    return pts
 
 
 def count_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

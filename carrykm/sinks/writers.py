@@ -45,6 +45,23 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
     )
 
 
+def write_by_window(df: DataFrame, path: str, new: bool) -> None:
+    """Write ``df`` with a folder for each feed and window, replacing only those
+    present in ``df``; nothing is replaced in a ``new`` folder.
+
+    Windows are small and many, so making their files takes the time, not their
+    bytes: all tasks write some, however little data there is. Reading so many
+    files takes as long again, so a job should return the rows it wrote from
+    where it had them.
+    """
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    writer = df.repartition(tasks, "dataset_id", "window_id").write.partitionBy("dataset_id", "window_id")
+    if not new:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 def written(df: DataFrame, path: str, partition_cols: Sequence[str]) -> DataFrame:
     """Write ``df`` with ``write_partitioned`` and read back what was written."""
     write_partitioned(df, path, partition_cols)
