@@ -9,8 +9,6 @@ needs its own points, its own summary and the previous one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +43,7 @@ def _feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.datasets(spark, tables_dir).select("dataset_id", "k", "window_size")
 
 
-def deterministic_chain(
-    spark: SparkSession, tables_dir: str, pts: DataFrame | None = None, output_dir: str | None = None, layout: Sequence[str] = ()
-) -> DataFrame:
+def deterministic_chain(spark: SparkSession, tables_dir: str, pts: DataFrame | None = None) -> DataFrame:
     """All window summaries of the deterministic chain, written once.
 
     The reports read the summaries in several branches (carried rows, centre
@@ -55,7 +51,7 @@ def deterministic_chain(
     the checkpoint folder runs the chain once instead of once per branch.
     """
     pts = pts if pts is not None else chain_points(spark, tables_dir)
-    return run_chain(spark, pts, _feeds(spark, tables_dir), RULE_FIRST, output_dir=output_dir, layout=layout)
+    return run_chain(spark, pts, _feeds(spark, tables_dir), RULE_FIRST)
 
 
 def seeded_chain(spark: SparkSession, tables_dir: str, pts: DataFrame, seed: int) -> DataFrame:
@@ -78,7 +74,9 @@ def incremental_kmeans_per_dataset(
     partitioned by feed and window under ``output_dir`` (by default a fresh
     folder).
     """
-    return deterministic_chain(spark, tables_dir, output_dir=output_dir, layout=["dataset_id", "window_id"])
+    summaries = deterministic_chain(spark, tables_dir)
+    writers.write_by_window(summaries, output_dir or scratch_path(spark, "summaries"), new=output_dir is None)
+    return summaries
 
 
 def embedding_points(spark: SparkSession, tables_dir: str, window_size: int = 100) -> DataFrame:

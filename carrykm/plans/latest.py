@@ -314,5 +314,6 @@ def resume_incremental_kmeans(spark: SparkSession, tables_dir: str, output_dir:
     feeds = tables.datasets(spark, tables_dir).select("dataset_id", "k", "window_size")
     initial = state.select("dataset_id", "window_id", "prediction", "features", "weight")
     out = run_chain(spark, pts, feeds, RULE_FIRST, initial_state=initial)
-    return writers.written(out, output_dir or scratch_path(spark, "resumed"), ["dataset_id", "window_id"])
+    writers.write_by_window(out, output_dir or scratch_path(spark, "resumed"), new=output_dir is None)
+    return out
 

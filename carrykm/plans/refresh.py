@@ -9,6 +9,7 @@ from carrykm.functions.vectors import normalized
 from carrykm.operators import lines as L
 from carrykm.operators.chain import RULE_FIRST, run_chain
 from carrykm.session import materialize, scratch_path
+from carrykm.sinks import writers
 from carrykm.sources import tables
 
 WINDOW = ["dataset_id", "window_id"]
@@ -53,7 +54,8 @@ def refresh_after_late_files(
     files = tables.input_files(spark, tables_dir)
     feeds = tables.datasets(spark, tables_dir)
     early = points_of(spark, tables_dir, files.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp")))
-    before = run_chain(spark, early, feeds, RULE_FIRST, output_dir=f"{output_dir}/before", layout=["dataset_id"])
+    before = run_chain(spark, early, feeds, RULE_FIRST)
+    writers.write_partitioned(before, f"{output_dir}/before", ["dataset_id"])
     full = points_of(spark, tables_dir, files)
     changed = materialize(first_changed_windows(early, full), "changed-windows", spread=False)
     later = full.join(F.broadcast(changed), "dataset_id").where(F.col("window_id") >= F.col("first_changed"))
