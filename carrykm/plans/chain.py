@@ -237,7 +237,8 @@ def summary_coordinates_long(spark: SparkSession, tables_dir: str, output_dir: s
         "dataset_id", "window_id", "prediction",
         F.posexplode("features").alias("dim", "coordinate"), "weight",
     ).withColumn("dim", F.col("dim").cast("int"))
-    return writers.written(out, output_dir or scratch_path(spark, "coordinates"), ["dataset_id", "window_id"])
+    writers.write_by_window(out, output_dir or scratch_path(spark, "coordinates"), new=output_dir is None)
+    return out
 
 
 def incremental_kmeans_from_lines(

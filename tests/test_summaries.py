@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from carrykm.operators import kernels
-from carrykm.plans import chain, weighted
+from carrykm.plans import chain, lines, weighted
 
 
 def _by_key(df, key):
@@ -226,3 +226,13 @@ def test_independent_and_merged_window_summaries_match_numpy(spark, odd, clean_p
             merged[(f, int(pp))] = (cc, ww)
         assert abs(wt.sum() - windows[windows.dataset_id == f].weight.sum()) < 1e-6
     _same(_by_key(weighted.merged_window_summaries(spark, odd), ["dataset_id", "prediction"]), merged)
+
+
+@pytest.mark.parametrize("job", [lines.ingest_point_lines, chain.incremental_kmeans_per_dataset, chain.summary_coordinates_long])
+def test_window_folders_of_earlier_runs_are_not_returned(spark, small, tmp_path, job):
+    """A job returns the rows that it wrote, not what else its folder holds."""
+    first = job(spark, small, output_dir=str(tmp_path)).count()
+    window = next(tmp_path.glob("**/window_id=1"))
+    window.rename(window.with_name("window_id=1000000"))
+    assert job(spark, small, output_dir=str(tmp_path)).count() == first
+    assert spark.read.parquet(str(window.parent.parent)).count() > first
