@@ -13,7 +13,6 @@ from carrykm.llm.byte_repeats import remove_repeated_passages
 from carrykm.llm.jobs import rank_file
 from carrykm.llm.packing import pack_documents
 from carrykm.llm.quality_rules import keep_good_documents
-from carrykm.llm.repeats import text_key
 from carrykm.llm.secret_scan import redact_secrets
 from carrykm.llm.simhash import keep_one_of_near_copies
 from carrykm.session import scratch_path
@@ -38,9 +37,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Passages of 35 words or more that occur more than once are cut out of the
     texts; the layout of the rest stays. Every document stays."""
-    kept = remove_repeated_passages(docs).select("key", F.col("kept").cast("string").alias("kept"))
-    others = docs.select(text_key().alias("key"), F.col("text").isNotNull().alias("has_text"), F.struct(*(name for name in docs.columns if name != "text")).alias("row"))
-    joined = others.join(kept, "key").select("row.*", F.when(F.col("has_text"), F.col("kept")).alias("text"))
+    cut = remove_repeated_passages(docs.withColumn("has_text", F.col("text").isNotNull()), whole_rows=True)
+    joined = cut.select("row.*", F.when(F.col("row.has_text"), F.col("kept").cast("string")).alias("text"))
     return counted(joined, docs)
 
 

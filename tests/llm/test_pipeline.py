@@ -29,3 +29,15 @@ def test_stages_take_odd_rows_and_empty_tables(spark, odd_docs):
             assert (found.count() == 0) == (docs is not odd_docs or stage is corpus_pipeline.quality_rules)
             if stage is not corpus_pipeline.packing:
                 assert found.columns == docs.columns
+
+
+def test_quality_stage_keeps_no_copy_of_the_texts(spark, odd_docs):
+    from pathlib import Path
+
+    from carrykm.session import checkpoint_dir
+
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("text-costs-*"))
+    corpus_pipeline.quality_rules(spark, odd_docs, "").collect()
+    made = set(folder.glob("text-costs-*")) - before
+    assert len(made) == 1 and "text" not in spark.read.parquet(str(made.pop())).columns
